@@ -33,7 +33,7 @@ def quantise(lon: Column, lat: Column, precision: int = 8) -> tuple[Column, Colu
     return q(lon, -180.0, 360.0, lon_bits), q(lat, -90.0, 180.0, lat_bits)
 
 
-def encode_cells(x: Column, y: Column, precision: int = 8) -> Column:
+def encode_cells(x: Column, y: Column, precision: int = 8, nullable: bool = True) -> Column:
     """Geohash text of quantised coordinates; NULL when either is NULL."""
     lon_bits, lat_bits = _bits(precision)
     chars = []
@@ -47,17 +47,28 @@ def encode_cells(x: Column, y: Column, precision: int = 8) -> Column:
                 bit = F.shiftright(y, lat_bits - 1 - i // 2).bitwiseAND(1)
             value = value + F.shiftleft(bit, 4 - j)
         chars.append(F.substring(F.lit(BASE32), value + 1, 1))
-    return F.when(x.isNotNull() & y.isNotNull(), F.concat(*chars))
+    text = F.concat(*chars)
+    return F.when(x.isNotNull() & y.isNotNull(), text) if nullable else text
 
 
-def with_geohash(df: DataFrame, lon: str, lat: str, precision: int = 8, out: str = "geohash") -> DataFrame:
-    """Add the geohash of ``(lon, lat)``; rows outside [-180, 180] x [-90, 90] get NULL.
+def with_geohash(df: DataFrame, lon: str, lat: str, precision: int = 8, out: str = "geohash",
+                 in_range: bool = False) -> DataFrame:
+    """Add the geohash of ``(lon, lat)``.
 
-    The quantised coordinates are projected first so the bit arithmetic reads
-    plain columns instead of repeating the floating-point work 40 times.
+    By default a row outside [-180, 180] x [-90, 90], or with a NULL
+    coordinate, gets NULL. With ``in_range=True`` the caller has already kept
+    only valid coordinates; the cell is then computed unconditionally, so it is
+    never NULL for non-NULL inputs and a join on it needs no NULL filter that
+    would repeat the whole computation.
+
+    The quantised coordinates are projected first, so the 40 bit operations
+    read two plain columns.
     """
-    inside = F.col(lon).between(-180.0, 180.0) & F.col(lat).between(-90.0, 90.0)
     x, y = quantise(F.col(lon), F.col(lat), precision)
+    if not in_range:
+        inside = F.col(lon).between(-180.0, 180.0) & F.col(lat).between(-90.0, 90.0)
+        x, y = F.when(inside, x), F.when(inside, y)
     tmp_x, tmp_y = f"__{out}_x", f"__{out}_y"
-    staged = df.withColumns({tmp_x: F.when(inside, x), tmp_y: F.when(inside, y)})
-    return staged.withColumn(out, encode_cells(F.col(tmp_x), F.col(tmp_y), precision)).drop(tmp_x, tmp_y)
+    staged = df.withColumns({tmp_x: x, tmp_y: y})
+    code = encode_cells(F.col(tmp_x), F.col(tmp_y), precision, nullable=not in_range)
+    return staged.withColumn(out, code).drop(tmp_x, tmp_y)

@@ -20,12 +20,9 @@ _FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 _ASCII_DIGITS = "0123456789"
 
 _INT_TEXT = r"\A[+-]?[0-9]+\z"
-# Decimal text accepted by the JDK's double parser once its edges are trimmed:
-# an optional sign, then NaN, Infinity, or digits with an optional point and
-# exponent and an optional float/double suffix.
-_DOUBLE_TEXT = r"\A[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\z"
-# The JDK trims every character up to and including the space before parsing.
-_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# Spark's cast also reads lower-case "nan" and "inf"; the JDK reads only these
+# exact spellings, with optional sign and edge control characters.
+_JDK_SPECIAL_DOUBLE = r"\A[\x00-\x20]*[+-]?(NaN|Infinity)[\x00-\x20]*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -62,9 +59,15 @@ def parse_int(c: Column | str) -> Column:
 
 
 def parse_double_or_null(c: Column | str) -> Column:
-    """Text to a double the way the JDK parses it, else NULL."""
-    t = F.regexp_replace(_col(c), _EDGE_CONTROL, "")
-    return F.when(t.rlike(_DOUBLE_TEXT), F.regexp_replace(t, "[fFdD]\\z", "").try_cast("double"))
+    """Text to a double the way the JDK parses it, else NULL.
+
+    Spark's cast already trims the same edge characters and reads the same
+    decimal, exponent, suffix and hexadecimal forms; only its extra spellings
+    of NaN and infinity are refused here.
+    """
+    c = _col(c)
+    maybe_special = c.contains("n") | c.contains("N")
+    return F.when(~maybe_special | c.rlike(_JDK_SPECIAL_DOUBLE), c.try_cast("double"))
 
 
 def parse_double(c: Column | str) -> Column:

@@ -17,21 +17,25 @@ from adlens.operators.joins import geo_cache_misses, lookup_business_areas
 from adlens.sources import geo_replies as replies_src
 
 
-def assign_geo_cells(df: DataFrame, precision: int = 8, lon: str = "lon_deg", lat: str = "lat_deg") -> DataFrame:
+def assign_geo_cells(df: DataFrame, precision: int = 8, lon: str = "lon_deg", lat: str = "lat_deg",
+                     in_range: bool = False) -> DataFrame:
     """Add ``geohash`` of ``(lon, lat)``; NULL outside [-180, 180] x [-90, 90]."""
-    return with_geohash(df, lon, lat, precision)
+    return with_geohash(df, lon, lat, precision, in_range=in_range)
 
 
 def in_box_cells(log: DataFrame, precision: int = 8) -> DataFrame:
     """In-box events with ``lon_deg``, ``lat_deg`` and ``geohash``."""
-    return assign_geo_cells(filter_geo_bounds(log), precision)
+    return assign_geo_cells(filter_geo_bounds(log), precision, in_range=True)
 
 
 def reply_cells(replies: DataFrame, precision: int = 8) -> DataFrame:
     """Each reply's cell (no bounds check) and business areas; unusable coordinates dropped."""
     areas = replies_src.extract_business_areas(replies)
     located = areas.withColumns({"lon": parse_double_or_null("longing"), "lat": parse_double_or_null("lat")})
-    return with_geohash(located, "lon", "lat", precision).where(F.col("geohash").isNotNull())
+    valid = located.where(F.col("lon").between(-180.0, 180.0) & F.col("lat").between(-90.0, 90.0))
+    # Declare the kept coordinates non-NULL so the cell is too.
+    valid = valid.withColumns({"lon": F.coalesce("lon", F.lit(0.0)), "lat": F.coalesce("lat", F.lit(0.0))})
+    return with_geohash(valid, "lon", "lat", precision, in_range=True)
 
 
 def refresh_geo_cache(cache: DataFrame, replies: DataFrame, precision: int = 8) -> DataFrame:
@@ -70,8 +74,7 @@ def business_area_tags(cells: DataFrame, cache: DataFrame, key: str) -> DataFram
     Rows are first counted per ``(key, geohash)``, so the cache join and the
     explode see one row per distinct pair instead of one per event.
     """
-    per_cell = cells.where(F.col("geohash").isNotNull()).groupBy(key, "geohash").agg(
-        F.count(F.lit(1)).alias("n"))
+    per_cell = cells.groupBy(key, "geohash").agg(F.count(F.lit(1)).alias("n"))
     joined = lookup_business_areas(per_cell, cache).where(F.col("areas").isNotNull())
     exploded = joined.select(key, F.explode("areas").alias("tag"), "n")
     return exploded.groupBy(key, "tag").agg(F.sum("n").cast("bigint").alias("weight"))

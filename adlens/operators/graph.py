@@ -40,7 +40,9 @@ def large_star(edges: DataFrame) -> DataFrame:
     """Connect every vertex to the smallest vertex of each larger neighbour's neighbourhood."""
     m = _smallest_lower_neighbour(edges).withColumnRenamed("src", "node")
     joined = edges.join(m, edges["dst"] == m["node"], "left")
-    return joined.select(F.col("src"), F.coalesce(F.col("m"), F.col("dst")).alias("dst")).distinct()
+    # Each edge maps to exactly one edge; the repeats this creates are removed
+    # by the small-star step that always follows.
+    return joined.select(F.col("src"), F.coalesce(F.col("m"), F.col("dst")).alias("dst"))
 
 
 def small_star(edges: DataFrame) -> DataFrame:
@@ -66,11 +68,9 @@ def star_edges(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     checkpoint_dir(edges.sparkSession)
     current = _oriented(edges).checkpoint()
     for _ in range(max_rounds):
+        current = small_star(large_star(current)).checkpoint()
         if is_star_forest(current):
             return current
-        current = small_star(large_star(current)).checkpoint()
-    if is_star_forest(current):
-        return current
     raise ComponentsDidNotConverge(f"connected components did not converge in {max_rounds} rounds")
 
 

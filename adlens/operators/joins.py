@@ -57,9 +57,10 @@ def geo_cache_misses(cells: DataFrame, cache: DataFrame) -> DataFrame:
 
     Cells are reduced to one row each before the anti join, so a hot cell
     costs one partial-aggregate row per task. A cached empty list is a hit.
+    ``cells`` should hold only rows with a cell (see ``in_box_cells``).
     """
     first = F.min(F.struct(F.col("lon_deg"), F.col("lat_deg"))).alias("p")
-    per_cell = cells.where(F.col("geohash").isNotNull()).groupBy("geohash").agg(first)
+    per_cell = cells.groupBy("geohash").agg(first)
     misses = per_cell.join(cache.select("geohash"), "geohash", "left_anti")
     return misses.select("geohash", F.col("p.lon_deg").alias("lon_deg"), F.col("p.lat_deg").alias("lat_deg"))
 
