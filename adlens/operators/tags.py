@@ -26,7 +26,6 @@ from adlens.operators.filters import MAINLAND_BOX, with_coordinates
 from adlens.operators.joins import drop_stop_words, lookup_business_areas, resolve_app_for_tag
 
 TAG_STRUCT = "array<struct<tag:string,weight:bigint,word:string>>"
-EMPTY_TAGS = F.array().cast(TAG_STRUCT)
 
 KEYWORD_MIN_LEN = 3
 KEYWORD_MAX_LEN = 8
@@ -135,7 +134,7 @@ def apply_taggers(log: DataFrame, key: str, taggers: list[Tagger]) -> DataFrame:
     for t in taggers:
         if t.prepare is not None:
             df = t.prepare(df)
-    arrays = [F.coalesce(t.column(), EMPTY_TAGS) for t in taggers]
+    arrays = [F.coalesce(t.column(), F.array().cast(TAG_STRUCT)) for t in taggers]
     combined = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
     exploded = df.select(F.col(key), F.inline(combined))
     for t in taggers:
