@@ -21,7 +21,9 @@ from adlens.schema import KPI_COLUMNS, LOG_SCHEMA
 
 def read_log_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", file_glob)
+    """New log files under ``source_dir`` (sub-folders included) whose names match ``file_glob``."""
+    reader = (spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", file_glob)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
