@@ -66,7 +66,7 @@ def is_star_forest(edges: DataFrame) -> bool:
 def star_edges(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """The converged ``(src, dst)`` stars: each non-centre vertex with its component's centre."""
     checkpoint_dir(edges.sparkSession)
-    current = _oriented(edges).checkpoint()
+    current = _oriented(edges)
     for _ in range(max_rounds):
         current = small_star(large_star(current)).checkpoint()
         if is_star_forest(current):
@@ -79,12 +79,15 @@ def connected_components(vertices: DataFrame | None, edges: DataFrame, max_round
 
     ``vertices`` holds column ``id`` (or is None); ``edges`` holds ``src`` and
     ``dst``, read as undirected. Repeated edges and self-loops change nothing; an
-    isolated vertex labels itself.
+    isolated vertex labels itself. The distinct input edges are checkpointed
+    first, so the source of the edges is read only once.
     """
-    stars = star_edges(edges, max_rounds)
+    checkpoint_dir(edges.sparkSession)
+    distinct_edges = edges.select("src", "dst").distinct().checkpoint()
+    stars = star_edges(distinct_edges, max_rounds)
     labels = stars.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionByName(
         stars.select(F.col("dst").alias("id"), F.col("dst").alias("component"))).distinct()
-    ends = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+    ends = distinct_edges.select(F.col("src").alias("id")).unionByName(distinct_edges.select(F.col("dst").alias("id")))
     everyone = ends if vertices is None else vertices.select("id").unionByName(ends)
     everyone = everyone.where(F.col("id").isNotNull()).distinct()
     joined = everyone.join(labels, "id", "left")
