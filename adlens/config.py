@@ -7,12 +7,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest lookup table (rows) that a job will broadcast to every task. Beyond
-# it the join falls back to a shuffle join, which adaptive execution splits
-# further when one key is hot.
+# it the lookup becomes a salted shuffle join.
 BROADCAST_MAX_ROWS = 500_000
 
+# Number of salt buckets a hot lookup key is spread over in a shuffle join.
+SALT_BUCKETS = 32
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
@@ -41,12 +44,39 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/adlens-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
+def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` provably holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large; a large table is returned unmarked and
-    joined with a shuffle instead.
+    the table turns out to be large.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows."""
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
+
+
+def lookup_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str,
+                max_rows: int = BROADCAST_MAX_ROWS, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join ``big`` to a lookup table ``small`` that is unique on ``small_key``.
+
+    A lookup side of at most ``max_rows`` rows is broadcast, so ``big`` is not
+    shuffled at all. A larger one is joined with a shuffle on ``(key, salt)``:
+    each ``big`` row gets a salt from a hash of its own contents, and each
+    lookup row is repeated once per salt. A key that holds a third of ``big``
+    is then spread over ``buckets`` tasks instead of landing in one. The salt
+    is a pure function of the row, so a recomputed partition gets the same salt.
+    ``how`` is any join type that keeps at most one match per ``big`` row
+    (inner, left, left_semi, left_anti).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if is_bounded(small, max_rows):
+        return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
+    hashable = [F.col(f.name) for f in big.schema.fields
+                if not isinstance(f.dataType, (T.MapType, T.VariantType))]
+    salted_big = big.withColumn("__salt_b", F.pmod(F.xxhash64(*hashable), F.lit(buckets)))
+    salted_small = small.withColumn("__salt_s", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    cond = (salted_big[big_key] == salted_small[small_key]) & (salted_big["__salt_b"] == salted_small["__salt_s"])
+    joined = salted_big.join(salted_small, cond, how)
+    return joined.drop("__salt_b", "__salt_s")
