@@ -10,6 +10,7 @@ from adlens.operators.joins import drop_stop_words, resolve_app_for_report as _r
 from adlens.operators.joins import resolve_app_for_tag as _resolve_tag
 from adlens.operators.tags import keyword_tokens
 from adlens.plans.reports import APP_DICT_LOAD0_SQL
+from adlens.plans.sql_text import APP_DICT_LOAD0, MERGED_APP_DICT, TAG_APP_NAME_SQL
 from adlens.sources import dictionaries as D
 from adlens.sources.tables import read_ad_events, read_table
 
@@ -43,16 +44,7 @@ def publish_app_dict(spark: SparkSession, tables_dir: str, out_path: str | None
     return D.write_dict_snapshot(merged, out_path or scratch_path(spark, "app-dict"))
 
 
-PUBLISH_APP_DICT_SQL = r"""
-WITH entries AS (
-  SELECT load_id, f[5] AS appid, max(f[2]) AS appname
-  FROM (SELECT load_id, string_split(line, chr(9)) AS f FROM app_dict_lines)
-  WHERE len(f) >= 5
-    AND regexp_matches(f[5], '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]')
-  GROUP BY load_id, f[5]
-)
-SELECT appid, arg_max(appname, load_id) AS appname FROM entries GROUP BY appid
-"""
+PUBLISH_APP_DICT_SQL = MERGED_APP_DICT
 
 
 def resolve_app_for_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,6 +63,12 @@ def resolve_app_for_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolved.select("sessionid", "app")
 
 
+RESOLVE_APP_FOR_TAG_SQL = f"""
+SELECT e.sessionid, {TAG_APP_NAME_SQL} AS app
+FROM ad_events e LEFT JOIN ({APP_DICT_LOAD0}) d ON e.appid = d.appid
+"""
+
+
 def keyword_stop_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-empty keyword token that is not a stop word, one row per occurrence."""
     log = read_ad_events(spark, tables_dir)

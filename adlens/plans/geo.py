@@ -162,3 +162,18 @@ FROM geo_replies g LEFT JOIN (
   GROUP BY body, longing, lat
 ) a ON g.body = a.body AND g.longing = a.longing AND g.lat = a.lat
 """
+
+REFRESH_GEO_CACHE_SQL = f"""
+WITH located AS (
+  SELECT {jdk_double_sql('longing')} AS lon, {jdk_double_sql('lat')} AS lat, areas
+  FROM ({EXTRACT_BUSINESS_AREAS_SQL})
+), cells AS (
+  SELECT {geohash_sql('lon', 'lat')} AS geohash, lon, lat, areas FROM located
+  WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+), best AS (
+  SELECT geohash, min({{'lon': lon, 'lat': lat, 'areas': areas}}) AS b FROM cells GROUP BY geohash
+)
+SELECT geohash, areas FROM geo_cache
+UNION ALL
+SELECT geohash, b.areas FROM best WHERE geohash NOT IN (SELECT geohash FROM geo_cache)
+"""

@@ -16,7 +16,7 @@ from adlens.functions.labels import device_type_label, os_label
 from adlens.operators import reports as R
 from adlens.operators.joins import resolve_app_for_report
 from adlens.plans.sql_text import (
-    CORE_MONEY, KPI_CONDITIONS, SQL_IMPRESSIONS, WIN, count_sql, kpi_report_sql, kpi_select_sql, money_sql,
+    APP_DICT_LOAD0, CORE_MONEY, MERGED_APP_DICT, KPI_CONDITIONS, SQL_IMPRESSIONS, WIN, count_sql, kpi_report_sql, kpi_select_sql, money_sql,
     text_key,
 )
 from adlens.sources import sinks
@@ -84,14 +84,7 @@ def report_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.report_app(resolve_app_for_report(read_ad_events(spark, tables_dir), dictionary))
 
 
-# Load-0 dictionary entries: lines with at least 5 tab fields and a non-blank ID.
-APP_DICT_LOAD0_SQL = r"""
-SELECT f[5] AS appid, max(f[2]) AS appname
-FROM (SELECT string_split(line, chr(9)) AS f FROM app_dict_lines WHERE load_id = 0)
-WHERE len(f) >= 5
-  AND regexp_matches(f[5], '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]')
-GROUP BY f[5]
-"""
+APP_DICT_LOAD0_SQL = APP_DICT_LOAD0
 
 REPORT_APP_SQL = kpi_report_sql(
     {"app": "COALESCE(d.appname, e.appname, '')"},
@@ -110,6 +103,12 @@ def report_app_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.report_app(resolve_app_for_report(read_ad_events(spark, tables_dir), published))
 
 
+REPORT_APP_FROM_STORE_SQL = kpi_report_sql(
+    {"app": "COALESCE(d.appname, e.appname, '')"},
+    source=f"ad_events e LEFT JOIN ({MERGED_APP_DICT}) d ON e.appid = d.appid",
+)
+
+
 def report_location_rules_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.report_location_rules_compare(read_ad_events(spark, tables_dir))
 
@@ -181,29 +180,70 @@ def network_kpi_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.kpi_detail(read_ad_events(spark, tables_dir), ["networkmannername"])
 
 
+def _flag_sql(cond: str) -> str:
+    return f"CAST(CASE WHEN {cond} THEN 1 ELSE 0 END AS INTEGER)"
+
+
+def _money_row_sql(cond: str, price: str) -> str:
+    p = f"COALESCE({price}, 0.0)"
+    return f"CASE WHEN {cond} AND NOT isnan({p}) AND NOT isinf({p}) THEN {p} / 1000 ELSE 0.0 END"
+
+
+NETWORK_KPI_DETAIL_SQL = (
+    f"SELECT {text_key('networkmannername')} AS networkmannername, "
+    + ", ".join(f"{_flag_sql(c)} AS {k}" for k, c in KPI_CONDITIONS.items())
+    + f", {_money_row_sql(CORE_MONEY, 'winprice')} AS spend, {_money_row_sql(CORE_MONEY, 'adpayment')} AS cost"
+    + " FROM ad_events"
+)
+
+
 def request_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     flagged = R.request_flags(read_ad_events(spark, tables_dir))
     return flagged.select("sessionid", "raw_requests", "valid_requests", "ad_requests")
 
 
+REQUEST_FLAGS_SQL = (
+    "SELECT sessionid, " + ", ".join(f"{_flag_sql(KPI_CONDITIONS[k])} AS {k}"
+                                      for k in ("raw_requests", "valid_requests", "ad_requests"))
+    + " FROM ad_events"
+)
+
+
 def exposure_flags(spark: SparkSession, tables_dir: str, rules: str = "core") -> DataFrame:
     return R.exposure_flags(read_ad_events(spark, tables_dir), rules).select("sessionid", "impressions", "clicks")
 
 
+EXPOSURE_FLAGS_SQL = (f"SELECT sessionid, {_flag_sql(KPI_CONDITIONS['impressions'])} AS impressions, "
+                      f"{_flag_sql(KPI_CONDITIONS['clicks'])} AS clicks FROM ad_events")
+
+
 def bid_measures(spark: SparkSession, tables_dir: str, rules: str = "core") -> DataFrame:
     measured = R.bid_measures(read_ad_events(spark, tables_dir), rules)
     return measured.select("sessionid", "bids", "wins", "spend", "cost")
 
 
+BID_MEASURES_SQL = (f"SELECT sessionid, {_flag_sql(KPI_CONDITIONS['bids'])} AS bids, "
+                    f"{_flag_sql(KPI_CONDITIONS['wins'])} AS wins, {_money_row_sql(CORE_MONEY, 'winprice')} AS spend, "
+                    f"{_money_row_sql(CORE_MONEY, 'adpayment')} AS cost FROM ad_events")
+
+
 def label_os(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ad_events(spark, tables_dir).select("sessionid", "client", os_label("client").alias("os"))
 
 
+LABEL_OS_SQL = ("SELECT sessionid, client, CASE client WHEN 1 THEN 'android' WHEN 2 THEN 'ios' WHEN 3 THEN 'wp' "
+                "ELSE '其它' END AS os FROM ad_events")
+
+
 def label_device_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = read_ad_events(spark, tables_dir)
     return log.select("sessionid", "devicetype", device_type_label("devicetype").alias("device_type"))
 
 
+LABEL_DEVICE_TYPE_SQL = ("SELECT sessionid, devicetype, CASE devicetype WHEN 1 THEN '手机' WHEN 2 THEN '平板' "
+                         "ELSE '其它' END AS device_type FROM ad_events")
+
+
 def filter_province(spark: SparkSession, tables_dir: str, province: str = "云南省") -> DataFrame:
     return R.filter_province(read_ad_events(spark, tables_dir), province).select(
         "sessionid", "provincename", "cityname")

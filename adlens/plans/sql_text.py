@@ -90,14 +90,26 @@ WHERE len(f) >= 5 AND {nonblank_sql('f[5]')}
 GROUP BY f[5]
 """
 
+# Every dictionary load merged, the newest load's name winning.
+MERGED_APP_DICT = rf"""
+WITH entries AS (
+  SELECT load_id, f[5] AS appid, max(f[2]) AS appname
+  FROM (SELECT load_id, string_split(line, chr(9)) AS f FROM app_dict_lines)
+  WHERE len(f) >= 5 AND {nonblank_sql('f[5]')}
+  GROUP BY load_id, f[5]
+)
+SELECT appid, arg_max(appname, load_id) AS appname FROM entries GROUP BY appid
+"""
+
 TAG_APP_NAME_SQL = (f"CASE WHEN {nonblank_sql('e.appname')} THEN e.appname "
                     f"WHEN {nonblank_sql('e.appid')} THEN COALESCE(d.appname, e.appid) END")
 
 
-def event_tags_sql(key: str, where: str = "true") -> str:
+def event_tags_sql(key: str, where: str = "true", dictionary: str = APP_DICT_LOAD0) -> str:
     """``(k, tag)`` rows of the ad-slot, app, keyword, device and location taggers.
 
-    ``key`` and ``where`` are SQL expressions over the log row ``e``.
+    ``key`` and ``where`` are SQL expressions over the log row ``e``;
+    ``dictionary`` is a query of ``(appid, appname)``.
     """
     n = "COALESCE(e.adspacetype, 0)"
     where = f"({where})"
@@ -105,7 +117,7 @@ def event_tags_sql(key: str, where: str = "true") -> str:
         f"SELECT {key} AS k, CASE WHEN {n} BETWEEN 1 AND 9 THEN 'LC0' || CAST({n} AS VARCHAR) "
         f"WHEN {n} > 9 THEN 'LC' || CAST({n} AS VARCHAR) END AS tag FROM ad_events e WHERE {where}",
         f"SELECT {key}, 'LN' || e.adspacetypename FROM ad_events e WHERE {where} AND {nonblank_sql('e.adspacetypename')}",
-        f"SELECT {key}, 'APP' || ({TAG_APP_NAME_SQL}) FROM ad_events e LEFT JOIN ({APP_DICT_LOAD0}) d "
+        f"SELECT {key}, 'APP' || ({TAG_APP_NAME_SQL}) FROM ad_events e LEFT JOIN ({dictionary}) d "
         f"ON e.appid = d.appid WHERE {where}",
         f"SELECT k, 'K' || w FROM (SELECT {key} AS k, unnest(string_split(e.keywords, '|')) AS w FROM ad_events e "
         f"WHERE {where} AND e.keywords IS NOT NULL) WHERE {utf16_length_sql('w')} BETWEEN 3 AND 8 "

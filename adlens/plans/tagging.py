@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.config import scratch_path
 from adlens.operators import profiles as P
 from adlens.operators import tags as T
-from adlens.plans.dictionaries import load0_dictionary, publish_app_dict, stop_words
+from adlens.plans.dictionaries import PUBLISH_APP_DICT_SQL, load0_dictionary, publish_app_dict, stop_words
 from adlens.plans.sql_text import IDENTIFIED_SQL, PRIMARY_ID_SQL, event_tags_sql
 from adlens.sources import sinks
 from adlens.sources.tables import read_ad_events, read_table
@@ -110,3 +110,12 @@ SERIALIZE_PROFILES_SQL = f"""
 SELECT user_id, string_agg(tag || ',' || CAST(weight AS VARCHAR), ',' ORDER BY tag) AS tags
 FROM ({USER_PROFILES_SQL}) GROUP BY user_id
 """
+
+TAG_APP_SQL = _family_sql("tag LIKE 'APP%'")
+TAG_KEYWORDS_SQL = _family_sql("tag LIKE 'K%'")
+
+USER_PROFILES_FROM_STORE_SQL = f"""
+SELECT k AS user_id, tag, CAST(count(*) AS BIGINT) AS weight
+FROM ({event_tags_sql(PRIMARY_ID_SQL, IDENTIFIED_SQL, PUBLISH_APP_DICT_SQL)})
+GROUP BY k, tag
+"""

@@ -153,3 +153,21 @@ def test_business_area_tags_are_summed(spark):
     cache = spark.createDataFrame([("wx4ew8q6", ["north", "north"])], "geohash string, areas array<string>")
     got = sorted(map(tuple, G.business_area_tags(cells, cache, "user_id").collect()))
     assert got == [("u", "north", 4)]
+
+
+def test_enrich_cycle_against_brute_force(spark, sf_dir):
+    from collections import Counter
+
+    from adlens.operators.filters import filter_identified, with_primary_user_id
+    from adlens.plans import geo as plans
+    from adlens.sources.tables import read_ad_events, read_table
+    got = {(r["user_id"], r["tag"]): r["weight"] for r in plans.geo_enrich_cycle(spark, sf_dir).collect()}
+    cache = {r["geohash"]: r["areas"] for r in G.refresh_geo_cache(
+        read_table(spark, sf_dir, "geo_cache"), read_table(spark, sf_dir, "geo_replies")).collect()}
+    rows = G.in_box_cells(with_primary_user_id(filter_identified(read_ad_events(spark, sf_dir)))).select(
+        "user_id", "geohash").collect()
+    expected = Counter()
+    for r in rows:
+        for area in cache.get(r["geohash"]) or []:
+            expected[(r["user_id"], area)] += 1
+    assert got == dict(expected)
