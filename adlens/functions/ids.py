@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adlens.functions.text import nonblank
+from adlens.functions.text import NOT_WHITESPACE
 from adlens.schema import ID_COLUMNS
 
 # Primary user ID: (column, prefix) in priority order.
@@ -37,24 +37,33 @@ LINK_ID_ORDER = [
 ]
 
 
+def _nonblank_sql(c: str) -> str:
+    return f"coalesce(`{c}` rlike r'{NOT_WHITESPACE}', false)"
+
+
+# The 15-column expressions are written as SQL text: Spark parses each one in
+# a single call, where the Column builder would need a round trip per node.
+
+
 def has_any_id() -> Column:
     """True when at least one of the 15 ID columns is not blank."""
-    out = F.lit(False)
-    for c in ID_COLUMNS:
-        out = out | nonblank(c)
-    return out
+    return F.expr(" OR ".join(_nonblank_sql(c) for c in ID_COLUMNS))
 
 
 def id_count() -> Column:
     """Number of non-blank ID columns, 0 to 15."""
-    return sum((nonblank(c).cast("int") for c in ID_COLUMNS), F.lit(0))
+    return F.expr(" + ".join(f"CAST({_nonblank_sql(c)} AS INT)" for c in ID_COLUMNS))
+
+
+def _prefixed(c: str, prefix: str) -> str:
+    return f"CASE WHEN {_nonblank_sql(c)} THEN concat('{prefix}', `{c}`) END"
 
 
 def primary_user_id() -> Column:
     """Prefixed first non-blank ID in priority order; NULL when the event has none."""
-    return F.coalesce(*[F.when(nonblank(c), F.concat(F.lit(p), F.col(c))) for c, p in PRIMARY_ID_ORDER])
+    return F.expr("coalesce(" + ", ".join(_prefixed(c, p) for c, p in PRIMARY_ID_ORDER) + ")")
 
 
 def linking_ids() -> Column:
     """Every non-blank ID, prefixed, in linking order; repeats kept."""
-    return F.array_compact(F.array(*[F.when(nonblank(c), F.concat(F.lit(p), F.col(c))) for c, p in LINK_ID_ORDER]))
+    return F.expr("array_compact(array(" + ", ".join(_prefixed(c, p) for c, p in LINK_ID_ORDER) + "))")

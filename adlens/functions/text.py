@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # A character that is not white space in the JDK's sense (space separators other
 # than no-break spaces, line and paragraph separators, tab, line breaks and the
 # ASCII separators 0x1C-0x1F). A value is blank when it has none of them.
-_NOT_WHITESPACE = r"\P{javaWhitespace}"
+NOT_WHITESPACE = r"\P{javaWhitespace}"
 
 # Full-width digits, which the JDK's integer parser reads like ASCII digits.
 _FULL_WIDTH_DIGITS = "０１２３４５６７８９"
@@ -31,7 +31,7 @@ def _col(c: Column | str) -> Column:
 
 def nonblank(c: Column | str) -> Column:
     """True when the value holds a character that is not white space; NULL is blank."""
-    return F.coalesce(_col(c).rlike(_NOT_WHITESPACE), F.lit(False))
+    return F.coalesce(_col(c).rlike(NOT_WHITESPACE), F.lit(False))
 
 
 def blank(c: Column | str) -> Column:
@@ -48,36 +48,50 @@ def num_or_zero(c: Column | str) -> Column:
     return F.coalesce(_col(c), F.lit(0))
 
 
-def parse_int(c: Column | str) -> Column:
-    """Text to a 32-bit int the way the JDK parses it, else 0.
+# The parsers are written as SQL text so that a wide typed projection (the 85
+# log fields) is built with one call per column instead of one per node.
 
-    Accepts an optional sign and decimal digits only; padding, a decimal point
-    or a value outside the int range gives 0.
+
+def parse_int_sql(expr: str) -> str:
+    """SQL for text to a 32-bit int the way the JDK parses it, else 0.
+
+    Accepts an optional sign and decimal digits only (full-width digits count
+    as digits); padding, a decimal point or a value outside the int range
+    gives 0.
     """
-    t = F.translate(_col(c), _FULL_WIDTH_DIGITS, _ASCII_DIGITS)
-    return F.coalesce(F.when(t.rlike(_INT_TEXT), t.try_cast("int")), F.lit(0))
+    t = f"translate({expr}, '{_FULL_WIDTH_DIGITS}', '{_ASCII_DIGITS}')"
+    return f"coalesce(CASE WHEN {t} rlike r'{_INT_TEXT}' THEN try_cast({t} AS INT) END, 0)"
 
 
-def parse_double_or_null(c: Column | str) -> Column:
-    """Text to a double the way the JDK parses it, else NULL.
+def parse_double_or_null_sql(expr: str) -> str:
+    """SQL for text to a double the way the JDK parses it, else NULL.
 
     Spark's cast already trims the same edge characters and reads the same
     decimal, exponent, suffix and hexadecimal forms; only its extra spellings
     of NaN and infinity are refused here.
     """
-    c = _col(c)
-    maybe_special = c.contains("n") | c.contains("N")
-    return F.when(~maybe_special | c.rlike(_JDK_SPECIAL_DOUBLE), c.try_cast("double"))
+    maybe_special = f"(contains({expr}, 'n') OR contains({expr}, 'N'))"
+    return (f"CASE WHEN NOT {maybe_special} OR {expr} rlike r'{_JDK_SPECIAL_DOUBLE}' "
+            f"THEN try_cast({expr} AS DOUBLE) END")
+
+
+def parse_double_sql(expr: str) -> str:
+    return f"coalesce({parse_double_or_null_sql(expr)}, 0.0D)"
+
+
+def parse_int(name: str) -> Column:
+    """Column ``name`` parsed as a JDK int, else 0."""
+    return F.expr(parse_int_sql(f"`{name}`"))
 
 
-def parse_double(c: Column | str) -> Column:
-    """Text to a double the way the JDK parses it, else 0.0."""
-    return F.coalesce(parse_double_or_null(c), F.lit(0.0))
+def parse_double_or_null(name: str) -> Column:
+    """Column ``name`` parsed as a JDK double, else NULL."""
+    return F.expr(parse_double_or_null_sql(f"`{name}`"))
 
 
-def utf16_length(c: Column | str) -> Column:
-    """Length in UTF-16 code units, as the JVM counts it: an emoji counts 2."""
-    return (F.octet_length(F.encode(_col(c), "UTF-16BE")) / 2).cast("int")
+def parse_double(name: str) -> Column:
+    """Column ``name`` parsed as a JDK double, else 0.0."""
+    return F.expr(parse_double_sql(f"`{name}`"))
 
 
 def split_all(c: Column | str, sep_regex: str) -> Column:

@@ -60,10 +60,10 @@ def geocode_points(points: DataFrame, cache: DataFrame, precision: int = 8) -> D
     """
     parts = split_all("point", ",")
     one_comma = F.size(parts) == 2
-    located = points.withColumns({
-        "__lon": F.when(one_comma, parse_double_or_null(F.get(parts, 0))),
-        "__lat": F.when(one_comma, parse_double_or_null(F.get(parts, 1))),
-    })
+    split = points.withColumns({"__lon_text": F.when(one_comma, F.get(parts, 0)),
+                                "__lat_text": F.when(one_comma, F.get(parts, 1))})
+    located = split.withColumns({"__lon": parse_double_or_null("__lon_text"),
+                                 "__lat": parse_double_or_null("__lat_text")})
     cells = with_geohash(located, "__lon", "__lat", precision)
     return lookup_business_areas(cells, cache).select("point", "geohash", "areas")
 

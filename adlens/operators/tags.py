@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from adlens.functions.geohash import with_geohash
 from adlens.functions.labels import (
-    CARRIER_TAG_OTHER, CARRIER_TAGS, NETWORK_TAG_OTHER, NETWORK_TAGS, OS_TAG_OTHER, OS_TAGS, decode,
+    CARRIER_TAG_OTHER, CARRIER_TAGS, NETWORK_TAG_OTHER, NETWORK_TAGS, OS_TAG_OTHER, OS_TAGS,
 )
-from adlens.functions.text import nonblank, num_or_zero, split_all, utf16_length
+from adlens.functions.text import NOT_WHITESPACE, split_all
 from adlens.operators.filters import MAINLAND_BOX, with_coordinates
 from adlens.operators.joins import drop_stop_words, lookup_business_areas, resolve_app_for_tag
 
@@ -30,16 +30,32 @@ TAG_STRUCT = "array<struct<tag:string,weight:bigint,word:string>>"
 KEYWORD_MIN_LEN = 3
 KEYWORD_MAX_LEN = 8
 
+# Tag arrays are written as SQL text: each tagger's array is then one parsed
+# expression rather than a tree built node by node.
+_NO_WORD = "CAST(NULL AS STRING)"
 
-def tag(text: Column, word: Column | None = None) -> Column:
-    """One tag of weight 1."""
-    return F.struct(text.alias("tag"), F.lit(1).cast("bigint").alias("weight"),
-                    (word if word is not None else F.lit(None).cast("string")).alias("word"))
 
+def tag_sql(text: str, word: str = _NO_WORD) -> str:
+    """One tag of weight 1 as an SQL struct; ``word`` is set only on keyword tags."""
+    return f"named_struct('tag', {text}, 'weight', 1L, 'word', {word})"
 
-def tags_of(*maybe: Column) -> Column:
-    """An array of the given optional tags, NULL ones left out."""
-    return F.array_compact(F.array(*[F.when(m.isNotNull(), tag(m)) for m in maybe]))
+
+def optional_tags_sql(*cases: tuple[str, str]) -> str:
+    """An array of the tags whose condition holds, as SQL; each case is (condition, tag text)."""
+    items = ", ".join(f"CASE WHEN {cond} THEN {tag_sql(text)} END" for cond, text in cases)
+    return f"array_compact(array({items}))"
+
+
+def decode_sql(expr: str, table: dict, other: str) -> str:
+    """SQL CASE mapping exact values of ``expr`` through ``table``; anything else is ``other``."""
+    def lit(v):
+        return str(v) if isinstance(v, int) else "'" + v.replace("'", "''") + "'"
+    arms = " ".join(f"WHEN {expr} = {lit(k)} THEN {lit(v)}" for k, v in table.items())
+    return f"CASE {arms} ELSE {lit(other)} END"
+
+
+def _nonblank(c: str) -> str:
+    return f"coalesce(`{c}` rlike r'{NOT_WHITESPACE}', false)"
 
 
 @dataclass(frozen=True)
@@ -52,19 +68,19 @@ class Tagger:
 
 def ad_slot_tagger() -> Tagger:
     """``LC0n`` for slot type 1-9, ``LCn`` above 9, none at or below 0; ``LN<name>`` if not blank."""
-    def column() -> Column:
-        n = num_or_zero("adspacetype")
-        lc = (F.when((n >= 1) & (n <= 9), F.concat(F.lit("LC0"), n.cast("string")))
-              .when(n > 9, F.concat(F.lit("LC"), n.cast("string"))))
-        ln = F.when(nonblank("adspacetypename"), F.concat(F.lit("LN"), F.col("adspacetypename")))
-        return tags_of(lc, ln)
-    return Tagger("ad_slot", column)
+    n = "coalesce(adspacetype, 0)"
+    sql = optional_tags_sql(
+        (f"{n} BETWEEN 1 AND 9", f"concat('LC0', CAST({n} AS STRING))"),
+        (f"{n} > 9", f"concat('LC', CAST({n} AS STRING))"),
+        (_nonblank("adspacetypename"), "concat('LN', adspacetypename)"),
+    )
+    return Tagger("ad_slot", lambda: F.expr(sql))
 
 
 def app_tagger(dictionary: DataFrame) -> Tagger:
     """``APP<app>`` with the logged name first, then the dictionary name, then the ID."""
-    return Tagger("app", lambda: tags_of(F.concat(F.lit("APP"), F.col("app"))),
-                  prepare=lambda df: resolve_app_for_tag(df, dictionary))
+    sql = optional_tags_sql(("app IS NOT NULL", "concat('APP', app)"))
+    return Tagger("app", lambda: F.expr(sql), prepare=lambda df: resolve_app_for_tag(df, dictionary))
 
 
 def keyword_tokens(c: str = "keywords") -> Column:
@@ -73,32 +89,34 @@ def keyword_tokens(c: str = "keywords") -> Column:
 
 
 def keyword_tagger(stop_words: DataFrame | None) -> Tagger:
-    """``K<word>`` for each keyword of 3-8 UTF-16 units that is not a stop word."""
-    def column() -> Column:
-        kept = F.filter(keyword_tokens(), lambda t: utf16_length(t).between(KEYWORD_MIN_LEN, KEYWORD_MAX_LEN))
-        return F.transform(kept, lambda t: tag(F.concat(F.lit("K"), t), t))
+    """``K<word>`` for each keyword of 3-8 UTF-16 units that is not a stop word.
+
+    Tokens are kept verbatim and a repeated token is tagged each time; the
+    length counts UTF-16 code units, so an emoji counts 2.
+    """
+    units = "(octet_length(encode(t, 'UTF-16BE')) DIV 2)"
+    kept = f"filter(split(keywords, '[|]', -1), t -> {units} BETWEEN {KEYWORD_MIN_LEN} AND {KEYWORD_MAX_LEN})"
+    keyword_tag = tag_sql("concat('K', t)", "t")
+    sql = f"transform({kept}, t -> {keyword_tag})"
     finish = None if stop_words is None else (lambda df: drop_stop_words(df, stop_words))
-    return Tagger("keywords", column, finish=finish)
+    return Tagger("keywords", lambda: F.expr(sql), finish=finish)
 
 
 def device_tagger() -> Tagger:
     """Always three tags: OS by client code, network by exact name, carrier by exact name."""
-    def column() -> Column:
-        return F.array(
-            tag(decode(num_or_zero("client"), OS_TAGS, OS_TAG_OTHER)),
-            tag(decode("networkmannername", NETWORK_TAGS, NETWORK_TAG_OTHER)),
-            tag(decode("ispname", CARRIER_TAGS, CARRIER_TAG_OTHER)),
-        )
-    return Tagger("device", column)
+    sql = "array({}, {}, {})".format(
+        tag_sql(decode_sql("coalesce(client, 0)", OS_TAGS, OS_TAG_OTHER)),
+        tag_sql(decode_sql("networkmannername", NETWORK_TAGS, NETWORK_TAG_OTHER)),
+        tag_sql(decode_sql("ispname", CARRIER_TAGS, CARRIER_TAG_OTHER)),
+    )
+    return Tagger("device", lambda: F.expr(sql))
 
 
 def location_tagger() -> Tagger:
     """``ZP<province>`` and ``ZC<city>``, each only when not blank, verbatim."""
-    def column() -> Column:
-        zp = F.when(nonblank("provincename"), F.concat(F.lit("ZP"), F.col("provincename")))
-        zc = F.when(nonblank("cityname"), F.concat(F.lit("ZC"), F.col("cityname")))
-        return tags_of(zp, zc)
-    return Tagger("location", column)
+    sql = optional_tags_sql((_nonblank("provincename"), "concat('ZP', provincename)"),
+                            (_nonblank("cityname"), "concat('ZC', cityname)"))
+    return Tagger("location", lambda: F.expr(sql))
 
 
 def with_box_cell(log: DataFrame, box: tuple[float, float, float, float] = MAINLAND_BOX,
@@ -116,7 +134,7 @@ def business_area_tagger(cache: DataFrame, box: tuple[float, float, float, float
     """One unprefixed tag per cached business area of an in-box event's cell."""
     def prepare(df: DataFrame) -> DataFrame:
         return lookup_business_areas(with_box_cell(df, box), cache)
-    return Tagger("business_area", lambda: F.transform(F.col("areas"), lambda a: tag(a)), prepare=prepare)
+    return Tagger("business_area", lambda: F.expr(f"transform(areas, a -> {tag_sql('a')})"), prepare=prepare)
 
 
 def standard_taggers(dictionary: DataFrame, stop_words: DataFrame, cache: DataFrame | None = None) -> list[Tagger]:
@@ -134,7 +152,7 @@ def apply_taggers(log: DataFrame, key: str, taggers: list[Tagger]) -> DataFrame:
     for t in taggers:
         if t.prepare is not None:
             df = t.prepare(df)
-    arrays = [F.coalesce(t.column(), F.array().cast(TAG_STRUCT)) for t in taggers]
+    arrays = [F.coalesce(t.column(), F.expr(f"CAST(array() AS {TAG_STRUCT})")) for t in taggers]
     combined = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
     exploded = df.select(F.col(key), F.inline(combined))
     for t in taggers:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.functions.text import parse_double, parse_int, split_all
+from adlens.functions.text import parse_double_sql, parse_int_sql, split_all
 from adlens.schema import LOG_FIELDS, LOG_WIDTH
 
 
@@ -31,21 +31,19 @@ def split_log(lines: DataFrame, line_col: str = "value") -> DataFrame:
     )
 
 
-def _typed(field, dtype):
+def _typed_sql(i: int, dtype: T.DataType) -> str:
+    field = f"get(fields, {i})"
     if isinstance(dtype, T.IntegerType):
-        return parse_int(field)
+        return parse_int_sql(field)
     if isinstance(dtype, T.DoubleType):
-        return parse_double(field)
+        return parse_double_sql(field)
     return field
 
 
 def parse_log(lines: DataFrame, line_col: str = "value") -> DataFrame:
     """Type every field of every kept line by position into the 85-column ad log."""
     split = split_log(lines, line_col)
-    return split.select(*[
-        _typed(F.get(F.col("fields"), i), dtype).cast(dtype).alias(name)
-        for i, (name, dtype) in enumerate(LOG_FIELDS)
-    ])
+    return split.selectExpr(*[f"{_typed_sql(i, dtype)} AS `{name}`" for i, (name, dtype) in enumerate(LOG_FIELDS)])
 
 
 def write_log(log: DataFrame, path: str) -> None:
