@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.config import scratch_path
+from adlens.sources.tables import table_path
 from adlens.streaming.report_stream import stream_report_location as _stream_report
 
 
@@ -15,4 +16,8 @@ def stream_report_location(spark: SparkSession, tables_dir: str, state_dir: str
     passing the same one again resumes from the saved stream state.
     """
     state = state_dir or scratch_path(spark, "stream-report-location")
-    return _stream_report(spark, tables_dir, state, file_glob="ad_events.parquet")
+    table = table_path(tables_dir, "ad_events")
+    # A one-name pattern (the last letter as a class) matches the table
+    # whether it is stored as a folder of part files or as a single file.
+    source = f"{table[:-1]}[{table[-1]}]"
+    return _stream_report(spark, source, state)

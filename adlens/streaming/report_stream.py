@@ -21,7 +21,11 @@ from adlens.schema import KPI_COLUMNS, LOG_SCHEMA
 
 def read_log_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """New log files under ``source_dir`` (sub-folders included) whose names match ``file_glob``."""
+    """New log files under ``source_dir`` (sub-folders included) whose names match ``file_glob``.
+
+    ``source_dir`` may also be a path pattern, which selects one stored table
+    whether it is a folder of part files or a single file.
+    """
     reader = (spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", file_glob)
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger is not None:

@@ -23,3 +23,14 @@ def test_restart_neither_drops_nor_double_counts(spark, sf_dir, tmp_path):
     stream_report_location(spark, str(source), state, file_glob="*.parquet", max_files_per_trigger=1)
     stream_report_location(spark, str(source), state, file_glob="*.parquet")
     assert collect_bag(current_report(spark, state)) == bag(report_location(log).collect())
+
+
+def test_stream_job_over_stored_table(spark, sf_dir, tmp_path):
+    from adlens.plans import streams
+    from adlens.plans.reports import report_location as batch_report
+    expected = collect_bag(batch_report(spark, sf_dir))
+    assert collect_bag(streams.stream_report_location(spark, sf_dir, str(tmp_path / "s1"))) == expected
+    # The same table stored as a folder of part files.
+    folder = tmp_path / "tables"
+    read_ad_events(spark, sf_dir).repartition(3).write.parquet(str(folder / "ad_events.parquet"))
+    assert collect_bag(streams.stream_report_location(spark, str(folder), str(tmp_path / "s2"))) == expected
