@@ -32,6 +32,7 @@ def _n(name: str) -> Column:
 
 
 def check_rules(rules: str) -> str:
+    """Return ``rules`` if it names a known rule set, else raise ValueError."""
     if rules not in RULES:
         raise ValueError(f"rules must be one of {RULES}, got {rules!r}")
     return rules
@@ -59,6 +60,7 @@ def conditions(rules: str = "core") -> dict[str, Column]:
 
 
 def finite_or_zero(c: Column | str) -> Column:
+    """The value, with NULL, NaN and infinities read as 0.0."""
     c = F.col(c) if isinstance(c, str) else c
     v = F.coalesce(c, F.lit(0.0))
     return F.when(F.isnan(v) | (F.abs(v) == float("inf")), F.lit(0.0)).otherwise(v)

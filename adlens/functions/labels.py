@@ -32,8 +32,10 @@ def decode(c: Column | str, table: dict, other: str) -> Column:
 
 
 def os_label(c: Column | str = "client") -> Column:
+    """Operating-system label of the client code."""
     return decode(c, OS_LABELS, OTHER_LABEL)
 
 
 def device_type_label(c: Column | str = "devicetype") -> Column:
+    """Phone, tablet or other label of the device-type code."""
     return decode(c, DEVICE_TYPE_LABELS, OTHER_LABEL)

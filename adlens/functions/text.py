@@ -35,6 +35,7 @@ def nonblank(c: Column | str) -> Column:
 
 
 def blank(c: Column | str) -> Column:
+    """True when the value is NULL, empty or only white space."""
     return ~nonblank(c)
 
 
@@ -76,6 +77,7 @@ def parse_double_or_null_sql(expr: str) -> str:
 
 
 def parse_double_sql(expr: str) -> str:
+    """SQL for text to a double the way the JDK parses it, else 0.0."""
     return f"coalesce({parse_double_or_null_sql(expr)}, 0.0D)"
 
 

@@ -18,6 +18,7 @@ def filter_identified(log: DataFrame) -> DataFrame:
 
 
 def with_id_count(log: DataFrame) -> DataFrame:
+    """Add ``n_ids``, the number of non-blank ID columns."""
     return log.withColumn("n_ids", id_count())
 
 

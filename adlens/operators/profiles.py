@@ -34,6 +34,7 @@ def serialize_tags(profiles: DataFrame, key: str) -> DataFrame:
 
 
 def serialize_profiles(profiles: DataFrame) -> DataFrame:
+    """One ``tag,weight,...`` string per user of a profile table."""
     return serialize_tags(profiles, "user_id")
 
 

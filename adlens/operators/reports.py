@@ -50,10 +50,12 @@ def kpi_detail(log: DataFrame, dims: list[str], rules: str = "core") -> DataFram
 
 
 def label_os(log: DataFrame) -> DataFrame:
+    """Add ``os`` decoded from ``client``."""
     return log.withColumn("os", os_label("client"))
 
 
 def label_device_type(log: DataFrame) -> DataFrame:
+    """Add ``device_type`` decoded from ``devicetype``."""
     return log.withColumn("device_type", device_type_label("devicetype"))
 
 
@@ -72,22 +74,27 @@ def kpi_totals(log: DataFrame, rules: str = "core") -> DataFrame:
 
 
 def report_location(log: DataFrame, rules: str = "core") -> DataFrame:
+    """KPIs per province and city."""
     return kpi_report(log, LOCATION_KEYS, rules)
 
 
 def report_carrier(log: DataFrame) -> DataFrame:
+    """KPIs per carrier name as stored."""
     return kpi_report(log, ["ispname"])
 
 
 def report_network(log: DataFrame) -> DataFrame:
+    """KPIs per network name as stored (case-sensitive)."""
     return kpi_report(log, ["networkmannername"])
 
 
 def report_device_type(log: DataFrame) -> DataFrame:
+    """KPIs per decoded device type."""
     return kpi_report(log, [device_type_label("devicetype").alias("device_type")])
 
 
 def report_os(log: DataFrame) -> DataFrame:
+    """KPIs per decoded operating system."""
     return kpi_report(log, [os_label("client").alias("os")])
 
 

@@ -16,10 +16,12 @@ from adlens.sources.tables import read_ad_events, read_table
 
 
 def load0_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The app dictionary of the first full load."""
     return D.parse_app_dict(read_table(spark, tables_dir, "app_dict_lines"), 0)
 
 
 def stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct stop words."""
     return D.parse_stop_words(read_table(spark, tables_dir, "stop_word_lines"))
 
 
@@ -32,6 +34,7 @@ PARSE_APP_DICT_SQL = APP_DICT_LOAD0_SQL
 
 
 def parse_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct stop word, compared exactly."""
     return stop_words(spark, tables_dir)
 
 
@@ -48,6 +51,7 @@ PUBLISH_APP_DICT_SQL = MERGED_APP_DICT
 
 
 def resolve_app_for_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event's app name for reports: dictionary name first, else the logged name."""
     resolved = _resolve_report(read_ad_events(spark, tables_dir), load0_dictionary(spark, tables_dir))
     return resolved.select("sessionid", "appid", "app")
 
@@ -59,6 +63,7 @@ FROM ad_events e LEFT JOIN ({APP_DICT_LOAD0_SQL}) d ON e.appid = d.appid
 
 
 def resolve_app_for_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event's app name for tags: logged name, else dictionary name, else the ID."""
     resolved = _resolve_tag(read_ad_events(spark, tables_dir), load0_dictionary(spark, tables_dir))
     return resolved.select("sessionid", "app")
 

@@ -15,33 +15,40 @@ from adlens.sources.tables import read_ad_events, read_table
 
 
 def filter_geo_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events whose coordinates fall inside the mainland box, with the parsed degrees."""
     return _filter_geo_bounds(read_ad_events(spark, tables_dir)).select("sessionid", "lon_deg", "lat_deg")
 
 
 def assign_geo_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-box events with their 8-character geohash cell."""
     return G.in_box_cells(read_ad_events(spark, tables_dir)).select("sessionid", "lon_deg", "lat_deg", "geohash")
 
 
 def lookup_business_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-box events with the cached business areas of their cell (NULL when uncached)."""
     cells = G.in_box_cells(read_ad_events(spark, tables_dir))
     return G.lookup_business_areas(cells, read_table(spark, tables_dir, "geo_cache")).select(
         "sessionid", "geohash", "areas")
 
 
 def geo_cache_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells of in-box events that the cache lacks, each with one coordinate to geocode."""
     cells = G.in_box_cells(read_ad_events(spark, tables_dir))
     return G.geo_cache_misses(cells, read_table(spark, tables_dir, "geo_cache"))
 
 
 def parse_geo_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed fields of every stored reply."""
     return R.parse_geo_replies(read_table(spark, tables_dir, "geo_replies"))
 
 
 def filter_valid_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored replies that succeeded and carry a non-empty result."""
     return R.filter_valid_replies(read_table(spark, tables_dir, "geo_replies")).select("longing", "lat", "body")
 
 
 def extract_business_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business-area names of every stored reply."""
     return R.extract_business_areas(read_table(spark, tables_dir, "geo_replies"))
 
 
@@ -76,14 +83,17 @@ def geo_enrich_cycle(spark: SparkSession, tables_dir: str, out_path: str | None
 
 
 def geocode_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geohash cell and cached business areas of every ``lon,lat`` point."""
     return G.geocode_points(read_table(spark, tables_dir, "geo_points"), read_table(spark, tables_dir, "geo_cache"))
 
 
 def poi_count_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points of interest per business area over valid replies."""
     return G.poi_count_by_area(read_table(spark, tables_dir, "geo_replies"))
 
 
 def poi_count_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each point-of-interest type token over valid replies."""
     return G.poi_count_by_type(read_table(spark, tables_dir, "geo_replies"))
 
 

@@ -21,6 +21,7 @@ def person_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_component(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every person row with its component label."""
     vertices, edges = _graph(spark, tables_dir)
     labels = connected_components(vertices, edges)
     return _attach(vertices.select("id", "name", "age"), labels).select("id", "name", "age", "component")

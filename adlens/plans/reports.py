@@ -49,6 +49,7 @@ KPI_TOTALS_SQL = f"SELECT {kpi_select_sql()}\nFROM ad_events"
 
 
 def report_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nine KPIs per carrier name."""
     return R.report_carrier(read_ad_events(spark, tables_dir))
 
 
@@ -56,6 +57,7 @@ REPORT_CARRIER_SQL = kpi_report_sql({"ispname": text_key("ispname")})
 
 
 def report_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nine KPIs per network name."""
     return R.report_network(read_ad_events(spark, tables_dir))
 
 
@@ -63,6 +65,7 @@ REPORT_NETWORK_SQL = kpi_report_sql({"networkmannername": text_key("networkmanne
 
 
 def report_device_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nine KPIs per decoded device type."""
     return R.report_device_type(read_ad_events(spark, tables_dir))
 
 
@@ -71,6 +74,7 @@ REPORT_DEVICE_TYPE_SQL = kpi_report_sql(
 
 
 def report_os(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nine KPIs per decoded operating system."""
     return R.report_os(read_ad_events(spark, tables_dir))
 
 
@@ -110,6 +114,7 @@ REPORT_APP_FROM_STORE_SQL = kpi_report_sql(
 
 
 def report_location_rules_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impression and money KPIs per location under the three rule sets."""
     return R.report_location_rules_compare(read_ad_events(spark, tables_dir))
 
 
@@ -198,6 +203,7 @@ NETWORK_KPI_DETAIL_SQL = (
 
 
 def request_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-event request funnel flags."""
     flagged = R.request_flags(read_ad_events(spark, tables_dir))
     return flagged.select("sessionid", "raw_requests", "valid_requests", "ad_requests")
 
@@ -210,6 +216,7 @@ REQUEST_FLAGS_SQL = (
 
 
 def exposure_flags(spark: SparkSession, tables_dir: str, rules: str = "core") -> DataFrame:
+    """Per-event impression and click flags under ``rules``."""
     return R.exposure_flags(read_ad_events(spark, tables_dir), rules).select("sessionid", "impressions", "clicks")
 
 
@@ -218,6 +225,7 @@ EXPOSURE_FLAGS_SQL = (f"SELECT sessionid, {_flag_sql(KPI_CONDITIONS['impressions
 
 
 def bid_measures(spark: SparkSession, tables_dir: str, rules: str = "core") -> DataFrame:
+    """Per-event bid, win, spend and cost under ``rules``."""
     measured = R.bid_measures(read_ad_events(spark, tables_dir), rules)
     return measured.select("sessionid", "bids", "wins", "spend", "cost")
 
@@ -228,6 +236,7 @@ BID_MEASURES_SQL = (f"SELECT sessionid, {_flag_sql(KPI_CONDITIONS['bids'])} AS b
 
 
 def label_os(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event's client code with its operating-system label."""
     return read_ad_events(spark, tables_dir).select("sessionid", "client", os_label("client").alias("os"))
 
 
@@ -236,6 +245,7 @@ LABEL_OS_SQL = ("SELECT sessionid, client, CASE client WHEN 1 THEN 'android' WHE
 
 
 def label_device_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event's device-type code with its label."""
     log = read_ad_events(spark, tables_dir)
     return log.select("sessionid", "devicetype", device_type_label("devicetype").alias("device_type"))
 
@@ -245,6 +255,7 @@ LABEL_DEVICE_TYPE_SQL = ("SELECT sessionid, devicetype, CASE devicetype WHEN 1 T
 
 
 def filter_province(spark: SparkSession, tables_dir: str, province: str = "云南省") -> DataFrame:
+    """Events of one province, matched exactly."""
     return R.filter_province(read_ad_events(spark, tables_dir), province).select(
         "sessionid", "provincename", "cityname")
 
@@ -253,6 +264,7 @@ FILTER_PROVINCE_SQL = "SELECT sessionid, provincename, cityname FROM ad_events W
 
 
 def count_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of events per province and city."""
     return R.count_by_location(read_ad_events(spark, tables_dir))
 
 

@@ -34,15 +34,18 @@ SQL_IMPRESSIONS = f"{_n('iseffective')} = 1 AND {_n('requestmode')} = 2"
 
 
 def count_sql(cond: str) -> str:
+    """SQL counting the rows that meet ``cond``."""
     return f"CAST(SUM(CASE WHEN {cond} THEN 1 ELSE 0 END) AS BIGINT)"
 
 
 def money_sql(cond: str, price: str) -> str:
+    """SQL for the exact sum of ``price / 1000`` over rows that meet ``cond``."""
     dec = f"TRY_CAST({price} AS DECIMAL(18,6))"
     return f"COALESCE(CAST(SUM(CASE WHEN {cond} THEN {dec} END) / 1000 AS DOUBLE), 0.0)"
 
 
 def kpi_select_sql() -> str:
+    """SQL select list of the nine core-rule KPIs."""
     parts = [f"{count_sql(c)} AS {k}" for k, c in KPI_CONDITIONS.items()]
     parts += [f"{money_sql(CORE_MONEY, 'winprice')} AS spend", f"{money_sql(CORE_MONEY, 'adpayment')} AS cost"]
     return ",\n  ".join(parts)
@@ -56,6 +59,7 @@ def kpi_report_sql(keys: dict[str, str], source: str = "ad_events") -> str:
 
 
 def text_key(c: str) -> str:
+    """SQL reading a NULL text key as ''."""
     return f"COALESCE({c}, '')"
 
 
@@ -67,10 +71,12 @@ NOT_WHITESPACE_RE = (r"[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}
 
 
 def nonblank_sql(c: str) -> str:
+    """SQL testing that a value holds a character that is not white space."""
     return f"COALESCE(regexp_matches({c}, '{NOT_WHITESPACE_RE}'), false)"
 
 
 def utf16_length_sql(c: str) -> str:
+    """SQL length in UTF-16 code units."""
     return f"(length({c}) + length(regexp_replace({c}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"
 
 

@@ -18,26 +18,32 @@ def _per_event(spark: SparkSession, tables_dir: str, taggers: list[T.Tagger]) ->
 
 
 def tag_ad_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ad-slot tags of every event."""
     return _per_event(spark, tables_dir, [T.ad_slot_tagger()])
 
 
 def tag_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App tag of every event."""
     return _per_event(spark, tables_dir, [T.app_tagger(load0_dictionary(spark, tables_dir))])
 
 
 def tag_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword tags of every event."""
     return _per_event(spark, tables_dir, [T.keyword_tagger(stop_words(spark, tables_dir))])
 
 
 def tag_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operating-system, network and carrier tags of every event."""
     return _per_event(spark, tables_dir, [T.device_tagger()])
 
 
 def tag_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Province and city tags of every event."""
     return _per_event(spark, tables_dir, [T.location_tagger()])
 
 
 def tag_business_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business-area tags of every in-box event with a cached cell."""
     return _per_event(spark, tables_dir, [T.business_area_tagger(read_table(spark, tables_dir, "geo_cache"))])
 
 
@@ -61,10 +67,12 @@ def user_profiles_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def serialize_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One serialized tag string per user."""
     return P.serialize_profiles(user_profiles(spark, tables_dir))
 
 
 def tag_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audience size and total weight of each tag."""
     return P.tag_totals(user_profiles(spark, tables_dir))
 
 

@@ -81,4 +81,5 @@ def parse_stop_words(lines: DataFrame, line_col: str = "word") -> DataFrame:
 
 
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stop-word text file, one word per line."""
     return parse_stop_words(spark.read.text(path), "value")

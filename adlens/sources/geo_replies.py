@@ -8,13 +8,23 @@ truncated bodies (``try_parse_json`` gives NULL) without losing the other rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _MAP = "map<string,variant>"
 _ARRAY = "array<variant>"
 
 
+def read_reply_text(spark: SparkSession, path: str) -> DataFrame:
+    """Geocoder replies stored as JSON text files, one reply per line, as column ``body``.
+
+    Such files carry no coordinates, so ``longing`` and ``lat`` are NULL.
+    """
+    lines = spark.read.text(path)
+    return lines.select(F.lit(None).cast("string").alias("longing"), F.lit(None).cast("string").alias("lat"),
+                        F.col("value").alias("body"))
+
+
 def reply_variant(body: Column | str = "body") -> Column:
     """The reply body as VARIANT, or NULL when it is not valid JSON."""
     return F.try_parse_json(F.col(body) if isinstance(body, str) else body)

@@ -46,9 +46,16 @@ def parse_log(lines: DataFrame, line_col: str = "value") -> DataFrame:
     return split.selectExpr(*[f"{_typed_sql(i, dtype)} AS `{name}`" for i, (name, dtype) in enumerate(LOG_FIELDS)])
 
 
-def write_log(log: DataFrame, path: str) -> None:
-    """Replace ``path`` with the typed log as Snappy-compressed Parquet."""
-    log.write.mode("overwrite").option("compression", "snappy").parquet(path)
+def write_log(log: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace ``path`` with the typed log as Snappy-compressed Parquet.
+
+    ``partition_by`` names columns to lay the files out by (for example a day
+    column derived from ``requestdate``), so later scans can skip partitions.
+    """
+    writer = log.write.mode("overwrite").option("compression", "snappy")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def ingest_log(spark: SparkSession, text_path: str, parquet_path: str) -> DataFrame:

@@ -64,6 +64,7 @@ def _read_store(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def read_profile_store(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a profile store."""
     return spark.read.schema(STORE_SCHEMA).parquet(path).select("user_id", "period", "tags")
 
 

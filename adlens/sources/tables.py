@@ -13,6 +13,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Scan stored table ``name`` of ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -22,4 +23,5 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_ad_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan the typed ad log of ``tables_dir``."""
     return read_log(spark, table_path(tables_dir, "ad_events"))

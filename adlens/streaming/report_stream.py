@@ -34,6 +34,7 @@ def read_log_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.pa
 
 
 def running_location_totals(stream: DataFrame) -> DataFrame:
+    """The streaming KPI aggregation per province and city."""
     return kpi_report(stream, LOCATION_KEYS, "core")
 
 

@@ -171,3 +171,12 @@ def test_enrich_cycle_against_brute_force(spark, sf_dir):
         for area in cache.get(r["geohash"]) or []:
             expected[(r["user_id"], area)] += 1
     assert got == dict(expected)
+
+
+def test_reply_text_files(spark, tmp_path):
+    path = tmp_path / "replies.json"
+    path.write_text("\n".join([GOOD, TRUNCATED, MISSPELT]) + "\n", encoding="utf-8")
+    replies = R.read_reply_text(spark, str(path))
+    by_area = {r["businessarea"]: r["ct"] for r in G.poi_count_by_area(replies).collect()}
+    assert by_area == {"north": 1}
+    assert [r["areas"] for r in R.extract_business_areas(replies).collect()] == [["north", "harbour"], [], ["market"]]
