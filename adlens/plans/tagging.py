@@ -80,13 +80,15 @@ def store_user_profiles(spark: SparkSession, tables_dir: str, period: str = "201
                         store_path: str | None = None) -> DataFrame:
     """Upsert this log's serialized profiles into the profile store under ``period``.
 
-    Without ``store_path`` the job works on a copy of the stored
-    ``profile_store`` table, partitioned by period, so the input stays as it is.
+    With ``store_path`` the store there is updated in place: only the one period
+    is rewritten, through a staging copy. Without it the stored
+    ``profile_store`` table is left as it is and the upserted store is written
+    once to a new location, partitioned by period.
     """
-    if store_path is None:
-        store_path = scratch_path(spark, "profile-store")
-        sinks.create_profile_store(read_table(spark, tables_dir, "profile_store"), store_path)
     serialized = serialize_profiles(spark, tables_dir)
+    if store_path is None:
+        stored = read_table(spark, tables_dir, "profile_store")
+        return sinks.copy_store_with_upsert(stored, serialized, period, scratch_path(spark, "profile-store"))
     return sinks.write_profiles(serialized, store_path, period, scratch_path(spark, "profile-staging"))
 
 

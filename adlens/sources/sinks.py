@@ -73,6 +73,24 @@ def create_profile_store(rows: DataFrame, path: str) -> None:
     rows.select("user_id", "tags", "period").write.mode("errorifexists").partitionBy("period").parquet(path)
 
 
+def upsert_rows(stored: DataFrame, profiles: DataFrame, period: str) -> DataFrame:
+    """Stored ``(user_id, period, tags)`` rows with ``profiles`` upserted into ``period``."""
+    new = profiles.select("user_id", F.lit(period).alias("period"), "tags")
+    untouched = stored.where(F.col("period") != period)
+    kept = stored.where(F.col("period") == period).join(new.select("user_id"), "user_id", "left_anti")
+    return untouched.unionByName(kept).unionByName(new)
+
+
+def copy_store_with_upsert(stored: DataFrame, profiles: DataFrame, period: str, new_path: str) -> DataFrame:
+    """Write a new store at ``new_path``: ``stored`` with ``profiles`` upserted into ``period``.
+
+    Used when the current store may not be written to (it is someone else's
+    table): the new store is created in one pass, partitioned by period.
+    """
+    create_profile_store(upsert_rows(stored.select("user_id", "period", "tags"), profiles, period), new_path)
+    return read_profile_store(profiles.sparkSession, new_path)
+
+
 def write_profiles(profiles: DataFrame, store_path: str, period: str, staging_path: str) -> DataFrame:
     """Upsert one serialized profile per user into ``period`` of the store.
 
@@ -89,8 +107,7 @@ def write_profiles(profiles: DataFrame, store_path: str, period: str, staging_pa
     if store is None:
         create_profile_store(new, store_path)
         return read_profile_store(spark, store_path)
-    kept = store.where(F.col("period") == period).join(new.select("user_id"), "user_id", "left_anti")
-    merged = kept.unionByName(new)
+    merged = upsert_rows(store.where(F.col("period") == period), profiles, period)
     merged.select("user_id", "tags", "period").write.mode("errorifexists").partitionBy("period").parquet(staging_path)
     staged = spark.read.schema(STORE_SCHEMA).parquet(staging_path)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

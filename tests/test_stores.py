@@ -82,3 +82,14 @@ def test_report_text_and_json_sinks(spark, tmp_path):
     assert [r["value"] for r in spark.read.text(path).collect()] == ["3,云南省,"]
     sinks.write_report_json(counts, str(tmp_path / "json"))
     assert spark.read.json(str(tmp_path / "json")).count() == 1
+
+
+def test_copy_with_upsert_equals_in_place_upsert(spark, tmp_path):
+    old = spark.createDataFrame([("u1", "2019", "a,1"), ("u2", "2019", "b,1"), ("u1", "2018", "c,1")],
+                                "user_id string, period string, tags string")
+    new = spark.createDataFrame([("u1", "d,2"), ("u3", "e,1")], "user_id string, tags string")
+    copied = _rows(sinks.copy_store_with_upsert(old, new, "2019", str(tmp_path / "copy")))
+    store = str(tmp_path / "store")
+    sinks.create_profile_store(old, store)
+    in_place = _rows(sinks.write_profiles(new, store, "2019", str(tmp_path / "stage")))
+    assert copied == in_place
