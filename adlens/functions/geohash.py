@@ -1,14 +1,15 @@
-"""Standard base-32 geohash cells computed with integer Column arithmetic.
+"""Standard base-32 geohash cells computed with integer arithmetic inside Spark.
 
 A geohash of ``p`` characters has ``5p`` bits: longitude takes the bits at the
 even positions counted from the top, latitude the odd ones. Longitude and
 latitude are first quantised to integers, then each character gathers five of
-the interleaved bits. No Python runs per row.
+the interleaved bits. No Python runs per row; the 40 bit operations of an
+8-character cell are written as one SQL expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The geohash alphabet: digits and lower-case letters without a, i, l and o.
@@ -22,33 +23,29 @@ def _bits(precision: int) -> tuple[int, int]:
     return (total + 1) // 2, total // 2
 
 
-def quantise(lon: Column, lat: Column, precision: int = 8) -> tuple[Column, Column]:
-    """Integer cell coordinates (x for longitude, y for latitude), capped at the top edge."""
+def quantise_sql(lon: str, lat: str, precision: int = 8) -> tuple[str, str]:
+    """SQL for the integer cell coordinates (x for longitude, y for latitude), capped at the top edge."""
     lon_bits, lat_bits = _bits(precision)
 
-    def q(v: Column, lo: float, span: float, bits: int) -> Column:
+    def q(v: str, lo: float, span: float, bits: int) -> str:
         n = 1 << bits
-        return F.least(F.floor((v - lo) / span * n), F.lit(n - 1)).cast("long")
+        return f"CAST(least(floor(({v} - ({lo}D)) / {span}D * {n}), {n - 1}) AS BIGINT)"
 
     return q(lon, -180.0, 360.0, lon_bits), q(lat, -90.0, 180.0, lat_bits)
 
 
-def encode_cells(x: Column, y: Column, precision: int = 8, nullable: bool = True) -> Column:
-    """Geohash text of quantised coordinates; NULL when either is NULL."""
+def encode_cells_sql(x: str, y: str, precision: int = 8) -> str:
+    """SQL for the geohash text of quantised coordinates ``x`` and ``y`` (column names)."""
     lon_bits, lat_bits = _bits(precision)
     chars = []
     for k in range(precision):
-        value = F.lit(0)
+        terms = []
         for j in range(5):
             i = 5 * k + j  # position in the interleaved bit string, 0 = top
-            if i % 2 == 0:
-                bit = F.shiftright(x, lon_bits - 1 - i // 2).bitwiseAND(1)
-            else:
-                bit = F.shiftright(y, lat_bits - 1 - i // 2).bitwiseAND(1)
-            value = value + F.shiftleft(bit, 4 - j)
-        chars.append(F.substring(F.lit(BASE32), value + 1, 1))
-    text = F.concat(*chars)
-    return F.when(x.isNotNull() & y.isNotNull(), text) if nullable else text
+            src, shift = (x, lon_bits - 1 - i // 2) if i % 2 == 0 else (y, lat_bits - 1 - i // 2)
+            terms.append(f"shiftleft(shiftright({src}, {shift}) & 1, {4 - j})")
+        chars.append(f"substr('{BASE32}', CAST({' + '.join(terms)} AS INT) + 1, 1)")
+    return f"concat({', '.join(chars)})"
 
 
 def with_geohash(df: DataFrame, lon: str, lat: str, precision: int = 8, out: str = "geohash",
@@ -64,11 +61,12 @@ def with_geohash(df: DataFrame, lon: str, lat: str, precision: int = 8, out: str
     The quantised coordinates are projected first, so the 40 bit operations
     read two plain columns.
     """
-    x, y = quantise(F.col(lon), F.col(lat), precision)
-    if not in_range:
-        inside = F.col(lon).between(-180.0, 180.0) & F.col(lat).between(-90.0, 90.0)
-        x, y = F.when(inside, x), F.when(inside, y)
+    x, y = quantise_sql(f"`{lon}`", f"`{lat}`", precision)
     tmp_x, tmp_y = f"__{out}_x", f"__{out}_y"
-    staged = df.withColumns({tmp_x: x, tmp_y: y})
-    code = encode_cells(F.col(tmp_x), F.col(tmp_y), precision, nullable=not in_range)
-    return staged.withColumn(out, code).drop(tmp_x, tmp_y)
+    code = encode_cells_sql(tmp_x, tmp_y, precision)
+    if not in_range:
+        inside = f"`{lon}` BETWEEN -180.0D AND 180.0D AND `{lat}` BETWEEN -90.0D AND 90.0D"
+        x, y = f"CASE WHEN {inside} THEN {x} END", f"CASE WHEN {inside} THEN {y} END"
+        code = f"CASE WHEN {tmp_x} IS NOT NULL AND {tmp_y} IS NOT NULL THEN {code} END"
+    staged = df.withColumns({tmp_x: F.expr(x), tmp_y: F.expr(y)})
+    return staged.withColumn(out, F.expr(code)).drop(tmp_x, tmp_y)
