@@ -78,29 +78,29 @@ def report_location(log: DataFrame, rules: str = "core") -> DataFrame:
     return kpi_report(log, LOCATION_KEYS, rules)
 
 
-def report_carrier(log: DataFrame) -> DataFrame:
+def report_carrier(log: DataFrame, rules: str = "core") -> DataFrame:
     """KPIs per carrier name as stored."""
-    return kpi_report(log, ["ispname"])
+    return kpi_report(log, ["ispname"], rules)
 
 
-def report_network(log: DataFrame) -> DataFrame:
+def report_network(log: DataFrame, rules: str = "core") -> DataFrame:
     """KPIs per network name as stored (case-sensitive)."""
-    return kpi_report(log, ["networkmannername"])
+    return kpi_report(log, ["networkmannername"], rules)
 
 
-def report_device_type(log: DataFrame) -> DataFrame:
+def report_device_type(log: DataFrame, rules: str = "core") -> DataFrame:
     """KPIs per decoded device type."""
-    return kpi_report(log, [device_type_label("devicetype").alias("device_type")])
+    return kpi_report(log, [device_type_label("devicetype").alias("device_type")], rules)
 
 
-def report_os(log: DataFrame) -> DataFrame:
+def report_os(log: DataFrame, rules: str = "core") -> DataFrame:
     """KPIs per decoded operating system."""
-    return kpi_report(log, [os_label("client").alias("os")])
+    return kpi_report(log, [os_label("client").alias("os")], rules)
 
 
-def report_app(resolved: DataFrame) -> DataFrame:
+def report_app(resolved: DataFrame, rules: str = "core") -> DataFrame:
     """KPIs per resolved app name; give it the log with column ``app`` (see ``resolve_app_for_report``)."""
-    return kpi_report(resolved, ["app"])
+    return kpi_report(resolved, ["app"], rules)
 
 
 def filter_province(log: DataFrame, province: str = "云南省") -> DataFrame:

@@ -32,60 +32,60 @@ def _stage_name(tables_dir: str) -> str:
 _LOCATION = {"provincename": text_key("provincename"), "cityname": text_key("cityname")}
 
 
-def report_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nine KPIs per province and city (core rules); the flagship report."""
-    return R.report_location(read_ad_events(spark, tables_dir))
+def report_location(spark: SparkSession, tables_dir: str, rules: str = "core") -> DataFrame:
+    """Nine KPIs per province and city (``core`` rules by default); the flagship report."""
+    return R.report_location(read_ad_events(spark, tables_dir), rules)
 
 
 REPORT_LOCATION_SQL = kpi_report_sql(_LOCATION)
 
 
-def kpi_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpi_totals(spark: SparkSession, tables_dir: str, rules: str = "core") -> DataFrame:
     """Whole-log totals of the nine KPIs, the figure every dimension report adds up to."""
-    return R.kpi_totals(read_ad_events(spark, tables_dir))
+    return R.kpi_totals(read_ad_events(spark, tables_dir), rules)
 
 
 KPI_TOTALS_SQL = f"SELECT {kpi_select_sql()}\nFROM ad_events"
 
 
-def report_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_carrier(spark: SparkSession, tables_dir: str, rules: str = "core") -> DataFrame:
     """Nine KPIs per carrier name."""
-    return R.report_carrier(read_ad_events(spark, tables_dir))
+    return R.report_carrier(read_ad_events(spark, tables_dir), rules)
 
 
 REPORT_CARRIER_SQL = kpi_report_sql({"ispname": text_key("ispname")})
 
 
-def report_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_network(spark: SparkSession, tables_dir: str, rules: str = "core") -> DataFrame:
     """Nine KPIs per network name."""
-    return R.report_network(read_ad_events(spark, tables_dir))
+    return R.report_network(read_ad_events(spark, tables_dir), rules)
 
 
 REPORT_NETWORK_SQL = kpi_report_sql({"networkmannername": text_key("networkmannername")})
 
 
-def report_device_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_device_type(spark: SparkSession, tables_dir: str, rules: str = "core") -> DataFrame:
     """Nine KPIs per decoded device type."""
-    return R.report_device_type(read_ad_events(spark, tables_dir))
+    return R.report_device_type(read_ad_events(spark, tables_dir), rules)
 
 
 REPORT_DEVICE_TYPE_SQL = kpi_report_sql(
     {"device_type": "CASE devicetype WHEN 1 THEN '手机' WHEN 2 THEN '平板' ELSE '其它' END"})
 
 
-def report_os(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_os(spark: SparkSession, tables_dir: str, rules: str = "core") -> DataFrame:
     """Nine KPIs per decoded operating system."""
-    return R.report_os(read_ad_events(spark, tables_dir))
+    return R.report_os(read_ad_events(spark, tables_dir), rules)
 
 
 REPORT_OS_SQL = kpi_report_sql(
     {"os": "CASE client WHEN 1 THEN 'android' WHEN 2 THEN 'ios' WHEN 3 THEN 'wp' ELSE '其它' END"})
 
 
-def report_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_app(spark: SparkSession, tables_dir: str, rules: str = "core") -> DataFrame:
     """KPIs per app name, resolving IDs through load 0 of the dictionary first."""
     dictionary = parse_app_dict(read_table(spark, tables_dir, "app_dict_lines"), 0)
-    return R.report_app(resolve_app_for_report(read_ad_events(spark, tables_dir), dictionary))
+    return R.report_app(resolve_app_for_report(read_ad_events(spark, tables_dir), dictionary), rules)
 
 
 APP_DICT_LOAD0_SQL = APP_DICT_LOAD0
