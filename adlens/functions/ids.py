@@ -65,5 +65,11 @@ def primary_user_id() -> Column:
 
 
 def linking_ids() -> Column:
-    """Every non-blank ID, prefixed, in linking order; repeats kept."""
-    return F.expr("array_compact(array(" + ", ".join(_prefixed(c, p) for c, p in LINK_ID_ORDER) + "))")
+    """Every non-blank ID, prefixed, in linking order; repeats kept.
+
+    Each column adds a one-element or an empty array and the arrays are
+    concatenated, which stays inside generated code (no higher-order filter).
+    """
+    parts = [f"CASE WHEN {_nonblank_sql(c)} THEN array(concat('{p}', `{c}`)) ELSE array() END"
+             for c, p in LINK_ID_ORDER]
+    return F.expr("concat(" + ", ".join(parts) + ")")

@@ -1,12 +1,18 @@
 """Taggers: one event to many weighted tags, all run in a single pass.
 
 A tagger contributes a Column of ``ARRAY<STRUCT<tag, weight, word>>`` per event,
-optionally after an enrichment join (``prepare``) and with an optional filter
-on the exploded tags (``finish``). ``apply_taggers`` runs every enrichment
+optionally after an enrichment join (``prepare``) and with an optional step
+on the exploded rows (``finish``). ``apply_taggers`` runs every enrichment
 join first, concatenates the taggers' arrays and explodes once, so the log is
-scanned once however many taggers run. ``word`` is set only on keyword tags,
-which lets the stop-word anti join run after the explode and leave every other
-tag alone. User-written taggers plug in the same way.
+scanned once however many taggers run. Array elements may be NULL (a tag that
+does not apply); such rows are dropped after the explode.
+
+Keyword rows carry the raw token in ``word`` and no tag text yet: the keyword
+step filters tokens by length, forms ``K<word>`` and removes stop words with
+an anti join that leaves every other tag alone. The arrays are built without
+higher-order functions (``filter``, ``transform``), which Spark evaluates
+outside generated code; ``arrays_zip`` and ``array_repeat`` stay inside it.
+User-written taggers plug in the same way.
 """
 
 from __future__ import annotations
@@ -41,9 +47,17 @@ def tag_sql(text: str, word: str = _NO_WORD) -> str:
 
 
 def optional_tags_sql(*cases: tuple[str, str]) -> str:
-    """An array of the tags whose condition holds, as SQL; each case is (condition, tag text)."""
+    """An array holding, per case (condition, tag text), the tag or NULL when the condition fails."""
     items = ", ".join(f"CASE WHEN {cond} THEN {tag_sql(text)} END" for cond, text in cases)
-    return f"array_compact(array({items}))"
+    return f"array({items})"
+
+
+def list_tags_sql(values: str, as_word: bool) -> str:
+    """One weight-1 element per item of the array ``values``, as the tag text or as ``word``."""
+    n = f"size({values})"
+    nulls, ones = f"array_repeat({_NO_WORD}, {n})", f"array_repeat(1L, {n})"
+    fields = f"{nulls}, {ones}, {values}" if as_word else f"{values}, {ones}, {nulls}"
+    return f"CAST(arrays_zip({fields}) AS {TAG_STRUCT})"
 
 
 def decode_sql(expr: str, table: dict, other: str) -> str:
@@ -94,11 +108,14 @@ def keyword_tagger(stop_words: DataFrame | None) -> Tagger:
     Tokens are kept verbatim and a repeated token is tagged each time; the
     length counts UTF-16 code units, so an emoji counts 2.
     """
-    units = "(octet_length(encode(t, 'UTF-16BE')) DIV 2)"
-    kept = f"filter(split(keywords, '[|]', -1), t -> {units} BETWEEN {KEYWORD_MIN_LEN} AND {KEYWORD_MAX_LEN})"
-    keyword_tag = tag_sql("concat('K', t)", "t")
-    sql = f"transform({kept}, t -> {keyword_tag})"
-    finish = None if stop_words is None else (lambda df: drop_stop_words(df, stop_words))
+    sql = list_tags_sql("split(keywords, '[|]', -1)", as_word=True)
+    units = "(octet_length(encode(word, 'UTF-16BE')) DIV 2)"
+    keep = f"word IS NULL OR {units} BETWEEN {KEYWORD_MIN_LEN} AND {KEYWORD_MAX_LEN}"
+    text = "coalesce(tag, concat('K', word))"
+
+    def finish(df: DataFrame) -> DataFrame:
+        tagged = df.where(F.expr(keep)).withColumn("tag", F.expr(text))
+        return tagged if stop_words is None else drop_stop_words(tagged, stop_words)
     return Tagger("keywords", lambda: F.expr(sql), finish=finish)
 
 
@@ -134,7 +151,7 @@ def business_area_tagger(cache: DataFrame, box: tuple[float, float, float, float
     """One unprefixed tag per cached business area of an in-box event's cell."""
     def prepare(df: DataFrame) -> DataFrame:
         return lookup_business_areas(with_box_cell(df, box), cache)
-    return Tagger("business_area", lambda: F.expr(f"transform(areas, a -> {tag_sql('a')})"), prepare=prepare)
+    return Tagger("business_area", lambda: F.expr(list_tags_sql("areas", as_word=False)), prepare=prepare)
 
 
 def standard_taggers(dictionary: DataFrame, stop_words: DataFrame, cache: DataFrame | None = None) -> list[Tagger]:
@@ -154,7 +171,7 @@ def apply_taggers(log: DataFrame, key: str, taggers: list[Tagger]) -> DataFrame:
             df = t.prepare(df)
     arrays = [F.coalesce(t.column(), F.expr(f"CAST(array() AS {TAG_STRUCT})")) for t in taggers]
     combined = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
-    exploded = df.select(F.col(key), F.inline(combined))
+    exploded = df.select(F.col(key), F.inline(combined)).where("tag IS NOT NULL OR word IS NOT NULL")
     for t in taggers:
         if t.finish is not None:
             exploded = t.finish(exploded)
