@@ -8,6 +8,7 @@ from adlens.config import scratch_path
 from adlens.operators import profiles as P
 from adlens.operators import tags as T
 from adlens.plans.dictionaries import PUBLISH_APP_DICT_SQL, load0_dictionary, publish_app_dict, stop_words
+from adlens.plans.geo import ASSIGN_GEO_CELLS_SQL
 from adlens.plans.sql_text import IDENTIFIED_SQL, PRIMARY_ID_SQL, event_tags_sql
 from adlens.sources import sinks
 from adlens.sources.tables import read_ad_events, read_table
@@ -129,3 +130,11 @@ SELECT k AS user_id, tag, CAST(count(*) AS BIGINT) AS weight
 FROM ({event_tags_sql(PRIMARY_ID_SQL, IDENTIFIED_SQL, PUBLISH_APP_DICT_SQL)})
 GROUP BY k, tag
 """
+
+TAG_BUSINESS_AREA_SQL = f"""
+SELECT sessionid, tag, CAST(1 AS BIGINT) AS weight FROM (
+  SELECT c.sessionid, unnest(g.areas) AS tag FROM ({ASSIGN_GEO_CELLS_SQL}) c JOIN geo_cache g ON c.geohash = g.geohash
+) WHERE tag IS NOT NULL
+"""
+
+APPLY_TAGGERS_SQL = f"{_family_sql('true')}\nUNION ALL\n{TAG_BUSINESS_AREA_SQL}"
