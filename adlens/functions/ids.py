@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adlens.functions.text import NOT_WHITESPACE
+from adlens.functions.text import nonblank_sql
 from adlens.schema import ID_COLUMNS
 
 # Primary user ID: (column, prefix) in priority order.
@@ -37,26 +37,22 @@ LINK_ID_ORDER = [
 ]
 
 
-def _nonblank_sql(c: str) -> str:
-    return f"coalesce(`{c}` rlike r'{NOT_WHITESPACE}', false)"
-
-
 # The 15-column expressions are written as SQL text: Spark parses each one in
 # a single call, where the Column builder would need a round trip per node.
 
 
 def has_any_id() -> Column:
     """True when at least one of the 15 ID columns is not blank."""
-    return F.expr(" OR ".join(_nonblank_sql(c) for c in ID_COLUMNS))
+    return F.expr(" OR ".join(nonblank_sql(c) for c in ID_COLUMNS))
 
 
 def id_count() -> Column:
     """Number of non-blank ID columns, 0 to 15."""
-    return F.expr(" + ".join(f"CAST({_nonblank_sql(c)} AS INT)" for c in ID_COLUMNS))
+    return F.expr(" + ".join(f"CAST({nonblank_sql(c)} AS INT)" for c in ID_COLUMNS))
 
 
 def _prefixed(c: str, prefix: str) -> str:
-    return f"CASE WHEN {_nonblank_sql(c)} THEN concat('{prefix}', `{c}`) END"
+    return f"CASE WHEN {nonblank_sql(c)} THEN concat('{prefix}', `{c}`) END"
 
 
 def primary_user_id() -> Column:
@@ -70,6 +66,6 @@ def linking_ids() -> Column:
     Each column adds a one-element or an empty array and the arrays are
     concatenated, which stays inside generated code (no higher-order filter).
     """
-    parts = [f"CASE WHEN {_nonblank_sql(c)} THEN array(concat('{p}', `{c}`)) ELSE array() END"
+    parts = [f"CASE WHEN {nonblank_sql(c)} THEN array(concat('{p}', `{c}`)) ELSE array() END"
              for c, p in LINK_ID_ORDER]
     return F.expr("concat(" + ", ".join(parts) + ")")

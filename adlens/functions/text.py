@@ -34,6 +34,11 @@ def nonblank(c: Column | str) -> Column:
     return F.coalesce(_col(c).rlike(NOT_WHITESPACE), F.lit(False))
 
 
+def nonblank_sql(name: str) -> str:
+    """SQL form of ``nonblank`` for column ``name``."""
+    return f"coalesce(`{name}` rlike r'{NOT_WHITESPACE}', false)"
+
+
 def blank(c: Column | str) -> Column:
     """True when the value is NULL, empty or only white space."""
     return ~nonblank(c)

@@ -27,7 +27,7 @@ from adlens.functions.geohash import with_geohash
 from adlens.functions.labels import (
     CARRIER_TAG_OTHER, CARRIER_TAGS, NETWORK_TAG_OTHER, NETWORK_TAGS, OS_TAG_OTHER, OS_TAGS,
 )
-from adlens.functions.text import NOT_WHITESPACE, split_all
+from adlens.functions.text import nonblank_sql, split_all
 from adlens.operators.filters import MAINLAND_BOX, with_coordinates
 from adlens.operators.joins import drop_stop_words, lookup_business_areas, resolve_app_for_tag
 
@@ -68,12 +68,12 @@ def decode_sql(expr: str, table: dict, other: str) -> str:
     return f"CASE {arms} ELSE {lit(other)} END"
 
 
-def _nonblank(c: str) -> str:
-    return f"coalesce(`{c}` rlike r'{NOT_WHITESPACE}', false)"
-
-
 @dataclass(frozen=True)
 class Tagger:
+    """A tag source: ``column()`` gives each event's tag array, after the optional
+    ``prepare`` enrichment of the log and before the optional ``finish`` step on
+    the exploded ``(key, tag, weight, word)`` rows."""
+
     name: str
     column: Callable[[], Column]
     prepare: Callable[[DataFrame], DataFrame] | None = None
@@ -86,7 +86,7 @@ def ad_slot_tagger() -> Tagger:
     sql = optional_tags_sql(
         (f"{n} BETWEEN 1 AND 9", f"concat('LC0', CAST({n} AS STRING))"),
         (f"{n} > 9", f"concat('LC', CAST({n} AS STRING))"),
-        (_nonblank("adspacetypename"), "concat('LN', adspacetypename)"),
+        (nonblank_sql("adspacetypename"), "concat('LN', adspacetypename)"),
     )
     return Tagger("ad_slot", lambda: F.expr(sql))
 
@@ -131,8 +131,8 @@ def device_tagger() -> Tagger:
 
 def location_tagger() -> Tagger:
     """``ZP<province>`` and ``ZC<city>``, each only when not blank, verbatim."""
-    sql = optional_tags_sql((_nonblank("provincename"), "concat('ZP', provincename)"),
-                            (_nonblank("cityname"), "concat('ZC', cityname)"))
+    sql = optional_tags_sql((nonblank_sql("provincename"), "concat('ZP', provincename)"),
+                            (nonblank_sql("cityname"), "concat('ZC', cityname)"))
     return Tagger("location", lambda: F.expr(sql))
 
 
