@@ -1,8 +1,9 @@
-"""Plain-SQL statements of what the KPI jobs compute, for checking the jobs against.
+"""Building blocks of the SQL statements that state what the jobs return.
 
-The statements use only portable SQL (``CASE``, ``COALESCE``, ``SUM``,
-``GROUP BY``) over tables named after the stored data sets, so any SQL
-engine holding the same tables can run them.
+The statements are written for DuckDB (its ``string_split``, list, regular
+expression and JSON functions) over views named after the stored tables.
+They are an independent second statement of each job's result: the tests run
+them in DuckDB and compare with what the Spark jobs return.
 """
 
 from __future__ import annotations
