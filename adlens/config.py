@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Largest lookup table (rows) that a job will broadcast to every task. Beyond
-# it the lookup becomes a salted shuffle join.
+# it the lookup becomes a salted shuffle join. A session can change it with
+# the setting below, to match its executors' memory.
 BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_ROWS_SETTING = "adlens.lookup.broadcastMaxRows"
 
 # Number of salt buckets a hot lookup key is spread over in a shuffle join.
 SALT_BUCKETS = 32
+SALT_BUCKETS_SETTING = "adlens.lookup.saltBuckets"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -58,8 +61,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if is_bounded(df, max_rows) else df
 
 
+def _setting(spark: SparkSession, key: str, default: int) -> int:
+    return int(spark.conf.get(key, str(default)))
+
+
 def lookup_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str,
-                max_rows: int = BROADCAST_MAX_ROWS, buckets: int = SALT_BUCKETS) -> DataFrame:
+                max_rows: int | None = None, buckets: int | None = None) -> DataFrame:
     """Join ``big`` to a lookup table ``small`` that is unique on ``small_key``.
 
     A lookup side of at most ``max_rows`` rows is broadcast, so ``big`` is not
@@ -69,8 +76,13 @@ def lookup_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     is then spread over ``buckets`` tasks instead of landing in one. The salt
     is a pure function of the row, so a recomputed partition gets the same salt.
     ``how`` is any join type that keeps at most one match per ``big`` row
-    (inner, left, left_semi, left_anti).
+    (inner, left, left_semi, left_anti). ``max_rows`` and ``buckets`` default
+    to the session settings ``adlens.lookup.broadcastMaxRows`` and
+    ``adlens.lookup.saltBuckets``.
     """
+    spark = big.sparkSession
+    max_rows = _setting(spark, BROADCAST_MAX_ROWS_SETTING, BROADCAST_MAX_ROWS) if max_rows is None else max_rows
+    buckets = _setting(spark, SALT_BUCKETS_SETTING, SALT_BUCKETS) if buckets is None else buckets
     if is_bounded(small, max_rows):
         return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
     hashable = [F.col(f.name) for f in big.schema.fields

@@ -29,3 +29,19 @@ def test_hot_key_is_spread_over_salts(spark):
     big = spark.createDataFrame([(i, "hot") for i in range(2000)], "n int, key string")
     salts = big.select(F.pmod(F.xxhash64("n", "key"), F.lit(8)).alias("s")).distinct().count()
     assert salts == 8
+
+
+def test_jobs_give_the_same_rows_through_the_salted_path(spark, sf_dir):
+    from adlens.plans import geo, reports, tagging
+    jobs = [reports.report_app, tagging.user_profiles, geo.lookup_business_areas, tagging.tag_keywords]
+    broadcast = [collect_bag(job(spark, sf_dir)) for job in jobs]
+    spark.conf.set("adlens.lookup.broadcastMaxRows", "0")
+    spark.conf.set("adlens.lookup.saltBuckets", "4")
+    try:
+        salted_plan = plan_text(reports.report_app(spark, sf_dir))
+        salted = [collect_bag(job(spark, sf_dir)) for job in jobs]
+    finally:
+        spark.conf.unset("adlens.lookup.broadcastMaxRows")
+        spark.conf.unset("adlens.lookup.saltBuckets")
+    assert "__salt_b" in salted_plan
+    assert salted == broadcast
