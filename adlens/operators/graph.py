@@ -74,16 +74,21 @@ def star_edges(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     raise ComponentsDidNotConverge(f"connected components did not converge in {max_rounds} rounds")
 
 
-def connected_components(vertices: DataFrame | None, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame | None, edges: DataFrame, max_rounds: int = MAX_ROUNDS,
+                         store_input: bool = True) -> DataFrame:
     """``(id, component)`` for every vertex and edge endpoint; component = smallest ID reachable.
 
     ``vertices`` holds column ``id`` (or is None); ``edges`` holds ``src`` and
     ``dst``, read as undirected. Repeated edges and self-loops change nothing; an
-    isolated vertex labels itself. The distinct input edges are checkpointed
-    first, so the source of the edges is read only once.
+    isolated vertex labels itself. With ``store_input`` the distinct input
+    edges are checkpointed first, so an expensive edge source (edges derived
+    from the log) is computed once; a stored edge table can skip that and be
+    scanned twice instead.
     """
     checkpoint_dir(edges.sparkSession)
-    distinct_edges = edges.select("src", "dst").distinct().checkpoint()
+    distinct_edges = edges.select("src", "dst").distinct()
+    if store_input:
+        distinct_edges = distinct_edges.checkpoint()
     stars = star_edges(distinct_edges, max_rounds)
     labels = stars.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionByName(
         stars.select(F.col("dst").alias("id"), F.col("dst").alias("component"))).distinct()

@@ -17,19 +17,20 @@ def _graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 def person_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vertex and edge endpoint with the smallest ID of its connected component."""
     vertices, edges = _graph(spark, tables_dir)
-    return connected_components(vertices, edges)
+    return connected_components(vertices, edges, store_input=False)
 
 
 def attach_component(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every person row with its component label."""
     vertices, edges = _graph(spark, tables_dir)
-    labels = connected_components(vertices, edges)
+    labels = connected_components(vertices, edges, store_input=False)
     return _attach(vertices.select("id", "name", "age"), labels).select("id", "name", "age", "component")
 
 
 def component_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each component's person rows as ``(id, name, age)`` structs sorted by ID."""
     vertices, edges = _graph(spark, tables_dir)
-    labelled = _attach(vertices.select("id", "name", "age"), connected_components(vertices, edges))
+    labels = connected_components(vertices, edges, store_input=False)
+    labelled = _attach(vertices.select("id", "name", "age"), labels)
     members = F.sort_array(F.collect_list(F.struct("id", "name", "age")))
     return labelled.groupBy("component").agg(members.alias("members"))
