@@ -88,7 +88,8 @@ def lookup_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     hashable = [F.col(f.name) for f in big.schema.fields
                 if not isinstance(f.dataType, (T.MapType, T.VariantType))]
     salted_big = big.withColumn("__salt_b", F.pmod(F.xxhash64(*hashable), F.lit(buckets)))
-    salted_small = small.withColumn("__salt_s", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    salts = F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
+    salted_small = small.withColumn("__salt_s", F.explode(salts))
     cond = (salted_big[big_key] == salted_small[small_key]) & (salted_big["__salt_b"] == salted_small["__salt_s"])
     joined = salted_big.join(salted_small, cond, how)
     return joined.drop("__salt_b", "__salt_s")

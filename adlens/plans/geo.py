@@ -116,7 +116,8 @@ SELECT geohash, p.lon_deg AS lon_deg, p.lat_deg AS lat_deg FROM (
 """
 
 _POINT_PARTS = f"""
-SELECT point, CASE WHEN len(string_split(point, ',')) = 2 THEN {jdk_double_sql("string_split(point, ',')[1]")} END AS lon,
+SELECT point,
+  CASE WHEN len(string_split(point, ',')) = 2 THEN {jdk_double_sql("string_split(point, ',')[1]")} END AS lon,
   CASE WHEN len(string_split(point, ',')) = 2 THEN {jdk_double_sql("string_split(point, ',')[2]")} END AS lat
 FROM geo_points
 """

@@ -16,8 +16,8 @@ from adlens.functions.labels import device_type_label, os_label
 from adlens.operators import reports as R
 from adlens.operators.joins import resolve_app_for_report
 from adlens.plans.sql_text import (
-    APP_DICT_LOAD0, CORE_MONEY, MERGED_APP_DICT, KPI_CONDITIONS, SQL_IMPRESSIONS, WIN, count_sql, kpi_report_sql, kpi_select_sql, money_sql,
-    text_key,
+    APP_DICT_LOAD0, CORE_MONEY, KPI_CONDITIONS, MERGED_APP_DICT, SQL_IMPRESSIONS, WIN, count_sql, kpi_report_sql,
+    kpi_select_sql, money_sql, text_key,
 )
 from adlens.sources import sinks
 from adlens.sources.dictionaries import merge_app_dict_loads, parse_app_dict, write_dict_snapshot

@@ -123,7 +123,8 @@ def event_tags_sql(key: str, where: str = "true", dictionary: str = APP_DICT_LOA
     parts = [
         f"SELECT {key} AS k, CASE WHEN {n} BETWEEN 1 AND 9 THEN 'LC0' || CAST({n} AS VARCHAR) "
         f"WHEN {n} > 9 THEN 'LC' || CAST({n} AS VARCHAR) END AS tag FROM ad_events e WHERE {where}",
-        f"SELECT {key}, 'LN' || e.adspacetypename FROM ad_events e WHERE {where} AND {nonblank_sql('e.adspacetypename')}",
+        f"SELECT {key}, 'LN' || e.adspacetypename FROM ad_events e "
+        f"WHERE {where} AND {nonblank_sql('e.adspacetypename')}",
         f"SELECT {key}, 'APP' || ({TAG_APP_NAME_SQL}) FROM ad_events e LEFT JOIN ({dictionary}) d "
         f"ON e.appid = d.appid WHERE {where}",
         f"SELECT k, 'K' || w FROM (SELECT {key} AS k, unnest(string_split(e.keywords, '|')) AS w FROM ad_events e "

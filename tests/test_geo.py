@@ -120,8 +120,8 @@ def test_refresh_never_replaces_a_cached_answer(spark):
 
 
 def test_cache_misses_pick_smallest_point(spark):
-    cells = spark.createDataFrame([(116.3100031, 39.991957), (116.310003, 39.9919571), (116.310003, 39.991957), (73.0, 3.0)],
-                                  "lon_deg double, lat_deg double")
+    points = [(116.3100031, 39.991957), (116.310003, 39.9919571), (116.310003, 39.991957), (73.0, 3.0)]
+    cells = spark.createDataFrame(points, "lon_deg double, lat_deg double")
     cells = G.assign_geo_cells(cells)
     cache = spark.createDataFrame([("t8ecj4hu", [])], "geohash string, areas array<string>")
     misses = [tuple(r) for r in geo_cache_misses(cells, cache).collect()]
