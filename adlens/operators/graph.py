@@ -97,3 +97,17 @@ def connected_components(vertices: DataFrame | None, edges: DataFrame, max_round
     everyone = everyone.where(F.col("id").isNotNull()).distinct()
     joined = everyone.join(labels, "id", "left")
     return joined.select("id", F.coalesce(F.col("component"), F.col("id")).alias("component"))
+
+
+def component_members(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS,
+                      store_input: bool = True) -> DataFrame:
+    """``(component, members)``: each component's vertex rows as structs sorted by ``id``.
+
+    ``vertices`` holds ``id`` and any attribute columns. Edge endpoints without
+    a vertex row still join components but are not members. One output row
+    holds a whole component, so a component's size bounds that row.
+    """
+    labels = connected_components(vertices, edges, max_rounds, store_input)
+    labelled = vertices.join(labels, "id")
+    members = F.sort_array(F.collect_list(F.struct(*vertices.columns)))
+    return labelled.groupBy("component").agg(members.alias("members"))

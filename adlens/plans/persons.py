@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from adlens.operators.graph import component_members as _members
 from adlens.operators.graph import connected_components
 from adlens.operators.joins import attach_component as _attach
 from adlens.sources.tables import read_table
@@ -30,7 +30,4 @@ def attach_component(spark: SparkSession, tables_dir: str) -> DataFrame:
 def component_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each component's person rows as ``(id, name, age)`` structs sorted by ID."""
     vertices, edges = _graph(spark, tables_dir)
-    labels = connected_components(vertices, edges, store_input=False)
-    labelled = _attach(vertices.select("id", "name", "age"), labels)
-    members = F.sort_array(F.collect_list(F.struct("id", "name", "age")))
-    return labelled.groupBy("component").agg(members.alias("members"))
+    return _members(vertices.select("id", "name", "age"), edges, store_input=False)
