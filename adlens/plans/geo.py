@@ -10,7 +10,9 @@ from adlens.operators import geo as G
 from adlens.operators.filters import filter_geo_bounds as _filter_geo_bounds
 from adlens.operators.filters import filter_identified, with_primary_user_id
 from adlens.sources import geo_replies as R
-from adlens.plans.sql_text import REPLY_FIELDS_SQL, geohash_sql, jdk_double_sql, nonblank_sql
+from adlens.plans.sql_text import (
+    IDENTIFIED_SQL, PRIMARY_ID_SQL, REPLY_FIELDS_SQL, geohash_sql, jdk_double_sql, nonblank_sql,
+)
 from adlens.sources.tables import read_ad_events, read_table
 
 
@@ -188,3 +190,16 @@ SELECT geohash, areas FROM geo_cache
 UNION ALL
 SELECT geohash, b.areas FROM best WHERE geohash NOT IN (SELECT geohash FROM geo_cache)
 """
+
+GEO_ENRICH_CYCLE_SQL = f"""
+WITH cache AS ({REFRESH_GEO_CACHE_SQL}),
+users AS (
+  SELECT {PRIMARY_ID_SQL} AS user_id, COALESCE({jdk_double_sql('longing')}, 0.0) AS lon,
+    COALESCE({jdk_double_sql('lat')}, 0.0) AS lat
+  FROM ad_events WHERE ({IDENTIFIED_SQL})
+)
+SELECT user_id, tag, CAST(count(*) AS BIGINT) AS weight FROM (
+  SELECT u.user_id, unnest(c.areas) AS tag FROM users u JOIN cache c ON {geohash_sql('u.lon', 'u.lat')} = c.geohash
+  WHERE u.lon BETWEEN 73 AND 135 AND u.lat BETWEEN 3 AND 54
+) WHERE tag IS NOT NULL GROUP BY 1, 2
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.config import scratch_path
+from adlens.plans.reports import REPORT_LOCATION_SQL
 from adlens.sources.tables import table_path
 from adlens.streaming.report_stream import stream_report_location as _stream_report
 
@@ -21,3 +22,7 @@ def stream_report_location(spark: SparkSession, tables_dir: str, state_dir: str
     # whether it is stored as a folder of part files or as a single file.
     source = f"{table[:-1]}[{table[-1]}]"
     return _stream_report(spark, source, state)
+
+
+# After every available file is processed the running totals equal the batch report.
+STREAM_REPORT_LOCATION_SQL = REPORT_LOCATION_SQL

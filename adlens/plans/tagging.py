@@ -138,3 +138,11 @@ SELECT sessionid, tag, CAST(1 AS BIGINT) AS weight FROM (
 """
 
 APPLY_TAGGERS_SQL = f"{_family_sql('true')}\nUNION ALL\n{TAG_BUSINESS_AREA_SQL}"
+
+STORE_USER_PROFILES_SQL = f"""
+WITH s AS ({SERIALIZE_PROFILES_SQL})
+SELECT user_id, period, tags FROM profile_store
+WHERE NOT (period = '2019' AND user_id IN (SELECT user_id FROM s))
+UNION ALL
+SELECT user_id, '2019' AS period, tags FROM s
+"""
