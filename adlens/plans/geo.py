@@ -203,3 +203,20 @@ SELECT user_id, tag, CAST(count(*) AS BIGINT) AS weight FROM (
   WHERE u.lon BETWEEN 73 AND 135 AND u.lat BETWEEN 3 AND 54
 ) WHERE tag IS NOT NULL GROUP BY 1, 2
 """
+
+_POI_FIELD = ("CASE WHEN json_type(x, '$.{f}') = 'VARCHAR' THEN json_extract_string(x, '$.{f}') END")
+
+PARSE_GEO_REPLIES_SQL = f"""
+SELECT g.longing, g.lat, a.status, COALESCE(a.regeocode_ok, false) AS regeocode_ok, a.pois
+FROM geo_replies g LEFT JOIN (
+  SELECT body, json_extract_string(body, '$.status') AS status,
+    COALESCE(json_type(body, '$.regeocode') = 'OBJECT'
+             AND len(json_keys(json_extract(body, '$.regeocode'))) > 0, false) AS regeocode_ok,
+    CASE WHEN json_type(body, '$.regeocode.pois') = 'ARRAY' THEN
+      list_transform(list_filter(json_extract(body, '$.regeocode.pois[*]'), lambda x: json_type(x) = 'OBJECT'),
+                     lambda x: {{'businessarea': {_POI_FIELD.format(f='businessarea')},
+                                 'type': {_POI_FIELD.format(f='type')}}})
+    END AS pois
+  FROM (SELECT DISTINCT body FROM geo_replies WHERE json_valid(body) AND json_type(body) = 'OBJECT')
+) a ON g.body = a.body
+"""
