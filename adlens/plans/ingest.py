@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlens.config import scratch_path
 from adlens.operators.reports import count_by_location
 from adlens.sources import sinks
+from adlens.schema import LOG_FIELDS
 from adlens.sources.log_text import parse_log, split_log, write_log
 from adlens.sources.tables import read_table
 
@@ -52,3 +54,32 @@ FROM (SELECT line, string_split(line, ',') AS f FROM log_lines)
 WHERE length(line) >= 85 AND len(f) >= 85
 GROUP BY 2, 3
 """
+
+
+# The typed log by the JDK parsing rules: ints are signed ASCII or full-width
+# digits in range, doubles are decimal text (or NaN, Infinity) after trimming
+# control characters and spaces; anything else is 0.
+_FULL_WIDTH = "０１２３４５６７８９"
+_ASCII_DIGITS = "translate({f}, '" + _FULL_WIDTH + "', '0123456789')"
+_INT_SQL = ("COALESCE(CASE WHEN regexp_full_match(" + _ASCII_DIGITS + ", '[+-]?[0-9]+') "
+            "THEN TRY_CAST(" + _ASCII_DIGITS + " AS INTEGER) END, 0)")
+_TRIMMED = "regexp_replace({f}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+_DOUBLE_SQL = ("COALESCE(CASE WHEN regexp_full_match(" + _TRIMMED + ", "
+               "'[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)') "
+               "THEN TRY_CAST(regexp_replace(" + _TRIMMED + ", '[fFdD]$', '') AS DOUBLE) END, 0.0)")
+
+
+def _typed_field_sql(i: int, dtype: T.DataType) -> str:
+    f = f"f[{i + 1}]"
+    if isinstance(dtype, T.IntegerType):
+        return _INT_SQL.format(f=f)
+    if isinstance(dtype, T.DoubleType):
+        return _DOUBLE_SQL.format(f=f)
+    return f
+
+
+INGEST_LOG_SQL = (
+    "SELECT " + ", ".join(f"{_typed_field_sql(i, t)} AS {n}" for i, (n, t) in enumerate(LOG_FIELDS))
+    + " FROM (SELECT line, string_split(line, ',') AS f FROM log_lines)"
+    + " WHERE length(line) >= 85 AND len(f) >= 85"
+)
