@@ -50,8 +50,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` provably holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large.
+    The check counts at most ``max_rows + 1`` rows, so it stops early on a
+    large stored table; a lookup side is meant to be small, so computing it for
+    the check costs little.
     """
     return df.limit(max_rows + 1).count() <= max_rows
 
