@@ -1,0 +1 @@
+"""Readers of raw and stored inputs, and writers of results."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: the restartable running location report."""
