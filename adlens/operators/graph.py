@@ -14,6 +14,8 @@ be recovered from the last round instead of from the input.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from adlens.config import checkpoint_dir
 
 MAX_ROUNDS = 100
 
+log = logging.getLogger(__name__)
+
 
 class ComponentsDidNotConverge(RuntimeError):
     """Raised instead of returning partial labels."""
@@ -67,9 +71,10 @@ def star_edges(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """The converged ``(src, dst)`` stars: each non-centre vertex with its component's centre."""
     checkpoint_dir(edges.sparkSession)
     current = _oriented(edges)
-    for _ in range(max_rounds):
+    for rounds in range(1, max_rounds + 1):
         current = small_star(large_star(current)).checkpoint()
         if is_star_forest(current):
+            log.info("connected components converged after %d rounds", rounds)
             return current
     raise ComponentsDidNotConverge(f"connected components did not converge in {max_rounds} rounds")
 
