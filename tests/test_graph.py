@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from adlens.operators.graph import ComponentsDidNotConverge, connected_components
 from adlens.sources.tables import read_table
@@ -109,3 +111,13 @@ def test_person_jobs(spark, sf_dir):
         ids = [m["id"] for m in r["members"]]
         assert ids == sorted(ids)
         assert all(labels[i] == r["component"] for i in ids)
+
+
+EDGE_LISTS = st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), max_size=80)
+
+
+@settings(max_examples=4, deadline=None)
+@given(EDGE_LISTS, st.lists(st.integers(0, 60), max_size=10))
+def test_random_graphs_match_union_find(spark, edges, extra_vertices):
+    got = _labels(spark, extra_vertices, edges)
+    assert got == _union_find(extra_vertices, edges)
