@@ -51,7 +51,7 @@ _BASE = 0x9E3779B97F4A7C15
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word of all texts, and where each text's words begin (with the end).
 
     A word's hash is a polynomial in its bytes, read off running sums over the joined texts.
@@ -69,7 +69,7 @@ def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     """Each text's distinct word n-grams as sorted hashes; a shorter text is one n-gram, no words none."""
-    hashes, bounds = _word_hashes(texts)
+    hashes, bounds = word_hashes(texts)
     n = max(0, len(hashes) - words + 1)
     grams = np.zeros(n, np.uint64)
     for k in range(words):
