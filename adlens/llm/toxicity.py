@@ -71,7 +71,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, steps: int = 400) -> Model:
             continue
         share = (a + b + 1) / (n_bad + n_rest + 2)
         strength[word] = (a / n_bad - b / max(n_rest, 1)) / np.sqrt(share * (1 - share) * (1 / n_bad + 1 / max(n_rest, 1)))
-    chosen = sorted(strength, key=lambda w: (-abs(strength[w]), w))[:WORDS]
+    chosen = sorted((w for w, x in strength.items() if abs(x) > 3), key=lambda w: (-abs(strength[w]), w))[:WORDS]
     telling = {w for w in chosen if not w.endswith(b"*") and strength[w] > 4 and bad[w] * max(n_rest, 1) > 5 * rest[w] * n_bad}
     grade = np.array([(1 + np.searchsorted(GRADES, len(s & telling), side="right")) if t else 0 for s, t in zip(sets, toxic)])
     number = {w: k for k, w in enumerate(chosen)}
@@ -88,7 +88,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, steps: int = 400) -> Model:
         on_threshold = -error.sum(0)
         slope = np.concatenate([np.bincount(pairs[:, 1], error.sum(1)[pairs[:, 0]], len(chosen)), [on_threshold.sum()],
                                 np.cumsum(on_threshold[:0:-1])[::-1] * steps_up]) / len(texts)
-        slope -= 1e-5 * np.append(np.sign(weights) + weights, np.zeros(above.shape[1]))
+        slope -= 0.1 / len(texts) * np.append(np.sign(weights) + weights, np.zeros(above.shape[1]))
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         value = value + 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
     kept = {w: float(x) for w, x in zip(chosen, value) if abs(x) > 0.05}
