@@ -9,10 +9,11 @@ exact copies cost one set between them:
    n-grams with every set it links to, so only those prefix n-grams are
    shuffled.
 2. In each group of sets with a common prefix n-gram, every set is compared
-   with one leader. That is linear in the group, and joins coherent groups of
-   near copies at once.
-3. Pairs that share a prefix n-gram and are still in different components
-   are compared as well, so no link that matters is lost.
+   with one leader: first the smallest set, which is most like a shared core,
+   then others picked by a hash. That is linear in the group. Sets that are
+   already in the leader's component are not compared again.
+3. Pairs that share a prefix n-gram and are in different components even then
+   are all compared, so no link that matters is lost.
 
 A pair passes length, positional and suffix filters before its sets are
 fetched, and is verified once.
@@ -40,6 +41,8 @@ SKETCH = 1 << 18
 CELLS = 64
 #: Rows of one prefix n-gram that one task may get; a more frequent one is split.
 GROUP_ROWS = 1 << 20
+#: Leaders that a group is compared with before the rest is compared pair by pair.
+LEADERS = 5
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -91,6 +94,11 @@ def _bucket(grams: np.ndarray) -> np.ndarray:
     return (grams & np.uint64(SKETCH - 1)).astype(np.int64)
 
 
+def _own_rows(counts: np.ndarray) -> np.ndarray:
+    """How often the most frequent n-gram of each counter occurs, about: what it holds beyond most counters."""
+    return np.maximum(counts - int(np.median(counts)), 0)
+
+
 def _summary(grams: np.ndarray) -> bytes:
     """How many of the set's n-grams fall in each cell; overlaps can't exceed the smaller counts."""
     return np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=CELLS).astype("<u4").tobytes()
@@ -133,13 +141,14 @@ def _prefixes(words: int, percent: int, counts):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Counts are compared on a coarse scale, where chance differences vanish.
         level = (10 * np.log2(counts.value + 1.0)).astype(np.uint16)
+        parts = _own_rows(counts.value) // GROUP_ROWS
         for part in slices(batches, "text"):
             rows = []
             for grams in shingle_sets(utf8(part.column("text")), words):
                 if n := len(grams):
                     keep = n - -(-percent * n // 100) + 1
                     first = grams[np.argsort(level[_bucket(grams)], kind="stable")[:keep]]
-                    own, split = _set_id(grams), counts.value[_bucket(first)] // GROUP_ROWS
+                    own, split = _set_id(grams), parts[_bucket(first)]
                     rows.append((first.view(np.int64), np.where(split > 0, 1 + own % (split + 1), 0),
                                  np.full(keep, own), np.full(keep, n), np.arange(keep)))
             if rows:
@@ -225,37 +234,40 @@ def linked_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCE
     counts = np.zeros(SKETCH, np.int64)
     found = docs.select("text").mapInArrow(*_sketch(words)).groupBy("bucket").agg(F.sum("rows").alias("rows")).toPandas()
     counts[found["bucket"]] = found["rows"]
+    # So many parts keep the group of the most frequent n-gram small.
+    split = F.lit(1 + int(_own_rows(counts).max()) // GROUP_ROWS)
     counts = spark.sparkContext.broadcast(counts)
     profiles = _stored(docs.mapInArrow(*_profiles(words)), "ngram-profiles")
     known = docs.where("doc_id is not null")
     sets = profiles.where("doc_id is not null and set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("summary").alias("summary"))
 
-    def with_leader(rows: DataFrame) -> DataFrame:
-        first = Window.partitionBy("gram", "part").orderBy("set_id")
-        return rows.withColumns({f"{new}": F.first(old).over(first)
-                                 for old, new in (("set_id", "set_id2"), ("n", "n2"), ("place", "place2"))})
+    def with_leader(rows: DataFrame, *order) -> DataFrame:
+        first = Window.partitionBy("gram", "part").orderBy(*order, "set_id")
+        return rows.withColumns({f"{c}2": F.first(c).over(first) for c in rows.columns if c not in ("gram", "part")})
 
     prefixes = known.select("text").mapInArrow(*_prefixes(words, percent, counts))
-    led = _stored(with_leader(prefixes).where("set_id <> set_id2 or part > 0"), "prefixes")
+    led = _stored(with_leader(prefixes, "n").where("set_id <> set_id2 or part > 0"), "prefixes")
     # The leaders of a split n-gram's parts meet in one more group.
-    heads = led.where("part > 0 and set_id = set_id2").select("gram", F.lit(0).cast("long").alias("part"), "set_id", "n", "place").distinct()
-    led = led.where("set_id <> set_id2").unionByName(with_leader(heads).where("set_id <> set_id2"))
-    links = _linked(known, sets, led, words, percent)
-    labels = _stored(connected_components(None, links.toDF("src", "dst")), "labels")
-
-    # What shares an n-gram and is still apart: each set outside its leader's component against the group.
-    def labelled(rows: DataFrame, column: str, label: str) -> DataFrame:
-        side = labels.select(F.col("id").alias(column), F.col("component").alias(label))
-        return rows.join(side, column, "left").withColumn(label, F.coalesce(label, column))
-
-    led = _stored(labelled(labelled(led, "set_id", "label"), "set_id2", "label2"), "led")
-    apart = led.where("label <> label2").select("gram", "set_id", "n", "place", "label").distinct()
-    others = led.select("gram", F.col("set_id").alias("set_id2"), F.col("n").alias("n2"), F.col("place").alias("place2"),
-                        F.col("label").alias("label2")).distinct()
-    rest = apart.join(others, "gram").where("label <> label2")
-    more = _linked(known, sets, rest, words, percent)
-    labels = connected_components(None, links.unionByName(more).toDF("src", "dst"))
+    heads = led.where("part > 0 and set_id = set_id2").withColumn("part", F.lit(0).cast("long")).select(*prefixes.columns).distinct()
+    pairs = led.where("set_id <> set_id2").unionByName(with_leader(heads, "n").where("set_id <> set_id2"))
+    side = pairs.select("gram", F.col("set_id2").alias("set_id"), F.col("n2").alias("n"), F.col("place2").alias("place"))
+    shared = _stored(pairs.select(*side.columns).unionByName(side).distinct(), "shared")
+    links = _linked(known, sets, pairs, words, percent)
+    for turn in range(1, LEADERS + 1):
+        labels = _stored(connected_components(None, links.toDF("src", "dst")), "labels")
+        labelled = shared.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").select(
+            *shared.columns, F.coalesce("component", "set_id").alias("label"))
+        if turn == LEADERS:
+            break
+        led = with_leader(labelled.withColumn("part", F.pmod(F.xxhash64("set_id", F.lit(-turn)), split)), F.xxhash64("set_id", F.lit(turn)))
+        links = links.unionByName(_linked(known, sets, led.where("label <> label2"), words, percent))
+
+    mixed_groups = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    rest = _stored(labelled.join(mixed_groups.select("gram", "low"), "gram"), "apart")
+    other = rest.select("gram", *(F.col(c).alias(f"{c}2") for c in ("set_id", "n", "place", "label")))
+    links = links.unionByName(_linked(known, sets, rest.where("label <> low").join(other, "gram").where("label <> label2"), words, percent))
+    labels = connected_components(None, links.toDF("src", "dst"))
     grouped = profiles.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
         "group", F.coalesce("component", "set_id"))
     least = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
