@@ -1,23 +1,11 @@
-"""Session-level settings the jobs rely on: shared folders and join sizing."""
+"""Session-level settings the jobs rely on: shared folders."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Largest lookup table (rows) that a job will broadcast to every task. Beyond
-# it the lookup becomes a salted shuffle join. A session can change it with
-# the setting below, to match its executors' memory.
-BROADCAST_MAX_ROWS = 500_000
-BROADCAST_MAX_ROWS_SETTING = "adlens.lookup.broadcastMaxRows"
-
-# Number of salt buckets a hot lookup key is spread over in a shuffle join.
-SALT_BUCKETS = 32
-SALT_BUCKETS_SETTING = "adlens.lookup.saltBuckets"
+from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -43,54 +31,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint folder for tables that one run writes."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/adlens-{name}-{uuid.uuid4().hex[:12]}"
-
-
-def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` provably holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a
-    large stored table; a lookup side is meant to be small, so computing it for
-    the check costs little.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+    """A fresh folder under the checkpoint folder for tables that one run writes.
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
-
-
-def _setting(spark: SparkSession, key: str, default: int) -> int:
-    return int(spark.conf.get(key, str(default)))
-
-
-def lookup_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str,
-                max_rows: int | None = None, buckets: int | None = None) -> DataFrame:
-    """Join ``big`` to a lookup table ``small`` that is unique on ``small_key``.
-
-    A lookup side of at most ``max_rows`` rows is broadcast, so ``big`` is not
-    shuffled at all. A larger one is joined with a shuffle on ``(key, salt)``:
-    each ``big`` row gets a salt from a hash of its own contents, and each
-    lookup row is repeated once per salt. A key that holds a third of ``big``
-    is then spread over ``buckets`` tasks instead of landing in one. The salt
-    is a pure function of the row, so a recomputed partition gets the same salt.
-    ``how`` is any join type that keeps at most one match per ``big`` row
-    (inner, left, left_semi, left_anti). ``max_rows`` and ``buckets`` default
-    to the session settings ``adlens.lookup.broadcastMaxRows`` and
-    ``adlens.lookup.saltBuckets``.
+    Nothing here removes it: results may still be read from it. Clear the
+    checkpoint folder once no session uses it.
     """
-    spark = big.sparkSession
-    max_rows = _setting(spark, BROADCAST_MAX_ROWS_SETTING, BROADCAST_MAX_ROWS) if max_rows is None else max_rows
-    buckets = _setting(spark, SALT_BUCKETS_SETTING, SALT_BUCKETS) if buckets is None else buckets
-    if is_bounded(small, max_rows):
-        return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
-    hashable = [F.col(f.name) for f in big.schema.fields
-                if not isinstance(f.dataType, (T.MapType, T.VariantType))]
-    salted_big = big.withColumn("__salt_b", F.pmod(F.xxhash64(*hashable), F.lit(buckets)))
-    salts = F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
-    salted_small = small.withColumn("__salt_s", F.explode(salts))
-    cond = (salted_big[big_key] == salted_small[small_key]) & (salted_big["__salt_b"] == salted_small["__salt_s"])
-    joined = salted_big.join(salted_small, cond, how)
-    return joined.drop("__salt_b", "__salt_s")
+    return f"{checkpoint_dir(spark).rstrip('/')}/adlens-{name}-{uuid.uuid4().hex[:12]}"

@@ -22,8 +22,8 @@ from adlens.schema import KPI_COLUMNS
 
 RULES = ("core", "sql", "billed")
 
-# Money is summed exactly as decimals, so a total does not depend on the order
-# in which partitions are combined.
+# Prices that fit this type unchanged are summed exactly, so their total does not
+# depend on the order in which partitions are combined. Others are summed as doubles.
 MONEY_DECIMAL = "decimal(18,6)"
 
 
@@ -81,10 +81,12 @@ def row_values(rules: str = "core") -> list[Column]:
 
 
 def money_sum(cond: Column, price: str) -> Column:
-    """Exact sum of ``price / 1000`` over rows meeting ``cond``; 0.0 when none."""
+    """Sum of ``price / 1000`` over rows meeting ``cond``; 0.0 when none."""
     dec = F.col(price).try_cast(MONEY_DECIMAL)
-    total = F.sum(F.when(cond, dec))
-    return F.coalesce((total / 1000).cast("double"), F.lit(0.0))
+    fits = F.coalesce(dec.cast("double") == F.col(price), F.lit(False))
+    exact = F.sum(F.when(cond & fits, dec))
+    rest = F.sum(F.when(cond & ~fits, finite_or_zero(price)))
+    return F.coalesce((exact / 1000).cast("double"), F.lit(0.0)) + F.coalesce(rest / 1000, F.lit(0.0))
 
 
 def aggregates(rules: str = "core") -> list[Column]:

@@ -1,10 +1,9 @@
 """Lookups against dictionaries, stop words, the geo cache and component labels.
 
 Lookup tables are unique on their key, so a join never multiplies log rows.
-Each lookup side is broadcast only after its row count has been checked; a
-lookup table too big for that is joined with a salted shuffle, so a hot key
-(one app or one geohash cell holding a large share of events) is spread over
-many tasks.
+Joins are plain equi-joins: Spark broadcasts a lookup side by its size in bytes,
+and adaptive execution splits a hot key (one app or one geohash cell with a large
+share of events) when both sides are shuffled.
 """
 
 from __future__ import annotations
@@ -12,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.config import lookup_join
 from adlens.functions.text import nonblank
 
 
 def _with_dict_name(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     side = dictionary.select(F.col("appid").alias("__appid"), F.col("appname").alias("__dict_appname"))
-    return lookup_join(log, side, "appid", "__appid", "left").drop("__appid")
+    return log.join(side, log["appid"] == side["__appid"], "left").drop("__appid")
 
 
 def resolve_app_for_report(log: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -40,13 +38,13 @@ def resolve_app_for_tag(log: DataFrame, dictionary: DataFrame) -> DataFrame:
 def drop_stop_words(words: DataFrame, stop_words: DataFrame, word_col: str = "word") -> DataFrame:
     """Remove rows whose word equals a stop word exactly; NULL words are kept."""
     side = stop_words.select(F.col("word").alias("__stop"))
-    return lookup_join(words, side, word_col, "__stop", "left_anti")
+    return words.join(side, words[word_col] == side["__stop"], "left_anti")
 
 
 def lookup_business_areas(cells: DataFrame, cache: DataFrame) -> DataFrame:
     """Add ``areas``: the cached list of the row's ``geohash``, or NULL when not cached."""
     side = cache.select(F.col("geohash").alias("__gh"), F.col("areas"))
-    return lookup_join(cells, side, "geohash", "__gh", "left").drop("__gh")
+    return cells.join(side, cells["geohash"] == side["__gh"], "left").drop("__gh")
 
 
 def geo_cache_misses(cells: DataFrame, cache: DataFrame) -> DataFrame:

@@ -67,19 +67,14 @@ def geo_enrich_cycle(spark: SparkSession, tables_dir: str, out_path: str | None
     """One enrichment cycle: find the log's uncached cells, answer them from stored
     replies, save the refreshed cache as a new table, then tag users with business areas.
 
-    Only replies that fall in a missing cell are consulted; cells already cached
-    keep their answer.
+    The list of uncached cells is stored beside the new cache, with ``-misses``
+    added to its path. Cached answers are never replaced.
     """
     log = read_ad_events(spark, tables_dir)
-    cache = read_table(spark, tables_dir, "geo_cache")
-    replies = read_table(spark, tables_dir, "geo_replies")
-    misses = G.geo_cache_misses(G.in_box_cells(log), cache)
-    answers = G.reply_cells(replies).join(misses.select("geohash"), "geohash", "left_semi")
-    best = F.min(F.struct("lon", "lat", "areas")).alias("b")
-    fresh = answers.groupBy("geohash").agg(best).select("geohash", F.col("b.areas").alias("areas"))
     path = out_path or scratch_path(spark, "geo-cache")
-    cache.select("geohash", "areas").unionByName(fresh).write.mode("errorifexists").parquet(path)
-    refreshed = spark.read.parquet(path)
+    misses = G.geo_cache_misses(G.in_box_cells(log), read_table(spark, tables_dir, "geo_cache"))
+    misses.write.mode("errorifexists").parquet(f"{path}-misses")
+    refreshed = refresh_geo_cache(spark, tables_dir, path)
     users = G.in_box_cells(with_primary_user_id(filter_identified(log)))
     return G.business_area_tags(users, refreshed, "user_id")
 

@@ -24,9 +24,16 @@ from adlens.sources.dictionaries import merge_app_dict_loads, parse_app_dict, wr
 from adlens.sources.tables import read_ad_events, read_table
 
 
-def _stage_name(tables_dir: str) -> str:
-    """A catalog table name stable for one input folder."""
-    return "adlens_stage_" + hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
+def _stage_name(spark: SparkSession, tables_dir: str) -> str:
+    """A catalog table name stable for one input folder.
+
+    A catalog in memory forgets its tables but not their files, so there each
+    session has a name of its own.
+    """
+    name = "adlens_stage_" + hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
+    if spark.sparkContext.getConf().get("spark.sql.catalogImplementation", "in-memory") == "hive":
+        return name
+    return name + "_" + hashlib.sha1(spark.sparkContext.applicationId.encode()).hexdigest()[:12]
 
 
 _LOCATION = {"provincename": text_key("provincename"), "cityname": text_key("cityname")}
@@ -136,8 +143,8 @@ def report_location_sql(spark: SparkSession, tables_dir: str, province: str = "
                         table: str | None = None) -> DataFrame:
     """Stage the nine SQL-report columns as a catalog table if absent, then report one province from it."""
     log = read_ad_events(spark, tables_dir)
-    name = table or _stage_name(tables_dir)
-    staged = sinks.stage_log(log, name, refresh=False, path=scratch_path(spark, "stage"))
+    name = table or _stage_name(spark, tables_dir)
+    staged = sinks.stage_log(log, name, refresh=False)
     return R.report_location_sql(staged, province)
 
 
@@ -162,8 +169,8 @@ def stage_log_table(spark: SparkSession, tables_dir: str, refresh: bool = False,
                     table: str | None = None) -> DataFrame:
     """The staging table after the job: created when absent, replaced only on ``refresh``."""
     log = read_ad_events(spark, tables_dir)
-    name = table or _stage_name(tables_dir)
-    return sinks.stage_log(log, name, refresh=refresh, path=scratch_path(spark, "stage"))
+    name = table or _stage_name(spark, tables_dir)
+    return sinks.stage_log(log, name, refresh=refresh)
 
 
 STAGE_LOG_TABLE_SQL = """
@@ -275,11 +282,11 @@ FROM ad_events GROUP BY 2, 3
 
 
 def location_counts_text(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write ``count,province,city`` lines as a text folder (replacing it) and return them read back."""
+    """Write ``count,province,city`` lines as a text folder (replacing it) and return them, one row each."""
     path = out_path or scratch_path(spark, "location-counts-text")
     lines = sinks.location_count_lines(count_by_location(spark, tables_dir))
     sinks.write_report_text(lines, path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return lines
 
 
 LOCATION_COUNTS_TEXT_SQL = f"""

@@ -40,9 +40,11 @@ def count_sql(cond: str) -> str:
 
 
 def money_sql(cond: str, price: str) -> str:
-    """SQL for the exact sum of ``price / 1000`` over rows that meet ``cond``."""
+    """SQL for the sum of ``price / 1000`` over rows that meet ``cond``; exact for prices of up to 6 decimals."""
     dec = f"TRY_CAST({price} AS DECIMAL(18,6))"
-    return f"COALESCE(CAST(SUM(CASE WHEN {cond} THEN {dec} END) / 1000 AS DOUBLE), 0.0)"
+    fits = f"COALESCE(CAST({dec} AS DOUBLE) = {price}, false)"
+    return (f"COALESCE(CAST(SUM(CASE WHEN ({cond}) AND {fits} THEN {dec} END) / 1000 AS DOUBLE), 0.0)"
+            f" + COALESCE(SUM(CASE WHEN ({cond}) AND NOT {fits} AND isfinite({price}) THEN {price} END) / 1000, 0.0)")
 
 
 def kpi_select_sql() -> str:

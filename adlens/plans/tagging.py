@@ -86,7 +86,12 @@ def store_user_profiles(spark: SparkSession, tables_dir: str, period: str = "201
     ``profile_store`` table is left as it is and the upserted store is written
     once to a new location, partitioned by period.
     """
-    serialized = serialize_profiles(spark, tables_dir)
+    return upsert_profiles(spark, tables_dir, serialize_profiles(spark, tables_dir), period, store_path)
+
+
+def upsert_profiles(spark: SparkSession, tables_dir: str, serialized: DataFrame, period: str,
+                    store_path: str | None) -> DataFrame:
+    """Upsert ``(user_id, tags)`` rows as ``store_user_profiles`` does."""
     if store_path is None:
         stored = read_table(spark, tables_dir, "profile_store")
         return sinks.copy_store_with_upsert(stored, serialized, period, scratch_path(spark, "profile-store"))

@@ -26,8 +26,17 @@ def read_reply_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def reply_variant(body: Column | str = "body") -> Column:
-    """The reply body as VARIANT, or NULL when it is not valid JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """The reply body as VARIANT, or NULL when it is not one valid JSON value.
+
+    The parser ignores what follows a first value. The body is therefore parsed
+    as the only item of an array and as a member of an object, which trailing
+    text cannot both survive. An object that repeats a key is not valid.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = (F.size(F.try_variant_get(items, "$", _ARRAY)) == 1) & member.isNotNull()
+    return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
 
 
 def _get(v: Column, path: str, dtype: str) -> Column:
@@ -54,8 +63,8 @@ def status_text(v: Column) -> Column:
 
 
 def status_ok(v: Column) -> Column:
-    """Status is a number, or numeric text, other than 0 (missing counts as 0)."""
-    return F.coalesce(status_text(v).try_cast("double"), F.lit(0.0)) != 0
+    """Status is a number, or numeric text, other than 0 (missing counts as 0, and so does NaN)."""
+    return F.coalesce(F.nanvl(status_text(v).try_cast("double"), F.lit(0.0)), F.lit(0.0)) != 0
 
 
 def regeocode_ok(v: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.config import scratch_path
 from adlens.schema import STAGE_COLUMNS
 
 
@@ -73,6 +74,13 @@ def create_profile_store(rows: DataFrame, path: str) -> None:
     rows.select("user_id", "tags", "period").write.mode("errorifexists").partitionBy("period").parquet(path)
 
 
+def _stored_once(profiles: DataFrame) -> DataFrame:
+    """The profiles from a table in the scratch folder, as an upsert reads them twice."""
+    path = scratch_path(profiles.sparkSession, "new-profiles")
+    profiles.select("user_id", "tags").write.parquet(path)
+    return profiles.sparkSession.read.parquet(path)
+
+
 def upsert_rows(stored: DataFrame, profiles: DataFrame, period: str) -> DataFrame:
     """Stored ``(user_id, period, tags)`` rows with ``profiles`` upserted into ``period``."""
     new = profiles.select("user_id", F.lit(period).alias("period"), "tags")
@@ -87,7 +95,7 @@ def copy_store_with_upsert(stored: DataFrame, profiles: DataFrame, period: str,
     Used when the current store may not be written to (it is someone else's
     table): the new store is created in one pass, partitioned by period.
     """
-    create_profile_store(upsert_rows(stored.select("user_id", "period", "tags"), profiles, period), new_path)
+    create_profile_store(upsert_rows(stored.select("user_id", "period", "tags"), _stored_once(profiles), period), new_path)
     return read_profile_store(profiles.sparkSession, new_path)
 
 
@@ -107,7 +115,7 @@ def write_profiles(profiles: DataFrame, store_path: str, period: str, staging_pa
     if store is None:
         create_profile_store(new, store_path)
         return read_profile_store(spark, store_path)
-    merged = upsert_rows(store.where(F.col("period") == period), profiles, period)
+    merged = upsert_rows(store.where(F.col("period") == period), _stored_once(profiles), period)
     merged.select("user_id", "tags", "period").write.mode("errorifexists").partitionBy("period").parquet(staging_path)
     staged = spark.read.schema(STORE_SCHEMA).parquet(staging_path)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -38,16 +38,12 @@ def _labels(spark, vertices, edges, dtype="bigint", max_rounds=100):
     return {r["id"]: r["component"] for r in connected_components(v, e, max_rounds).collect()}
 
 
-DEMO_EDGES = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (44, 138), (21, 138), (5, 158),
-              (7, 158)]
-
-
-def test_demo_graph(spark):
-    got = _labels(spark, [], DEMO_EDGES)
+def test_chained_stars_join_and_others_stay_apart(spark):
+    got = _labels(spark, [], [(30, 3), (30, 4), (30, 11), (40, 11), (40, 12), (50, 8), (50, 41)])
     comps = {}
     for v, c in got.items():
         comps.setdefault(c, set()).add(v)
-    assert comps == {1: {1, 2, 6, 9, 16, 21, 44, 133, 138}, 5: {5, 7, 158}}
+    assert comps == {3: {3, 4, 11, 12, 30, 40}, 8: {8, 41, 50}}
 
 
 def test_empty_isolated_self_loop_and_cycle(spark):

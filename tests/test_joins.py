@@ -1,47 +1,26 @@
-"""Lookup joins: broadcast when the lookup side is bounded, salted shuffle otherwise."""
+"""Lookup joins: a hot key is split when both sides are shuffled."""
 
 from __future__ import annotations
 
-import pytest
-from support import collect_bag
 from test_plans import plan_text
 
-from adlens.config import lookup_join
+from adlens.operators.joins import lookup_business_areas
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_anti", "left_semi"])
-def test_salted_join_equals_broadcast_join(spark, how):
-    # One hot key holds most of the big side.
-    big = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 50}") for i in range(3000)] + [(-1, None)],
-                                "n int, key string")
-    small = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"v{i}") for i in range(0, 50, 2)],
-                                  "lk string, value string")
-    broadcast = lookup_join(big, small, "key", "lk", how)
-    salted = lookup_join(big, small, "key", "lk", how, max_rows=0, buckets=8)
-    assert "BroadcastHashJoin" in plan_text(broadcast)
-    assert "BroadcastHashJoin" not in plan_text(salted)
-    assert collect_bag(salted) == collect_bag(broadcast)
-    assert set(salted.columns) == set(broadcast.columns)
-
-
-def test_hot_key_is_spread_over_salts(spark):
-    from pyspark.sql import functions as F
-    big = spark.createDataFrame([(i, "hot") for i in range(2000)], "n int, key string")
-    salts = big.select(F.pmod(F.xxhash64("n", "key"), F.lit(8)).alias("s")).distinct().count()
-    assert salts == 8
-
-
-def test_jobs_give_the_same_rows_through_the_salted_path(spark, sf_dir):
-    from adlens.plans import geo, reports, tagging
-    jobs = [reports.report_app, tagging.user_profiles, geo.lookup_business_areas, tagging.tag_keywords]
-    broadcast = [collect_bag(job(spark, sf_dir)) for job in jobs]
-    spark.conf.set("adlens.lookup.broadcastMaxRows", "0")
-    spark.conf.set("adlens.lookup.saltBuckets", "4")
+def test_hot_key_is_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    cells = spark.range(0, 60_000, 1, 6).selectExpr("id", "if(id % 3 > 0, 'hot', concat('c', id % 90)) AS geohash")
+    cache = spark.createDataFrame([("hot", ["a"]), ("c3", ["b"])], "geohash string, areas array<string>")
     try:
-        salted_plan = plan_text(reports.report_app(spark, sf_dir))
-        salted = [collect_bag(job(spark, sf_dir)) for job in jobs]
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = lookup_business_areas(cells, cache)
+        rows = joined.collect()
+        assert "skew=true" in plan_text(joined)
     finally:
-        spark.conf.unset("adlens.lookup.broadcastMaxRows")
-        spark.conf.unset("adlens.lookup.saltBuckets")
-    assert "__salt_b" in salted_plan
-    assert salted == broadcast
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len(rows) == 60_000 and sum(r.areas == ["a"] for r in rows) == 40_000

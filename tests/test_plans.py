@@ -54,12 +54,16 @@ def test_dictionary_lookups_are_broadcast(spark, small_dir):
     assert "SortMergeJoin" not in text
 
 
-def test_large_lookup_side_is_not_broadcast(spark, small_dir):
-    from adlens.config import broadcast_if_small
-    big = spark.range(1000)
-    small = spark.range(10)
-    assert "BuildRight" not in plan_text(small.join(broadcast_if_small(big, max_rows=100), "id"))
-    assert "BuildRight" in plan_text(big.join(broadcast_if_small(small, max_rows=100), "id"))
+def test_shuffled_lookups_read_only_needed_columns(spark, small_dir):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job, columns in ((reports.report_app, 11), (geo.lookup_business_areas, 3)):
+            text = plan_text(job(spark, small_dir))
+            read = max(re.findall(r"ReadSchema: struct<(.*)>", text), key=len)
+            assert "SortMergeJoin" in text and read.count(":") == columns
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
 def test_component_rounds_are_checkpointed(spark, small_dir):
