@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from adlens.config import scratch_path
 from adlens.llm.batches import slices, utf8
 from adlens.llm.ngram_join import word_hashes
-from adlens.llm.subwords import Encoder, tokenizer_json
+from adlens.llm.subwords import encoder as encoder_of
+from adlens.llm.subwords import tokenizer_json
 from adlens.sources.tables import read_table
 
 #: The attention model is fitted on at most this many documents, of at most so many characters each.
@@ -204,7 +205,7 @@ def train(documents: DataFrame, definition: str, max_documents: int = TRAIN_DOCU
     chosen = documents.where(F.length("text") <= max_chars).select("doc_id", F.xxhash64("doc_id").alias("hash")).orderBy("hash", "doc_id").limit(max_documents)
     rows = documents.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").where(F.length("text") <= max_chars)
     texts = sorted(r.text for r in rows.select("text").limit(max_documents).collect())
-    encoder = Encoder(definition)
+    encoder = encoder_of(definition)
     return fit([np.frombuffer(x, encoder.kind) for x in encoder.encode(texts)], encoder.tokenizer.get_vocab_size())
 
 
@@ -230,7 +231,7 @@ def language_scores(documents: DataFrame, training: Column, tokenizer: str | Non
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, net, common, times = sent.value
-        encoder, logs = Encoder(definition), np.log10(times + 0.5)
+        encoder, logs = encoder_of(definition), np.log10(times + 0.5)
         for part in slices(batches, "text"):
             ids = [np.frombuffer(x, encoder.kind) for x in encoder.encode(part.column("text").to_pylist())]
             hashes, bounds = word_hashes(utf8(part.column("text")))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 
-#: Pieces whose ids a task remembers; beyond that it starts afresh.
-CACHE = 300_000
+#: Pieces whose ids a worker process remembers from task to task. Frequent ones come first and so stay.
+CACHE = 400_000
 #: Only a blank before a space makes the split below depend on more than one piece.
 _RUN = re.compile(r"\s ")
 
@@ -44,10 +45,15 @@ class Encoder:
         known, split = self.known, [None if _RUN.search(t) else t.split(" ") for t in texts]
         # Without a space before it, a text's first piece has ids of its own.
         firsts = iter(self._encode([t if s is None else s[0] for t, s in zip(texts, split)]))
-        new = {p for s in split if s for p in s[1:] if p not in known}
-        if len(known) + len(new) > CACHE:
-            known.clear()
-            new = {p for s in split if s for p in s[1:]}
-        new = list(new)
+        new = list({p for s in split if s for p in s[1:] if p not in known})
         known.update(zip(new, self._encode([" " + p for p in new])))
-        return [next(firsts) if s is None else next(firsts) + b"".join(map(known.__getitem__, s[1:])) for s in split]
+        ids = [next(firsts) if s is None else next(firsts) + b"".join(map(known.__getitem__, s[1:])) for s in split]
+        for piece in new[max(0, CACHE - len(known) + len(new)):]:
+            del known[piece]
+        return ids
+
+
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """The process's encoder for this definition."""
+    return Encoder(definition)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from adlens.config import scratch_path
 from adlens.llm.batches import slices
-from adlens.llm.subwords import Encoder, tokenizer_json
+from adlens.llm.subwords import encoder as encoder_of
+from adlens.llm.subwords import tokenizer_json
 from adlens.sources.tables import read_table
 
 END = 0
@@ -87,7 +88,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None,
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, partition = Encoder(definition.value), TaskContext.get().partitionId()
+        encoder, partition = encoder_of(definition.value), TaskContext.get().partitionId()
         stop = np.array([end], encoder.kind).tobytes()
         for k, part in enumerate(slices(batches, "text", SHARD_BYTES)):
             ids = [x + stop for x in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
