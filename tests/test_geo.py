@@ -132,7 +132,7 @@ def test_geocode_points(spark):
     points = spark.createDataFrame([("116.310003,39.991957",), ("116.310003, 39.991957",), ("1,2,3",),
                                     ("abc,1",), ("190,1",), ("73",)], "point string")
     cache = spark.createDataFrame([("wx4ew8q6", ["north"])], "geohash string, areas array<string>")
-    got = [(r["geohash"], r["areas"]) for r in G.geocode_points(points, cache).collect()]
+    got = sorted(((r["geohash"], r["areas"]) for r in G.geocode_points(points, cache).collect()), key=lambda r: r[0] is None)
     assert got == [("wx4ew8q6", ["north"]), ("wx4ew8q6", ["north"]), (None, None), (None, None), (None, None),
                    (None, None)]
 
