@@ -31,7 +31,7 @@ from adlens.llm.subwords import tokenizer_json
 from adlens.sources.tables import read_table
 
 #: The attention model is fitted on at most this many documents, of at most so many characters each.
-TRAIN_DOCUMENTS = 4000
+TRAIN_DOCUMENTS = 2000
 TRAIN_CHARS = 20_000
 STEPS = 1000
 #: Ids in a window, and how many of them only give context.
@@ -65,17 +65,19 @@ class Net(NamedTuple):
 def _classes(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each of ``size`` ids: its features, its class and the logs of its shares of the class, by the class before."""
     count = np.bincount(ids, minlength=size).astype(np.float64)
-    bins = 128
+    bins = 64
     top = np.argsort(-count, kind="stable")
     bin_of = np.full(size, bins - 1)
     bin_of[top[:bins - 1]] = np.arange(min(bins - 1, size))
     company = np.zeros((size, 2 * bins), np.float32)
     for side, (own, other) in enumerate(((ids[1:], ids[:-1]), (ids[:-1], ids[1:]))):
-        company[:, side * bins:(side + 1) * bins] = np.bincount(own * bins + bin_of[other], minlength=size * bins).reshape(size, bins)
-    company = np.sqrt(company / (count[:, None] + 2))
+        for k in range(bins):
+            company[:, side * bins + k] = np.bincount(own[bin_of[other] == k], minlength=size)
+    company /= (count[:, None] + 2).astype(np.float32)
+    np.sqrt(company, out=company)
     middle = company[count > 0].mean(0) if len(ids) else 0
     company[count > 0] -= middle
-    _, axes = np.linalg.eigh((company * count[:, None]).T @ company)
+    _, axes = np.linalg.eigh((company * count[:, None].astype(np.float32)).T @ company)
     features = (company @ axes[:, -SIZE:]).astype(np.float32)
     features /= np.abs(features).max() + 1e-6
     classes = np.empty(size, np.int64)
@@ -89,9 +91,11 @@ def _classes(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.nda
             centres[:, d] = np.bincount(near, features[rest, d] * (count[rest] + 1e-3), len(centres)) / np.maximum(weight, 1e-9)
     classes[rest] = SINGLES + near
     share = (count + 0.5) / np.bincount(classes, count + 0.5, CLASSES)[classes]
-    after = np.bincount(classes[ids[:-1]] * size + ids[1:], minlength=CLASSES * size).reshape(CLASSES, size)
-    moves = np.bincount(classes[ids[:-1]] * CLASSES + classes[ids[1:]], minlength=CLASSES**2).reshape(CLASSES, CLASSES)
-    return features, classes, np.log((after + PRIOR * share) / (moves[:, classes] + PRIOR)).astype(np.float32)
+    before, logs = classes[ids[:-1]], np.empty((CLASSES, size), np.float32)
+    for c in range(CLASSES):
+        after = np.bincount(ids[1:][before == c], minlength=size)
+        logs[c] = np.log((after + PRIOR * share) / (np.bincount(classes, after, CLASSES)[classes] + PRIOR))
+    return features, classes, logs
 
 
 def _attention(net: Net, windows: np.ndarray, first: int) -> tuple:
