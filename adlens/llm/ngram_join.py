@@ -261,13 +261,17 @@ def linked_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCE
         if turn == LEADERS:
             break
         led = with_leader(labelled.withColumn("part", F.pmod(F.xxhash64("set_id", F.lit(-turn)), split)), F.xxhash64("set_id", F.lit(turn)))
-        links = links.unionByName(_linked(known, sets, led.where("label <> label2"), words, percent))
+        apart = led.where("label <> label2")
+        if apart.isEmpty():
+            break
+        links = links.unionByName(_linked(known, sets, apart, words, percent))
 
     mixed_groups = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    rest = _stored(labelled.join(mixed_groups.select("gram", "low"), "gram"), "apart")
-    other = rest.select("gram", *(F.col(c).alias(f"{c}2") for c in ("set_id", "n", "place", "label")))
-    links = links.unionByName(_linked(known, sets, rest.where("label <> low").join(other, "gram").where("label <> label2"), words, percent))
-    labels = connected_components(None, links.toDF("src", "dst"))
+    if not mixed_groups.isEmpty():
+        rest = _stored(labelled.join(mixed_groups.select("gram", "low"), "gram"), "apart")
+        other = rest.select("gram", *(F.col(c).alias(f"{c}2") for c in ("set_id", "n", "place", "label")))
+        links = links.unionByName(_linked(known, sets, rest.where("label <> low").join(other, "gram").where("label <> label2"), words, percent))
+        labels = connected_components(None, links.toDF("src", "dst"))
     grouped = profiles.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
         "group", F.coalesce("component", "set_id"))
     least = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
