@@ -1,6 +1,6 @@
 """Scores texts with a small causal self-attention model over subword ids.
 
-The model is trained here, in numpy, on a bounded sample of documents. It
+The model is trained here, in numpy, on all training documents. It
 predicts the class of the next subword from a window of earlier ones; a
 subword's share of its class, given the class before it, completes the
 probability. The most frequent
@@ -8,6 +8,10 @@ subwords are classes of their own, the others are clustered by the company
 they keep. Long texts are read in overlapping windows, and each subword is
 scored once, with at least ``BEFORE`` ids in view.
 
+Subwords and their neighbours are counted in every partition and added up. The
+weights are trained in a few rounds: each task improves them on its own text,
+and their mean, weighted by the text behind it, starts the next round.
+
 Beside it stands a plain word-frequency score, from counts over all training
 documents. Counts of the most frequent words go to every task. The rest of the
 words are joined to theirs.
@@ -15,7 +19,7 @@ words are joined to theirs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,15 +34,17 @@ from adlens.llm.subwords import encoder as encoder_of
 from adlens.llm.subwords import tokenizer_json
 from adlens.sources.tables import read_table
 
-#: The attention model is fitted on at most this many documents, of at most so many characters each.
-TRAIN_DOCUMENTS = 2000
-TRAIN_CHARS = 20_000
+#: A training task takes at least so many steps; a small corpus is read several times for it.
 STEPS = 1000
+#: Windows in a step, and how often tasks that train side by side exchange their weights.
+BATCH, ROUNDS = 192, 8
 #: Ids in a window, and how many of them only give context.
 WINDOW, BEFORE = 32, 8
 SIZE, HIDDEN = 16, 32
 #: Subwords with a class of their own, and classes in all.
 SINGLES, CLASSES = 48, 128
+#: The most frequent subwords, and one bin for the rest, tell what company a subword keeps.
+BINS = 64
 #: How many sightings the share without regard to the class before counts for.
 PRIOR = 20
 #: Words whose counts every task holds.
@@ -62,20 +68,41 @@ class Net(NamedTuple):
     share: np.ndarray
 
 
-def _classes(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each of ``size`` ids: its features, its class and the logs of its shares of the class, by the class before."""
-    count = np.bincount(ids, minlength=size).astype(np.float64)
-    bins = 64
-    top = np.argsort(-count, kind="stable")
-    bin_of = np.full(size, bins - 1)
-    bin_of[top[:bins - 1]] = np.arange(min(bins - 1, size))
-    company = np.zeros((size, 2 * bins), np.float32)
-    for side, (own, other) in enumerate(((ids[1:], ids[:-1]), (ids[:-1], ids[1:]))):
-        for k in range(bins):
-            company[:, side * bins + k] = np.bincount(own[bin_of[other] == k], minlength=size)
-    company /= (count[:, None] + 2).astype(np.float32)
+def _joined(texts: list[np.ndarray], edge: int) -> np.ndarray:
+    """All id sequences in one, with ``edge`` before and after each."""
+    mark = np.array([edge])
+    return np.concatenate([x for t in texts for x in (mark, t)] + [mark]).astype(np.int64)
+
+
+def _after(ids: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
+    """A number for each id and the group of the id before it."""
+    return ids[1:] * groups + group[ids[:-1]]
+
+
+def _counter(keys: Callable[[np.ndarray], np.ndarray], length: int) -> Callable[[Iterator[np.ndarray]], np.ndarray]:
+    """Counts how often each number below ``length`` is among the keys of joined ids."""
+    def run(parts: Iterator[np.ndarray]) -> np.ndarray:
+        total = np.zeros(length)
+        for ids in parts:
+            total += np.bincount(keys(ids), minlength=length)
+        return total
+
+    return run
+
+
+def _bins(count: np.ndarray) -> np.ndarray:
+    bin_of = np.full(len(count), BINS - 1)
+    top = np.argsort(-count, kind="stable")[:BINS - 1]
+    bin_of[top] = np.arange(len(top))
+    return bin_of
+
+
+def _classes(count: np.ndarray, company: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features and class of each id, from its count and how often each bin stands before and after it."""
+    size, top = len(count), np.argsort(-count, kind="stable")
+    company = (company / (count[:, None] + 2)).astype(np.float32)
     np.sqrt(company, out=company)
-    middle = company[count > 0].mean(0) if len(ids) else 0
+    middle = company[count > 0].mean(0) if count.any() else 0
     company[count > 0] -= middle
     _, axes = np.linalg.eigh((company * count[:, None].astype(np.float32)).T @ company)
     features = (company @ axes[:, -SIZE:]).astype(np.float32)
@@ -90,12 +117,16 @@ def _classes(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.nda
         for d in range(SIZE):
             centres[:, d] = np.bincount(near, features[rest, d] * (count[rest] + 1e-3), len(centres)) / np.maximum(weight, 1e-9)
     classes[rest] = SINGLES + near
+    return features, classes
+
+
+def _shares(count: np.ndarray, classes: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Logs of each id's share of its class, by the class before; ``after`` counts ids by that class."""
     share = (count + 0.5) / np.bincount(classes, count + 0.5, CLASSES)[classes]
-    before, logs = classes[ids[:-1]], np.empty((CLASSES, size), np.float32)
+    logs = np.empty((CLASSES, len(count)), np.float32)
     for c in range(CLASSES):
-        after = np.bincount(ids[1:][before == c], minlength=size)
-        logs[c] = np.log((after + PRIOR * share) / (np.bincount(classes, after, CLASSES)[classes] + PRIOR))
-    return features, classes, logs
+        logs[c] = np.log((after[:, c] + PRIOR * share) / (np.bincount(classes, after[:, c], CLASSES)[classes] + PRIOR))
+    return logs
 
 
 def _attention(net: Net, windows: np.ndarray, first: int) -> tuple:
@@ -109,51 +140,121 @@ def _attention(net: Net, windows: np.ndarray, first: int) -> tuple:
     return x, q, k, v, looks, h, u, np.exp(np.clip(h @ net.out + u @ net.out_hidden + net.out_shift, -60, 60))
 
 
-def fit(texts: list[np.ndarray], size: int, steps: int = STEPS) -> Net:
-    """Train on id sequences below ``size``; ``size`` itself opens and closes each."""
-    edge = np.array([size])
-    ids = np.concatenate([x for t in texts for x in (edge, t)] + [edge]).astype(np.int64)
-    features, classes, share = _classes(ids, size + 1)
+_SHAPES = {"features": (SIZE, SIZE), "class": (CLASSES, SIZE), "place": (WINDOW, SIZE), "query": (SIZE, SIZE), "key": (SIZE, SIZE), "value": (SIZE, SIZE),
+           "hidden": (SIZE, HIDDEN), "hidden_shift": (HIDDEN,), "out": (SIZE, CLASSES), "out_hidden": (HIDDEN, CLASSES), "out_shift": (CLASSES,)}
+_ENDS = np.cumsum([int(np.prod(shape)) for shape in _SHAPES.values()])
+
+
+def _named(flat: np.ndarray) -> dict[str, np.ndarray]:
+    """Views of the parts of ``flat`` by name."""
+    return {name: x.reshape(shape) for (name, shape), x in zip(_SHAPES.items(), np.split(flat, _ENDS[:-1]))}
+
+
+def _net(w: dict[str, np.ndarray], features: np.ndarray, kinds: np.ndarray, classes: np.ndarray, share: np.ndarray) -> Net:
+    """The network for tokens with these features and classes (``kinds``)."""
+    return Net(features @ w["features"] + w["class"][kinds], *(w[k] for k in Net._fields[1:-2]), classes, share)
+
+
+def _slopes(w: dict[str, np.ndarray], windows: np.ndarray, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Gradient of the mean loss over windows of ``WINDOW`` ids and the one that follows."""
+    seen, targets = windows[:, :-1].ravel(), classes[windows[:, 1:].ravel()]
+    own, kinds = features[seen], classes[seen]
+    n = _net(w, own, kinds, classes, own)
+    x, q, k, v, looks, h, u, error = _attention(n, np.arange(len(seen)).reshape(-1, WINDOW), 0)
+    error /= error.sum(1, keepdims=True)
+    error[np.arange(len(targets)), targets] -= 1
+    error /= len(targets)
+    g = {"out": h.T @ error, "out_hidden": u.T @ error, "out_shift": error.sum(0)}
+    du = (error @ n.out_hidden.T) * (u > 0)
+    dh = error @ n.out.T + du @ n.hidden.T
+    g |= {"hidden": h.T @ du, "hidden_shift": du.sum(0)}
+    dh = dh.reshape(x.shape)
+    dv, dl = looks.transpose(0, 2, 1) @ dh, dh @ v.transpose(0, 2, 1)
+    dl = looks * (dl - (looks * dl).sum(-1, keepdims=True)) / np.float32(SIZE**0.5)
+    dq, dk = dl @ k, dl.transpose(0, 2, 1) @ q
+    flat = x.reshape(-1, SIZE)
+    g |= {name: flat.T @ d.reshape(-1, SIZE) for name, d in (("query", dq), ("key", dk), ("value", dv))}
+    dx = dh + dq @ n.query.T + dk @ n.key.T + dv @ n.value.T
+    g["place"], dx = dx.sum(0), dx.reshape(-1, SIZE)
+    g["features"] = own.T @ dx
+    g["class"] = np.stack([np.bincount(kinds, dx[:, d], CLASSES) for d in range(SIZE)], 1)
+    return np.concatenate([g[name].ravel() for name in _SHAPES]).astype(np.float32)
+
+
+def _windows(parts: Iterator[np.ndarray], edge: int, held: int) -> Iterator[np.ndarray]:
+    """Joined ids as windows in which each id is once to be predicted, about ``held`` windows at a time."""
+    rest, some = np.array([edge]), []
+    for ids in parts:
+        ids = np.append(rest, ids[1:])
+        if n := (len(ids) - 1) // WINDOW:
+            some.append(np.lib.stride_tricks.sliding_window_view(ids, WINDOW + 1)[::WINDOW].astype(np.int32))
+        rest = ids[n * WINDOW:]
+        if sum(map(len, some)) >= held:
+            yield np.concatenate(some)
+            some = []
+    if len(rest) > 1:
+        some.append(np.pad(rest, (WINDOW + 1 - len(rest), 0), constant_values=edge)[None].astype(np.int32))
+    if some:
+        yield np.concatenate(some)
+
+
+def _learned(sums: Callable[..., np.ndarray], size: int, steps: int) -> Net:
+    """Train on ids below ``size``, the last of which opens and closes each text.
+
+    ``sums(run, length, tasks)`` applies ``run`` to the joined ids of each part
+    of the corpus, of at most ``tasks`` parts, and adds up the arrays of
+    ``length`` numbers that it returns.
+    """
+    count = sums(_counter(lambda ids: ids[1:], size), size)
+    bin_of = _bins(count)
+    # Reversed, the id after comes before.
+    sides = [sums(_counter(lambda ids, way=way: _after(ids[::way], bin_of, BINS), size * BINS), size * BINS).reshape(size, BINS) for way in (1, -1)]
+    features, classes = _classes(count, np.concatenate(sides, 1))
+    del sides
+    share = _shares(count, classes, sums(_counter(lambda ids: _after(ids, classes, CLASSES), size * CLASSES), size * CLASSES).reshape(size, CLASSES))
+
     rng = np.random.default_rng(0)
-    make = lambda *shape: (rng.normal(size=shape) / shape[0] ** 0.5).astype(np.float32)
-    known = np.bincount(classes[ids], minlength=CLASSES) + 1.0
-    w = {"features": make(SIZE, SIZE), "class": make(CLASSES, SIZE), "place": make(WINDOW, SIZE) * 0.3, "query": make(SIZE, SIZE), "key": make(SIZE, SIZE),
-         "value": make(SIZE, SIZE), "hidden": make(SIZE, HIDDEN), "hidden_shift": np.zeros(HIDDEN, np.float32), "out": make(SIZE, CLASSES) * 0.1,
-         "out_hidden": make(HIDDEN, CLASSES) * 0.1, "out_shift": np.log(known / known.sum()).astype(np.float32)}
-    mean, spread = ({k: np.zeros_like(x) for k, x in w.items()} for _ in range(2))
-
-    def net() -> Net:
-        token = features @ w["features"] + w["class"][classes]
-        return Net(token, *(w[k] for k in ("place", "query", "key", "value", "hidden", "hidden_shift", "out", "out_hidden", "out_shift")), classes, share)
-
-    for step in range(1, (steps if len(ids) > 2 * WINDOW else 0) + 1):
-        starts = rng.integers(0, len(ids) - WINDOW, 192)
-        windows, targets = ids[starts[:, None] + np.arange(WINDOW)], ids[starts[:, None] + np.arange(1, WINDOW + 1)].ravel()
-        n = net()
-        x, q, k, v, looks, h, u, odds = _attention(n, windows, 0)
-        error = odds / odds.sum(1, keepdims=True)
-        error[np.arange(len(targets)), classes[targets]] -= 1
-        error /= len(targets)
-        g = {"out": h.T @ error, "out_hidden": u.T @ error, "out_shift": error.sum(0)}
-        du = (error @ n.out_hidden.T) * (u > 0)
-        dh = error @ n.out.T + du @ n.hidden.T
-        g |= {"hidden": h.T @ du, "hidden_shift": du.sum(0)}
-        dh = dh.reshape(x.shape)
-        dv, dl = looks.transpose(0, 2, 1) @ dh, dh @ v.transpose(0, 2, 1)
-        dl = looks * (dl - (looks * dl).sum(-1, keepdims=True)) / np.float32(SIZE**0.5)
-        dq, dk = dl @ k, dl.transpose(0, 2, 1) @ q
-        flat = x.reshape(-1, SIZE)
-        g |= {name: flat.T @ d.reshape(-1, SIZE) for name, d in (("query", dq), ("key", dk), ("value", dv))}
-        dx = dh + dq @ n.query.T + dk @ n.key.T + dv @ n.value.T
-        g["place"], dx = dx.sum(0), dx.reshape(-1, SIZE)
-        g["features"] = features[windows.ravel()].T @ dx
-        g["class"] = np.stack([np.bincount(classes[windows.ravel()], dx[:, d], CLASSES) for d in range(SIZE)], 1)
-        rate = 0.01 * min(1, 2 * (1 - step / (steps + 1)))
-        for name, slope in g.items():
-            mean[name] = 0.9 * mean[name] + 0.1 * slope
-            spread[name] = 0.99 * spread[name] + 0.01 * slope**2
-            w[name] = (w[name] - rate * mean[name] / (1 - 0.9**step) / (np.sqrt(spread[name] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-    return net()
+    known = np.bincount(classes, count, CLASSES) + 1.0
+    scale = {"place": 0.3, "out": 0.1, "out_hidden": 0.1, "hidden_shift": 0, "out_shift": 0}
+    first = {name: rng.normal(size=shape) / shape[0] ** 0.5 * scale.get(name, 1) for name, shape in _SHAPES.items()}
+    first["out_shift"] = np.log(known / known.sum())
+    # Weights, the running means of their slopes and of the squares, and the steps taken.
+    state = np.zeros(3 * _ENDS[-1] + 1)
+    state[:_ENDS[-1]] = np.concatenate([x.ravel() for x in first.values()])
+    batches = -(-int(count.sum()) // (WINDOW * BATCH))
+    tasks = max(1, batches // max(1, steps))
+    rounds, times = ROUNDS if tasks > 1 else 1, -(-steps // batches) if batches else 0
+
+    def improve(turn: int, state: np.ndarray) -> Callable[[Iterator[np.ndarray]], np.ndarray]:
+        def run(parts: Iterator[np.ndarray]) -> np.ndarray:
+            w, mean, spread = state[:-1].astype(np.float32).reshape(3, -1)
+            step, done, rng, read = state[-1], 0, np.random.default_rng(turn), 0
+            for windows in _windows(parts, size - 1, steps * BATCH):
+                windows = windows[turn::rounds]
+                read += len(windows)
+                for _ in range(max(1, times)):
+                    order = rng.permutation(len(windows))
+                    for at in range(0, len(order), BATCH):
+                        slope = _slopes(_named(w), windows[order[at:at + BATCH]], features, classes)
+                        step, done = step + 1, done + 1
+                        progress = (turn + min(1, done * tasks * rounds / (batches * times + 1))) / rounds
+                        mean = 0.9 * mean + 0.1 * slope
+                        spread = 0.99 * spread + 0.01 * slope**2
+                        w = w - np.float32(0.01 * min(1, 2 * (1 - progress)) / (1 - 0.9**step)) * mean / (np.sqrt(spread / np.float32(1 - 0.99**step)) + np.float32(1e-8))
+            return read * np.concatenate([w, mean, spread, [step, 1]])
+
+        return run
+
+    for turn in range(rounds if batches else 0):
+        total = sums(improve(turn, state), len(state) + 1, tasks)
+        state = total[:-1] / total[-1] if total[-1] else state
+    return _net(_named(state[:_ENDS[-1]].astype(np.float32)), features, classes, classes, share)
+
+
+def fit(texts: list[np.ndarray], size: int, steps: int = STEPS) -> Net:
+    """Train on id sequences below ``size`` held in memory; ``size`` itself opens and closes each."""
+    ids = _joined(texts, size)
+    return _learned(lambda run, length, tasks=1: run(iter([ids])), size + 1, steps)
 
 
 def score(net: Net, texts: list[np.ndarray]) -> np.ndarray:
@@ -201,16 +302,24 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(documents: DataFrame, definition: str, max_documents: int = TRAIN_DOCUMENTS, max_chars: int = TRAIN_CHARS) -> Net:
-    """Fit the attention model on a bounded sample: the documents with the smallest hash of ``doc_id``.
+def train(encoded: DataFrame, size: int, kind: np.dtype) -> Net:
+    """Fit the attention model on all rows of column ``ids``: binary sequences of type ``kind``, of ids below ``size``."""
+    def sums(run: Callable[[Iterator[np.ndarray]], np.ndarray], length: int, tasks: int | None = None) -> np.ndarray:
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = run(_joined([np.frombuffer(x, kind) for x in part.column("ids").to_pylist()], size) for part in slices(batches, "ids"))
+            found = np.flatnonzero(total)
+            for at in range(0, len(found), 1 << 16):
+                some = found[at:at + (1 << 16)]
+                yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["place", "value"])
 
-    Documents of over ``max_chars`` characters are left out of this fit, not of counts and scores.
-    """
-    chosen = documents.where(F.length("text") <= max_chars).select("doc_id", F.xxhash64("doc_id").alias("hash")).orderBy("hash", "doc_id").limit(max_documents)
-    rows = documents.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").where(F.length("text") <= max_chars)
-    texts = sorted(r.text for r in rows.select("text").limit(max_documents).collect())
-    encoder = encoder_of(definition)
-    return fit([np.frombuffer(x, encoder.kind) for x in encoder.encode(texts)], encoder.tokenizer.get_vocab_size())
+        rows = encoded.select("ids")
+        rows = (rows.coalesce(tasks) if tasks else rows).mapInArrow(task, "place long, value double")
+        found = rows.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+        total = np.zeros(length)
+        total[found["place"].to_numpy()] = found["value"].to_numpy()
+        return total
+
+    return _learned(sums, size + 1, STEPS)
 
 
 def language_scores(documents: DataFrame, training: Column, tokenizer: str | None = None) -> DataFrame:
@@ -231,13 +340,12 @@ def language_scores(documents: DataFrame, training: Column, tokenizer: str | Non
     words, total = words + (ends > 0), total + ends
     common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas().sort_values("word")
     definition = tokenizer_json(tokenizer)
-    sent = spark.sparkContext.broadcast((definition, train(learned, definition), common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
+    sent = spark.sparkContext.broadcast((definition, common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definition, net, common, times = sent.value
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        definition, common, times = sent.value
         encoder, logs = encoder_of(definition), np.log10(times + 0.5)
         for part in slices(batches, "text"):
-            ids = [np.frombuffer(x, encoder.kind) for x in encoder.encode(part.column("text").to_pylist())]
             hashes, bounds = word_hashes(utf8(part.column("text")))
             hashes = hashes.view(np.int64)
             at = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))
@@ -246,15 +354,28 @@ def language_scores(documents: DataFrame, training: Column, tokenizer: str | Non
             known = np.append(0, np.cumsum(found))
             rare = pa.ListArray.from_arrays(pa.array((bounds - known[bounds]).astype(np.int32)), pa.array(hashes[~found]))
             yield pa.RecordBatch.from_arrays(
-                [part.column("row"), part.column("doc_id"), pa.array(np.diff(bounds)), pa.array(np.diff(known[bounds])),
-                 pa.array(np.diff(sums[bounds])), rare, pa.array(score(net, ids))],
-                names=["row", "doc_id", "n_words", "n_common", "common_sum", "rare", "score"])
+                [part.column("row"), part.column("doc_id"), part.column("learned"), pa.array(np.diff(bounds)), pa.array(np.diff(known[bounds])),
+                 pa.array(np.diff(sums[bounds])), rare, pa.array(encoder.encode(part.column("text").to_pylist()), pa.binary())],
+                names=["row", "doc_id", "learned", "n_words", "n_common", "common_sum", "rare", "ids"])
+
+    docs.select("*", training.alias("learned"), F.monotonically_increasing_id().alias("row")).mapInArrow(
+        encode, "row long, doc_id long, learned boolean, n_words long, n_common long, common_sum double, rare array<long>, ids binary",
+    ).write.parquet(path := scratch_path(spark, "subwords"))
+    encoded = spark.read.parquet(path)
+    encoder = encoder_of(definition)
+    kind = encoder.kind
+    model = spark.sparkContext.broadcast(train(encoded.where("learned"), encoder.tokenizer.get_vocab_size(), kind))
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "ids"):
+            scores = score(model.value, [np.frombuffer(x, kind) for x in part.column("ids").to_pylist()])
+            yield part.drop_columns(["ids"]).append_column("score", pa.array(scores))
 
-    scored = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        run, "row long, doc_id long, n_words long, n_common long, common_sum double, rare array<long>, score double")
+    scored = encoded.select("row", "doc_id", "n_words", "n_common", "common_sum", "ids").mapInArrow(
+        rate, "row long, doc_id long, n_words long, n_common long, common_sum double, score double")
     scored.write.parquet(path := scratch_path(spark, "language-scores"))
     scored = spark.read.parquet(path)
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
+    rare = encoded.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
         F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_sum"))
     either = lambda c: F.coalesce(c, F.lit(0))
     n_tokens = F.col("n_words") + 1

@@ -54,3 +54,22 @@ def test_word_scores_match_a_count_in_python(spark, monkeypatch):
         assert all(r.score < 0 for r in got)
         assert sorted((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in got) == sorted(expected)
     assert language_scores(docs.limit(0), F.lit(True)).collect() == []
+
+
+def test_all_training_text_counts_whatever_its_length(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "STEPS", 3)
+    rng = np.random.default_rng(5)
+    texts = [rng.integers(0, 90, n).astype("<u2") for n in [*rng.integers(0, 12, 2500), 30_000]]
+    rows = spark.createDataFrame([(t.tobytes(),) for t in texts], "ids binary").repartition(5)
+    spread, whole = language_model.train(rows, 100, np.dtype("<u2")), fit(texts, 100, steps=3)
+    assert (spread.classes == whole.classes).all() and np.allclose(spread.share, whole.share, atol=1e-5)
+    assert np.isfinite(score(spread, texts[:50])).all()
+
+
+def test_learns_from_a_long_document(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "STEPS", 100)
+    words = "one two three four five six seven".split()
+    mixed = random.Random(3).choices(words, k=140)
+    docs = spark.createDataFrame([(0, " ".join(words * 1000)), (1, " ".join(words * 20)), (2, " ".join(mixed))], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_scores(docs, F.col("doc_id") == 0).collect()}
+    assert got[1] > got[2] + 50
