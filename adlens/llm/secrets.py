@@ -10,7 +10,9 @@ The cut-off controls false discoveries. Among tokens of one alphabet and
 similar length, p-values above one half come almost only from random strings.
 Their number tells how many random strings there are, and so what share of the
 tokens above any cut-off is not random. The lowest cut-off that keeps this
-share small is used. Everything is built from DataFrame expressions.
+share small is used, give or take what chance does to small numbers: a lone
+random string passes too. Copies of a token count once. Everything is built
+from DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ ASSIGNED_CHARS = 6
 #: Largest share of reported random tokens that may be something else.
 FALSE_SHARE = 0.1
 _STEPS = 50
+#: Where too few tokens tell, one is random from this p-value step on; 94 % of random strings are.
+_FIXED = 3
 
 _DIGITS, _LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 #: Alphabets from narrow to wide; a token is read in the first that covers it.
@@ -90,13 +94,18 @@ def randomness(token: str = "token") -> dict[str, F.Column]:
 
 
 def cutoffs(tested: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
-    """``(letters, size, least)``: the lowest p-value step that counts as random for an alphabet and length class."""
-    steps = tested.groupBy("letters", "size", "step").agg(F.count(F.lit(1)).alias("n"))
+    """``(letters, size, least)``: the lowest p-value step that counts as random for an alphabet and length class.
+
+    ``tested`` has these classes, the ``step`` and a ``hash`` of each token.
+    """
+    steps = tested.select("letters", "size", "step", "hash").distinct().groupBy("letters", "size", "step").agg(F.count(F.lit(1)).alias("n"))
     group = Window.partitionBy("letters", "size")
     above = F.sum("n").over(group.orderBy(F.desc("step")))
     random = 2 * F.sum(F.expr(f"if(step >= {_STEPS // 2}, n, 0)")).over(group) * (1 - F.col("step") / _STEPS)
     kept = steps.select("letters", "size", "step", above.alias("above"), random.alias("random"))
-    return kept.where(F.col("random") >= (1 - false_share) * F.col("above")).groupBy("letters", "size").agg(F.min("step").alias("least"))
+    # Of n random tokens, twice those in the upper half are n, with a standard deviation of the root of n.
+    chance = F.when(F.col("step") >= _FIXED, 2 * F.sqrt("above")).otherwise(0)
+    return kept.where(F.col("random") + chance >= (1 - false_share) * F.col("above")).groupBy("letters", "size").agg(F.min("step").alias("least"))
 
 
 def secrets(documents: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
@@ -114,7 +123,7 @@ def secrets(documents: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     tested = found.where(f"kind = {wide} and token is not null")
     for name, column in randomness().items():
         tested = tested.withColumn(name, column)
-    tested = tested.select("row", "start", "end", "letters", F.expr("int(log2(n))").alias("size"),
+    tested = tested.select("row", "start", "end", "letters", F.xxhash64("token").alias("hash"), F.expr("int(log2(n))").alias("size"),
                            F.expr(f"int(least(p, 0.999999) * {_STEPS})").alias("step"))
     tested.write.parquet(path := scratch_path(spark, "secret-tests"))
     tested = spark.read.parquet(path)

@@ -3,7 +3,7 @@
 import random
 import re
 
-from adlens.llm.secrets import ASSIGN, secrets
+from adlens.llm.secrets import ASSIGN, cutoffs, secrets
 
 
 def base_spans(text):
@@ -35,3 +35,22 @@ def test_random_strings_are_told_from_words(spark):
     found = {r.doc_id for r in secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.spans}
     assert len([k for k in found if k < 200]) > 170
     assert len([k for k in found if k >= 200]) < 10
+
+
+def test_few_or_copied_random_strings_pass(spark):
+    # Alone in its class; five in a class; and one copied often among twenty others.
+    rows = [(62, k, k, k) for k in range(3, 50)] + [(36, 5, s, s) for s in (4, 12, 20, 30, 44)]
+    rows += [(26, 5, 10, 0)] * 3000 + [(26, 5, s, s) for s in range(4, 50, 2)]
+    # Many tokens that are hardly random still need proof.
+    rows += [(10, 5, k % 20, k) for k in range(400)]
+    least = {(r.letters, r["size"]): r.least for r in cutoffs(spark.createDataFrame(rows, "letters int, size int, step int, hash long")).collect()}
+    assert all(least[62, k] <= k for k in range(3, 50)) and least[36, 5] <= 4 and least[26, 5] <= 4
+    assert least.get((10, 5), 50) > 18
+
+
+def test_few_leaked_keys_are_found_however_often_copied(spark):
+    rng = random.Random(6)
+    keys = ["".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789", k=40)) for _ in range(6)]  # made up for the test
+    rows = [(k, f"see {key} there") for k, key in enumerate(keys) for _ in range(1 + 20 * k)]
+    found = {r.doc_id for r in secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.spans}
+    assert len(found) >= 5
