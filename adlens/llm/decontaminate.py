@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from adlens.config import scratch_path
 from adlens.llm.batches import slices, utf8
@@ -259,20 +260,35 @@ def without_benchmark(documents: DataFrame, benchmark: DataFrame, window: int =
 
     Texts without a passage stay as they are, NULL included.
     """
-    def remove(phrases):
+    spans_type = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
+    kept = "benchmark spans"
+
+    def remove(phrases, last: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in slices(batches, "text", SHARD_BYTES):
                 texts = utf8(part.column("text"))
-                found = leaks(texts, phrases.value)
-                if any(len(s) for _, s, _ in found):
+                found = [s for _, s, _ in leaks(texts, phrases.value)]
+                if kept in part.schema.names or not last:
+                    spans = [[{"first": a, "end": b} for a, b in s.tolist()] for s in found]
+                    if kept in part.schema.names:  # found in earlier parts of the benchmark
+                        spans = [_merged(a + b) for a, b in zip(part.column(kept).to_pylist(), spans)]
+                        part = part.drop_columns([kept])
+                    if not last:
+                        yield part.append_column(kept, pa.array(spans, spans_type))
+                        continue
+                    found = [np.array([(s["first"], s["end"]) for s in own]) for own in spans]
+                if any(map(len, found)):
                     for name, value in (("text", lambda t: t), ("n_chars", len)):
                         if name in part.schema.names:
                             k, old = part.schema.get_field_index(name), part.column(name).to_pylist()
-                            new = [value(cut(t, s).decode()) if len(s) else o for t, (_, s, _), o in zip(texts, found, old)]
+                            new = [value(cut(t, s).decode()) if len(s) else o for t, s, o in zip(texts, found, old)]
                             part = part.set_column(k, part.schema.field(k), pa.array(new, part.schema.field(k).type))
                 yield part
         return run
 
-    for phrases in _blocks(benchmark, window):
-        documents = documents.mapInArrow(remove(phrases), documents.schema)
+    # Texts are cut once, after all parts of the benchmark have been looked up in them.
+    schema, blocks = documents.schema, list(_blocks(benchmark, window))
+    between = StructType([*schema.fields, StructField(kept, ArrayType(StructType([StructField("first", LongType()), StructField("end", LongType())])))])
+    for k, phrases in enumerate(blocks, 1):
+        documents = documents.mapInArrow(remove(phrases, k == len(blocks)), schema if k == len(blocks) else between)
     return documents

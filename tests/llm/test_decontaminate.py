@@ -56,6 +56,15 @@ def test_passages_are_cut_and_the_rest_stays(spark):
     assert got == {1: ("Before, ! After.", 16), 2: ("clean  text", 11), 3: (None, None), 4: ("", 0)}
 
 
+def test_overlapping_passages_are_cut_whole_from_a_benchmark_in_blocks(spark, monkeypatch):
+    words = [f"w{k}" for k in range(60)]
+    items = [(k, " ".join(words[4 * k:4 * k + 12])) for k in range(12)]
+    docs = spark.createDataFrame([(1, "before " + " ".join(words[:56]) + " after", 0)], "doc_id long, text string, n_chars long")
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 60)
+    got = without_benchmark(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert got.columns == docs.columns and [tuple(r) for r in got.collect()] == [(1, "before  after", 13)]
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(1)
     for text in (rng.integers(0, 3, 400), np.zeros(100, np.int64), np.tile([1, 2, 3], 50), np.arange(5) + (1 << 22)):
