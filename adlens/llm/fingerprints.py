@@ -21,6 +21,9 @@ from adlens.sources.tables import read_table
 BLOCKS = 8
 #: Two fingerprints are near when they differ in at most this many bits.
 RADIUS = 6
+#: Radius and blocks of the search for near duplicates, on fingerprints of single words. An edit moves those less than
+#: fingerprints of pairs, and nearly all texts that share three quarters of their 5-word runs lie within the radius.
+EDIT_RADIUS, EDIT_BLOCKS = 14, 16
 _HALF, _BITS = 32, 64
 
 
@@ -37,15 +40,17 @@ def _half(h: str) -> str:
     return " | ".join(low + high)
 
 
-def simhash(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
+def simhash(rows: DataFrame, keys: list[str], text: str, pairs: bool = True) -> DataFrame:
     """``keys`` with ``fingerprint_a`` and ``fingerprint_b``, the halves of the fingerprint of column ``text``.
 
     ``keys`` are integer columns that tell the rows apart; equal rows become
-    one. An empty text has no votes and a fingerprint of zeros.
+    one. An empty text has no votes and a fingerprint of zeros. Without
+    ``pairs``, each word votes alone.
     """
     words = rows.select(*keys, F.split(text, " ").alias("words"))
-    pairs = words.select(*keys, F.inline(F.arrays_zip(F.col("words").alias("w"), F.expr("slice(words, 2, size(words))").alias("v"))).alias("w", "v"))
-    hashed = pairs.select(*keys, F.xxhash64("w", "v").alias("a"), F.expr("octet_length(w) + coalesce(octet_length(v), 0)").cast("long").alias("weight"))
+    after = F.expr("slice(words, 2, size(words))") if pairs else F.array().cast("array<string>")
+    features = words.select(*keys, F.inline(F.arrays_zip(F.col("words").alias("w"), after.alias("v"))).alias("w", "v"))
+    hashed = features.select(*keys, F.xxhash64("w", "v").alias("a"), F.expr("octet_length(w) + coalesce(octet_length(v), 0)").cast("long").alias("weight"))
     hashed = hashed.select("*", F.xxhash64("a").alias("b"))
     votes = hashed.groupBy(*keys).agg(F.sum("weight").alias("total"), *_votes())
     return votes.select(*keys, F.expr(_half("a")).alias("fingerprint_a"), F.expr(_half("b")).alias("fingerprint_b"))
@@ -155,14 +160,20 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fingerprint_robustness(read_table(spark, tables_dir, "documents"))
 
 
-def fingerprint_neighbours(spark: SparkSession, tables_dir: str, every: int = 20) -> DataFrame:
-    """How many stored documents lie within the radius of each document whose ``doc_id`` ``every`` divides."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
-    simhash(docs, ["doc_id"], "text").toDF("doc_id", "a", "b").write.parquet(path := scratch_path(spark, "fingerprints"))
+def near_counts(documents: DataFrame, every: int) -> DataFrame:
+    """``(doc_id, n_near)``: how many other ``documents`` are near each one whose ``doc_id`` ``every`` divides."""
+    spark = documents.sparkSession
+    docs = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
+    simhash(docs, ["doc_id"], "text", pairs=False).toDF("doc_id", "a", "b").write.parquet(path := scratch_path(spark, "fingerprints"))
     prints = spark.read.parquet(path)
     asked = prints.where(F.col("doc_id") % every == 0)
     sizes = prints.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
-    near = near_fingerprints(sizes, asked.select("a", "b").distinct())
+    near = near_fingerprints(sizes, asked.select("a", "b").distinct(), EDIT_RADIUS, EDIT_BLOCKS)
     near = near.select("query.*", F.col("found.a").alias("f_a"), F.col("found.b").alias("f_b"))
     counts = near.join(sizes.toDF("f_a", "f_b", "n"), ["f_a", "f_b"]).groupBy("a", "b").agg(F.sum("n").alias("n"))
     return asked.join(counts, ["a", "b"]).select("doc_id", (F.col("n") - 1).alias("n_near"))
+
+
+def fingerprint_neighbours(spark: SparkSession, tables_dir: str, every: int = 20) -> DataFrame:
+    """How many stored documents lie within the radius of each document whose ``doc_id`` ``every`` divides."""
+    return near_counts(read_table(spark, tables_dir, "documents"), every)

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from adlens.llm.fingerprints import fingerprint_robustness, near_fingerprints
+from adlens.llm.fingerprints import fingerprint_robustness, near_counts, near_fingerprints
 
 
 def test_edits_take_the_next_document_s_opening(spark):
@@ -53,3 +53,17 @@ def test_search_finds_every_fingerprint_in_the_radius(spark):
     assert len(got) == len(set(got)) and set(got) == expected
     with pytest.raises(ValueError):
         near_fingerprints(everything, everything, radius=8)
+
+
+def test_edited_texts_are_near(spark):
+    rng = random.Random(2)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(2000)]
+    rows = []
+    for k in range(100):
+        words = rng.choices(vocabulary, k=200)
+        edited = list(words)
+        for at in range(20, 200, 40):  # 25 of 196 runs of five words change: a Jaccard similarity of 0.77
+            edited[at] = rng.choice(vocabulary)
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(edited))]
+    near = [r.n_near for r in near_counts(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()]
+    assert len(near) == 100 and max(near) == 1 and sum(near) >= 90
