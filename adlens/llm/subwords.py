@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
@@ -11,8 +12,8 @@ import numpy as np
 
 #: Pieces whose ids a worker process remembers from task to task. Frequent ones come first and so stay.
 CACHE = 400_000
-#: Only a blank before a space makes the split below depend on more than one piece.
-_RUN = re.compile(r"\s ")
+#: New pieces that go to the library in one string; a call costs more than a piece does.
+JOINED = 500
 
 
 def tokenizer_json(path: str | None) -> str:
@@ -24,8 +25,9 @@ class Encoder:
     """Encodes texts with a byte-level BPE tokenizer whose words take the space before them.
 
     Such a tokenizer never joins what stands before a space to what follows, so
-    pieces between spaces are encoded once and remembered. Strings of special
-    tokens count as ordinary text.
+    pieces between spaces are encoded once and remembered. Texts for which that
+    does not hold go to the library whole: those with a blank before a space,
+    and those that spell out an added token, such as an end-of-text mark.
     """
 
     def __init__(self, definition: str):
@@ -33,20 +35,35 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        #: Bytes that each id stands for: one for each character of its name.
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for name, k in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            self.sizes[k] = len(name)
+        added = [re.escape(token["content"]) for token in json.loads(definition).get("added_tokens") or []]
+        self.whole = re.compile("|".join([r"\s ", *added]))
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece with a space before it. Pieces hold no space, so each space begins one."""
+        joined = [" " + " ".join(pieces[k:k + JOINED]) for k in range(0, len(pieces), JOINED)]
+        ids = np.frombuffer(b"".join(self._encode(joined)), self.kind)
+        ends = np.append(np.flatnonzero(np.frombuffer("".join(joined).encode(), np.uint8) == 32)[1:], self.sizes[ids].sum())
+        cuts = (np.searchsorted(np.cumsum(self.sizes[ids]), ends, side="right") * self.kind.itemsize).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *cuts], cuts)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian integers of type ``kind``."""
-        known, split = self.known, [None if _RUN.search(t) else t.split(" ") for t in texts]
+        known, split = self.known, [None if self.whole.search(t) else t.split(" ") for t in texts]
         # Without a space before it, a text's first piece has ids of its own.
         firsts = iter(self._encode([t if s is None else s[0] for t, s in zip(texts, split)]))
-        new = list({p for s in split if s for p in s[1:] if p not in known})
-        known.update(zip(new, self._encode([" " + p for p in new])))
+        new = list(set().union(*(s[1:] for s in split if s)).difference(known))
+        if new:
+            known.update(zip(new, self._encode_pieces(new)))
         ids = [next(firsts) if s is None else next(firsts) + b"".join(map(known.__getitem__, s[1:])) for s in split]
         for piece in new[max(0, CACHE - len(known) + len(new)):]:
             del known[piece]

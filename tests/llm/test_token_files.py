@@ -18,7 +18,6 @@ TEXTS = ["", None, " ", "a", "a  b", "a   b \n c\n d", "tab\t x\n\n\ny  ", "trai
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda t: tokenizer.encode(t or "", add_special_tokens=False).ids
 
 
