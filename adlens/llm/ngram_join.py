@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.config import scratch_path
-from adlens.llm.batches import mixed, slices, utf8
+from adlens.llm.batches import mixed, slices, utf8, word_hashes
 from adlens.operators.graph import connected_components
 from adlens.sources.tables import read_table
 
@@ -44,35 +44,13 @@ GROUP_ROWS = 1 << 20
 #: Leaders that a group is compared with before the rest is compared pair by pair.
 LEADERS = 5
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_RANDOM = np.random.default_rng(7)
-_CODES = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
 #: Odd factors, one for each word of an n-gram.
-_FACTORS = _RANDOM.integers(0, 2**64, 64, dtype=np.uint64) | np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-
-
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word of all texts, and where each text's words begin (with the end).
-
-    A word's hash is a polynomial in its bytes, read off running sums over the joined texts.
-    """
-    joined = np.frombuffer(b" ".join(texts).lower() + b" ", np.uint8)
-    if len(_powers[0]) <= len(joined):
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            _powers[k] = np.cumprod(np.append(np.uint64(1), np.full(len(joined) * 5 // 4, base, np.uint64)))
-    edges = np.flatnonzero(np.diff(~_SPACE[joined], prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.append(np.uint64(0), np.cumsum(_CODES[joined] * _powers[0][:len(joined)]))
-    begins = np.cumsum([0] + [len(t) + 1 for t in texts])
-    return mixed((sums[ends] - sums[starts]) * _powers[1][starts]), np.searchsorted(starts, begins)
+_FACTORS = np.random.default_rng(7).integers(0, 2**64, 64, dtype=np.uint64) | np.uint64(1)
 
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     """Each text's distinct word n-grams as sorted hashes; a shorter text is one n-gram, no words none."""
-    hashes, bounds = word_hashes(texts)
+    hashes, bounds = word_hashes([t.lower() for t in texts])
     n = max(0, len(hashes) - words + 1)
     grams = np.zeros(n, np.uint64)
     for k in range(words):
