@@ -1,4 +1,4 @@
-"""Helpers of the operators that work on Arrow batches inside Spark tasks."""
+"""Helpers that the text operators share, most of them for Arrow batches inside Spark tasks."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from adlens.config import scratch_path
 
 #: Text bytes handled at once; bounds a task's memory whatever a batch holds.
 SLICE_BYTES = 1 << 20
@@ -18,6 +21,13 @@ _BASE = 0x9E3779B97F4A7C15
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows from a table in the shared scratch folder."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with at most ``limit`` bytes of ``column`` (or one row)."""
     for batch in batches:

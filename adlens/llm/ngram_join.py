@@ -28,8 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlens.config import scratch_path
-from adlens.llm.batches import mixed, slices, utf8, word_hashes
+from adlens.llm.batches import mixed, slices, stored, utf8, word_hashes
 from adlens.operators.graph import connected_components
 from adlens.sources.tables import read_table
 
@@ -172,13 +171,6 @@ def _verify(percent: int):
     return run, "a long, b long"
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """The same rows from a table in the shared scratch folder."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _joined_twice(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     """The pairs (a, b) with ``column`` of either set."""
     for side in ("a", "b"):
@@ -193,10 +185,10 @@ def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, perc
     most = F.least(n - F.col("place"), n2 - F.col("place2"))
     close = (100 * F.least(n, n2) >= percent * F.greatest(n, n2)) & ((100 + percent) * most >= percent * (n + n2))
     pairs = pairs.where(close).select(F.least("set_id", "set_id2").alias("a"), F.greatest("set_id", "set_id2").alias("b")).distinct()
-    pairs = _stored(_joined_twice(pairs, sets, "summary").mapInArrow(*_suffix_filter(percent)), "pairs")
+    pairs = stored(_joined_twice(pairs, sets, "summary").mapInArrow(*_suffix_filter(percent)), "pairs")
     needed = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi")
     grams = docs.join(needed.select("doc_id"), "doc_id", "left_semi").select("text").mapInArrow(*_sets(words))
-    return _stored(_joined_twice(pairs, _stored(grams, "ngram-sets"), "grams").mapInArrow(*_verify(percent)), "links")
+    return stored(_joined_twice(pairs, stored(grams, "ngram-sets"), "grams").mapInArrow(*_verify(percent)), "links")
 
 
 def linked_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -215,7 +207,7 @@ def linked_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCE
     # So many parts keep the group of the most frequent n-gram small.
     split = F.lit(1 + int(_own_rows(counts).max()) // GROUP_ROWS)
     counts = spark.sparkContext.broadcast(counts)
-    profiles = _stored(docs.mapInArrow(*_profiles(words)), "ngram-profiles")
+    profiles = stored(docs.mapInArrow(*_profiles(words)), "ngram-profiles")
     known = docs.where("doc_id is not null")
     sets = profiles.where("doc_id is not null and set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("summary").alias("summary"))
@@ -225,15 +217,15 @@ def linked_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCE
         return rows.withColumns({f"{c}2": F.first(c).over(first) for c in rows.columns if c not in ("gram", "part")})
 
     prefixes = known.select("text").mapInArrow(*_prefixes(words, percent, counts))
-    led = _stored(with_leader(prefixes, "n").where("set_id <> set_id2 or part > 0"), "prefixes")
+    led = stored(with_leader(prefixes, "n").where("set_id <> set_id2 or part > 0"), "prefixes")
     # The leaders of a split n-gram's parts meet in one more group.
     heads = led.where("part > 0 and set_id = set_id2").withColumn("part", F.lit(0).cast("long")).select(*prefixes.columns).distinct()
     pairs = led.where("set_id <> set_id2").unionByName(with_leader(heads, "n").where("set_id <> set_id2"))
     side = pairs.select("gram", F.col("set_id2").alias("set_id"), F.col("n2").alias("n"), F.col("place2").alias("place"))
-    shared = _stored(pairs.select(*side.columns).unionByName(side).distinct(), "shared")
+    shared = stored(pairs.select(*side.columns).unionByName(side).distinct(), "shared")
     links = _linked(known, sets, pairs, words, percent)
     for turn in range(1, LEADERS + 1):
-        labels = _stored(connected_components(None, links.toDF("src", "dst")), "labels")
+        labels = stored(connected_components(None, links.toDF("src", "dst")), "labels")
         labelled = shared.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").select(
             *shared.columns, F.coalesce("component", "set_id").alias("label"))
         if turn == LEADERS:
@@ -246,7 +238,7 @@ def linked_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCE
 
     mixed_groups = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     if not mixed_groups.isEmpty():
-        rest = _stored(labelled.join(mixed_groups.select("gram", "low"), "gram"), "apart")
+        rest = stored(labelled.join(mixed_groups.select("gram", "low"), "gram"), "apart")
         other = rest.select("gram", *(F.col(c).alias(f"{c}2") for c in ("set_id", "n", "place", "label")))
         links = links.unionByName(_linked(known, sets, rest.where("label <> low").join(other, "gram").where("label <> label2"), words, percent))
         labels = connected_components(None, links.toDF("src", "dst"))
