@@ -2,7 +2,7 @@
 
 Two documents link when their sets of distinct n-grams have a Jaccard
 similarity of at least ``percent`` / 100. The join works on distinct sets, so
-exact copies cost one set between them:
+exact copies link without being compared:
 
 1. Every n-gram gets a rarity level from a count over the whole corpus. A set
    sorted rarest first must share one of its first ``n - ceil(t * n) + 1``
@@ -10,13 +10,13 @@ exact copies cost one set between them:
    shuffled.
 2. In each group of sets with a common prefix n-gram, every set is compared
    with one leader: first the smallest set, which is most like a shared core,
-   then others picked by a hash. That is linear in the group. Sets that are
-   already in the leader's component are not compared again.
+   then others picked by a hash, while groups are large. That is linear in the
+   group. Sets that are already in the leader's component are not compared again.
 3. Pairs that share a prefix n-gram and are in different components even then
    are all compared, so no link that matters is lost.
 
-A pair passes length, positional and suffix filters before its sets are
-fetched, and is verified once.
+A pair passes length, positional and suffix filters first and is verified once:
+one of its sets travels to the other, in pieces.
 """
 
 from __future__ import annotations
@@ -40,8 +40,12 @@ SKETCH = 1 << 18
 CELLS = 64
 #: Rows of one prefix n-gram that one task may get; a more frequent one is split.
 GROUP_ROWS = 1 << 20
-#: Leaders that a group is compared with before the rest is compared pair by pair.
+#: Leaders that a group is compared with at most before the rest is compared pair by pair,
 LEADERS = 5
+#: and pairs of sets for each row that are few enough to compare at once.
+PAIRS_A_ROW = 30
+#: N-grams of a set that travel in one row, and sets that one task compares with another.
+PIECE, MEMBERS = 1024, 50_000
 
 #: Odd factors, one for each word of an n-gram.
 _FACTORS = np.random.default_rng(7).integers(0, 2**64, 64, dtype=np.uint64) | np.uint64(1)
@@ -87,16 +91,16 @@ def _set_id(grams: np.ndarray) -> int | None:
 
 
 def _profiles(words: int):
-    """(doc_id, text) to one row a document."""
+    """(doc_id, text_hash, text) to one row a document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             sets = shingle_sets(utf8(part.column("text")), words)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                [part.column("doc_id"), part.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([_summary(s) for s in sets], pa.binary())],
-                names=["doc_id", "n", "set_id", "summary"])
+                names=["doc_id", "text_hash", "n", "set_id", "summary"])
 
-    return run, "doc_id long, n long, set_id long, summary binary"
+    return run, "doc_id long, text_hash long, n long, set_id long, summary binary"
 
 
 def _sketch(words: int):
@@ -114,36 +118,30 @@ def _sketch(words: int):
 
 
 def _prefixes(words: int, percent: int, counts):
-    """Texts to their rarest n-grams, a row each. ``part`` is over 0 where a frequent one is split."""
+    """Texts to their rarest n-grams, a row each. ``part`` is over 0 where a frequent one is split.
+
+    ``at`` holds the set's size in its upper half and the n-gram's place in the lower.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Counts are compared on a coarse scale, where chance differences vanish.
         level = (10 * np.log2(counts.value + 1.0)).astype(np.uint16)
-        parts = _own_rows(counts.value) // GROUP_ROWS
+        parts, seen = _own_rows(counts.value) // GROUP_ROWS, set()
         for part in slices(batches, "text"):
             rows = []
             for grams in shingle_sets(utf8(part.column("text")), words):
-                if n := len(grams):
+                own = _set_id(grams)
+                if own not in seen and (n := len(grams)):
+                    seen.add(own)
                     keep = n - -(-percent * n // 100) + 1
                     first = grams[np.argsort(level[_bucket(grams)], kind="stable")[:keep]]
-                    own, split = _set_id(grams), parts[_bucket(first)]
+                    split = parts[_bucket(first)]
                     rows.append((first.view(np.int64), np.where(split > 0, 1 + own % (split + 1), 0),
-                                 np.full(keep, own), np.full(keep, n), np.arange(keep)))
+                                 np.full(keep, own), (n << 32) + np.arange(keep)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)],
-                                                 names=["gram", "part", "set_id", "n", "place"])
+                                                 names=["gram", "part", "set_id", "at"])
 
-    return run, "gram long, part long, set_id long, n long, place long"
-
-
-def _sets(words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            sets = shingle_sets(utf8(part.column("text")), words)
-            yield pa.RecordBatch.from_arrays([pa.array([_set_id(s) for s in sets], pa.int64()),
-                                              pa.array([s.astype("<u8").tobytes() for s in sets], pa.binary())],
-                                             names=["set_id", "grams"])
-
-    return run, "set_id long, grams binary"
+    return run, "gram long, part long, set_id long, at long"
 
 
 def _suffix_filter(percent: int):
@@ -158,49 +156,90 @@ def _suffix_filter(percent: int):
     return run, "a long, b long"
 
 
+def _travelling(words: int):
+    """Texts, with the sets that theirs is compared with, to the pieces of their sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            for own, visits, grams in zip(part.column("set_id").to_pylist(), part.column("visits").to_pylist(),
+                                          shingle_sets(utf8(part.column("text")), words)):
+                pieces = [grams[k:k + PIECE].astype("<u8").tobytes() for k in range(0, len(grams), PIECE)]
+                together = max(1, PIECE // len(pieces))
+                for k in range(0, len(visits), together):
+                    rows = [(v["a"], v["part"], v["a"] != own, own, len(grams), j, piece)
+                            for v in visits[k:k + together] for j, piece in enumerate(pieces)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["a", "part", "guest", "b", "n", "piece", "grams"])
+
+    return run, "a long, part long, guest boolean, b long, n long, piece long, grams binary"
+
+
 def _verify(percent: int):
+    """Pieces of sets, each group's own set first, to the pairs (a, b) that are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("grams_a"), batch.column("grams_b")):
-                x, y = np.frombuffer(a.as_py(), "<u8"), np.frombuffer(b.as_py(), "<u8")
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        group, own, size, guest, both = None, np.zeros(0, np.uint64), 0, None, 0
 
-    return run, "a long, b long"
+        def similar() -> list[tuple[int, int]]:
+            return [(group[0], guest[0])] if guest and 100 * both >= percent * (size + guest[1] - both) else []
 
+        for batch in batches:
+            found = []
+            for a, part, away, b, n, piece, data in zip(*(c.to_pylist() for c in batch.columns)):
+                grams = np.frombuffer(data, "<u8")
+                if not away:
+                    found += similar()
+                    # A repeated row sends the same pieces again.
+                    if piece == 0:
+                        own = grams
+                    elif len(own) == piece * PIECE:
+                        own = np.append(own, grams)
+                    group, size, guest = (a, part), n, None
+                    continue
+                if guest != (b, n):
+                    found += similar()
+                    guest, both, seen = (b, n), 0, -1
+                if piece > seen:
+                    at = np.minimum(np.searchsorted(own, grams), len(own) - 1)
+                    both, seen = both + int((own[at] == grams).sum()), piece
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+        last = similar()
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in last], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-def _joined_twice(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-    """The pairs (a, b) with ``column`` of either set."""
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-    return pairs.select("a", "b", f"{column}_a", f"{column}_b")
+    return run, "a long, b long"
 
 
-def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of sets that are similar enough; each pair is verified once."""
-    n, n2 = F.col("n").cast("long"), F.col("n2").cast("long")
+def _close_pairs(sets: DataFrame, pairs: DataFrame, known: DataFrame | None, percent: int) -> DataFrame:
+    """The pairs (a, b), the smaller set first, that pass all filters and are not ``known``."""
+    n, n2 = F.shiftright("at", 32), F.shiftright("at2", 32)
     # From the first n-gram that both share on, at most this many can be common.
-    most = F.least(n - F.col("place"), n2 - F.col("place2"))
+    most = F.least(n - F.col("at").bitwiseAND(2**32 - 1), n2 - F.col("at2").bitwiseAND(2**32 - 1))
     close = (100 * F.least(n, n2) >= percent * F.greatest(n, n2)) & ((100 + percent) * most >= percent * (n + n2))
-    pairs = pairs.where(close).select(F.least("set_id", "set_id2").alias("a"), F.greatest("set_id", "set_id2").alias("b")).distinct()
-    pairs = stored(_joined_twice(pairs, sets, "summary").mapInArrow(*_suffix_filter(percent)), "pairs")
-    needed = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi")
-    grams = docs.join(needed.select("doc_id"), "doc_id", "left_semi").select("text").mapInArrow(*_sets(words))
-    return stored(_joined_twice(pairs, stored(grams, "ngram-sets"), "grams").mapInArrow(*_verify(percent)), "links")
-
+    one, two = F.struct(n, "set_id"), F.struct(n2, "set_id2")
+    pairs = pairs.where(close).select(F.when(one < two, F.col("set_id")).otherwise(F.col("set_id2")).alias("a"),
+                                      F.when(one < two, F.col("set_id2")).otherwise(F.col("set_id")).alias("b")).distinct()
+    if known is not None:
+        pairs = pairs.join(known, ["a", "b"], "left_anti")
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("summary").alias(f"summary_{side}")), side)
+    return stored(pairs.select("a", "b", "summary_a", "summary_b").mapInArrow(*_suffix_filter(percent)), "pairs")
 
-def linked_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` of each row of ``documents`` (``doc_id``, ``text``).
 
-    ``component_id`` is the smallest ``doc_id`` that links lead to, the row's
-    own included. A text without words, or NULL, has no n-grams and no links.
-    A row without a ``doc_id`` is kept, and neither links nor is linked.
-    Repeated rows stay and share a component. Other columns are ignored.
-    """
+def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) of sets that are similar enough."""
+    parts = pairs.groupBy("a").agg(F.expr(f"1 + count(*) div {MEMBERS}").alias("parts"))
+    guests = pairs.join(parts, "a").select(F.col("b").alias("set_id"), "a", F.pmod(F.xxhash64("b"), "parts").alias("part"))
+    hosts = parts.select(F.col("a").alias("set_id"), "a", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"))
+    visits = guests.unionByName(hosts).groupBy("set_id").agg(F.collect_list(F.struct("a", "part")).alias("visits"))
+    # Stored, so that Spark knows its size when it plans the join with the texts.
+    visits = stored(visits.join(sets.select("set_id", "first"), "set_id").select("set_id", "first.*", "visits"), "visits")
+    same = docs["text_hash"].eqNullSafe(visits["text_hash"]) & docs["doc_id"].eqNullSafe(visits["doc_id"])
+    pieces = docs.join(visits, same).select("set_id", "visits", "text").mapInArrow(*_travelling(words))
+    pieces = pieces.repartition("a", "part").sortWithinPartitions("a", "part", "guest", "b", "piece")
+    return stored(pieces.mapInArrow(*_verify(percent)), "links")
+
+
+def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(doc_id, text_hash, n, group)`` of each row; ``group`` is NULL where a text has no words."""
     spark = documents.sparkSession
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     counts = np.zeros(SKETCH, np.int64)
     found = docs.select("text").mapInArrow(*_sketch(words)).groupBy("bucket").agg(F.sum("rows").alias("rows")).toPandas()
     counts[found["bucket"]] = found["rows"]
@@ -208,46 +247,60 @@ def linked_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCE
     split = F.lit(1 + int(_own_rows(counts).max()) // GROUP_ROWS)
     counts = spark.sparkContext.broadcast(counts)
     profiles = stored(docs.mapInArrow(*_profiles(words)), "ngram-profiles")
-    known = docs.where("doc_id is not null")
-    sets = profiles.where("doc_id is not null and set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("summary").alias("summary"))
+    sets = profiles.where("set_id is not null").groupBy("set_id").agg(
+        F.min(F.struct("text_hash", "doc_id")).alias("first"), F.first("summary").alias("summary"))
 
     def with_leader(rows: DataFrame, *order) -> DataFrame:
         first = Window.partitionBy("gram", "part").orderBy(*order, "set_id")
         return rows.withColumns({f"{c}2": F.first(c).over(first) for c in rows.columns if c not in ("gram", "part")})
 
-    prefixes = known.select("text").mapInArrow(*_prefixes(words, percent, counts))
-    led = stored(with_leader(prefixes, "n").where("set_id <> set_id2 or part > 0"), "prefixes")
+    size = F.shiftright("at", 32)
+    prefixes = docs.select("text").mapInArrow(*_prefixes(words, percent, counts))
+    led = stored(with_leader(prefixes, size).where("set_id <> set_id2 or part > 0"), "prefixes")
     # The leaders of a split n-gram's parts meet in one more group.
     heads = led.where("part > 0 and set_id = set_id2").withColumn("part", F.lit(0).cast("long")).select(*prefixes.columns).distinct()
-    pairs = led.where("set_id <> set_id2").unionByName(with_leader(heads, "n").where("set_id <> set_id2"))
-    side = pairs.select("gram", F.col("set_id2").alias("set_id"), F.col("n2").alias("n"), F.col("place2").alias("place"))
-    shared = stored(pairs.select(*side.columns).unionByName(side).distinct(), "shared")
-    links = _linked(known, sets, pairs, words, percent)
+    pairs = led.where("set_id <> set_id2").unionByName(with_leader(heads, size).where("set_id <> set_id2"))
+    side = pairs.select("gram", F.col("set_id2").alias("set_id"), F.col("at2").alias("at"))
+    shared = pairs.select(*side.columns).unionByName(side).distinct()
+    known = _close_pairs(sets, pairs, None, percent)
+    links = _linked(docs, sets, known, words, percent)
     for turn in range(1, LEADERS + 1):
-        labels = stored(connected_components(None, links.toDF("src", "dst")), "labels")
-        labelled = shared.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").select(
-            *shared.columns, F.coalesce("component", "set_id").alias("label"))
-        if turn == LEADERS:
+        labels = stored(connected_components(None, links.toDF("src", "dst")), "labels").withColumnRenamed("id", "set_id")
+        labelled = shared.join(labels, "set_id", "left").select(*side.columns, F.coalesce("component", "set_id").alias("label"))
+        groups = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("rows"))
+        # Groups that still hold several components are all that is left to do.
+        shared = stored(labelled.join(groups.where("low <> high").select("gram", "low", "rows"), "gram"), "apart")
+        left = shared.agg(F.count(F.lit(1)).alias("rows"), F.sum("rows").alias("pairs")).first()
+        if not left["rows"]:
             break
-        led = with_leader(labelled.withColumn("part", F.pmod(F.xxhash64("set_id", F.lit(-turn)), split)), F.xxhash64("set_id", F.lit(turn)))
-        apart = led.where("label <> label2")
-        if apart.isEmpty():
+        if turn == LEADERS or left["pairs"] <= PAIRS_A_ROW * left["rows"]:
+            other = shared.select("gram", *(F.col(c).alias(f"{c}2") for c in ("set_id", "at", "label")))
+            pairs = shared.where("label <> low").join(other, "gram").where("label <> label2")
+        else:
+            led = shared.withColumn("part", F.pmod(F.xxhash64("set_id", F.lit(-turn)), split))
+            pairs = with_leader(led, F.xxhash64("set_id", F.lit(turn))).where("label <> label2")
+        new = _close_pairs(sets, pairs, known, percent)
+        known, links = known.unionByName(new), links.unionByName(_linked(docs, sets, new, words, percent))
+        if turn == LEADERS or left["pairs"] <= PAIRS_A_ROW * left["rows"]:
+            labels = connected_components(None, links.toDF("src", "dst")).withColumnRenamed("id", "set_id")
             break
-        links = links.unionByName(_linked(known, sets, apart, words, percent))
-
-    mixed_groups = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    if not mixed_groups.isEmpty():
-        rest = stored(labelled.join(mixed_groups.select("gram", "low"), "gram"), "apart")
-        other = rest.select("gram", *(F.col(c).alias(f"{c}2") for c in ("set_id", "n", "place", "label")))
-        links = links.unionByName(_linked(known, sets, rest.where("label <> low").join(other, "gram").where("label <> label2"), words, percent))
-        labels = connected_components(None, links.toDF("src", "dst"))
-    grouped = profiles.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
-        "group", F.coalesce("component", "set_id"))
+        shared = shared.select(*side.columns)
+    return profiles.join(labels, "set_id", "left").select("doc_id", "text_hash", "n", F.coalesce("component", "set_id").alias("group"))
+
+
+def linked_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` of each row of ``documents`` (``doc_id``, ``text``).
+
+    ``component_id`` is the smallest ``doc_id`` that links lead to, the row's
+    own included. A text without words, or NULL, has no n-grams and no links.
+    A row without a ``doc_id`` links like any other; its group may have no
+    ``component_id``. Repeated rows stay and share a component. Other columns
+    are ignored.
+    """
+    grouped = _grouped(documents, words, percent)
     least = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "group", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id")).alias("component_id"))
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,10 +309,18 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest ``doc_id``.
+    """One document of each near-duplicate group: the one with the smallest ``doc_id``, NULL last.
 
-    Rows without a ``doc_id`` stay.
+    Texts without words are in no group. Of rows that agree in ``doc_id`` and
+    text, one stays.
     """
-    groups = linked_groups(documents, words, percent)
-    drop = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(drop, "doc_id", "left_anti")
+    key = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash")
+    rows = stored(_grouped(documents, words, percent).groupBy("doc_id", "text_hash", "group").agg(F.count(F.lit(1)).alias("n")), "grouped")
+    first = rows.where("group is not null").groupBy("group").agg(F.min(key).alias("first"))
+    # What becomes of a row that does not simply stay.
+    fates = rows.join(first, "group", "left").withColumn("dropped", F.coalesce(F.col("first") != key, F.lit(False))).where("dropped or n > 1")
+    fates = stored(fates.select(F.struct("doc_id", "text_hash").alias("key"), "dropped"), "not-kept")
+    row = documents.select(F.struct("*").alias("row"), F.struct(F.col("doc_id").cast("long").alias("doc_id"),
+                                                               F.xxhash64("text").alias("text_hash")).alias("key"))
+    once = row.join(fates.where("not dropped"), "key", "left_semi").dropDuplicates(["key"])
+    return row.join(fates, "key", "left_anti").unionByName(once).select("row.*")

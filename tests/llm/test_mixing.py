@@ -3,21 +3,37 @@
 import numpy as np
 import pytest
 
+from adlens.llm import mixing
 from adlens.llm.mixing import in_mixed_order, mixed, schedule
 
 
 def test_no_source_strays_a_whole_block():
-    for weights in ([1], [3, 1], [5, 3, 2], [333, 1, 1, 40, 625], [7] * 13):
-        weights = np.array(weights)
-        ran = np.cumsum(schedule(weights)[:, None] == np.arange(len(weights)), 0)
-        ideal = np.arange(1, weights.sum() + 1)[:, None] * weights / weights.sum()
-        assert (np.abs(ran - ideal) < 1).all() and (ran[-1] == weights).all()
+    for weights in ([1], [3, 1], [333, 1, 1, 40, 625], [7] * 13, [np.pi, np.e, 0.001, 30], np.array([3e4, 8e3, 900, 400, 77]) ** 0.9):
+        weights = np.array(weights) / np.sum(weights)
+        slots = schedule(weights, np.maximum(weights * 100_000, 1).astype(int))
+        ran = np.cumsum(slots[:, None] == np.arange(len(weights)), 0)
+        assert len(slots) > 90_000
+        assert (np.abs(ran - np.arange(1, len(slots) + 1)[:, None] * weights) < 1).all()
+
+
+def test_blocks_grow_with_the_mixture(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOTS", 50)
+    docs = spark.range(1000).selectExpr("id AS doc_id", "IF(id % 4 = 0, 'a', 'b') AS source")
+    got = mixed(docs, {"a": 1, "b": 3}, 1).collect()
+    assert {r.doc_id for r in got} == set(range(1000)) and len({r.mix_position for r in got}) == len(got) < 1060
+
+
+def test_every_row_plays_where_the_plain_schedule_puts_it(spark):
+    rows = [(k, "ab"[k % 3 == 0]) for k in range(90)]
+    got = mixed(spark.createDataFrame(rows, "doc_id long, source string"), {"a": 2, "b": 1}, 1).collect()
+    slots = schedule(np.array([2, 1]), np.array([60, 30]))
+    assert ["ab"[s] for s in slots] == [r.source for r in sorted(got, key=lambda r: r.mix_position)]
 
 
 def test_every_row_plays_and_stretches_hold_their_shares(spark):
     rows = [(k, "big" if k % 10 else "small" if k % 20 else None) for k in range(2000)]
-    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, source string, slots string")
-    got = sorted(mixed(docs, {"big": 2, "small": 1, None: 1}, 4).collect(), key=lambda r: r.mix_position)
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, source string, slot string, mix_position int")
+    got = sorted(mixed(docs.drop("mix_position"), {"big": 2, "small": 1, None: 1}, 4).collect(), key=lambda r: r.mix_position)
     assert {r.doc_id for r in got} == set(range(2000))
     assert len({r.mix_position for r in got}) == len(got)
     assert sum(r.mix_epoch == 0 for r in got) == 2000

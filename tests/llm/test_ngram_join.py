@@ -2,6 +2,7 @@
 
 import random
 
+from adlens.llm import ngram_join
 from adlens.llm.ngram_join import linked_groups, without_near_duplicates
 
 
@@ -42,10 +43,10 @@ def made_up_texts(seed):
 
 
 def test_same_groups_as_comparing_every_pair(spark):
-    for seed in (1, 2):
-        rows = list(enumerate(made_up_texts(seed), 100))
-        got = linked_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-        assert sorted(map(tuple, got)) == brute(rows)
+    long = [f"v{k}" for k in range(3000)]  # sets of several pieces
+    rows = list(enumerate([*made_up_texts(1), " ".join(long), " ".join(long[:2500]), " ".join(long[900:])], 100))
+    got = linked_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == brute(rows)
 
 
 def test_odd_rows(spark):
@@ -56,10 +57,21 @@ def test_odd_rows(spark):
     assert linked_groups(docs.limit(0)).collect() == []
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 4, 6, 7, 8, 9, 11]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 6, 7, 8, 9, 11]
 
 
-def test_rows_without_an_id_stay_alone(spark):
-    docs = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (None, None)], "doc_id long, text string")
-    assert sorted(map(tuple, linked_groups(docs).collect()), key=str) == [(3, 2, 3), (None, 0, None), (None, 2, None)]
-    assert without_near_duplicates(docs).count() == 3
+def test_one_row_of_each_group_stays(spark):
+    rows = [(None, "a b c d e f", 1), (3, "a b c d e f", 2), (None, None, 3), (None, "g h i j k l", 4), (None, "g h i j k l", 5),
+            (7, "m n o p q r", 6), (7, "m n o p q r", 6), (7, "m n o p q r", 6), (7, "s t u v w x", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int")
+    assert sorted(map(tuple, linked_groups(docs.limit(3)).collect()), key=str) == [(3, 2, 3), (None, 0, None), (None, 2, 3)]
+    assert sorted(r.key for r in without_near_duplicates(docs).collect()) in ([2, 3, 4, 6, 7], [2, 3, 5, 6, 7])
+
+
+def test_split_groups_and_many_leaders_find_the_same(spark, monkeypatch):
+    """With small limits, sets meet in several parts and groups are led in turns."""
+    for name, value in {"PAIRS_A_ROW": 0, "MEMBERS": 2}.items():
+        monkeypatch.setattr(ngram_join, name, value)
+    rows = list(enumerate(made_up_texts(3), 100))
+    got = linked_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == brute(rows)
