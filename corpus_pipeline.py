@@ -40,8 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def write_token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Write token files in the order in which ``docs`` is stored, and return their document table."""
     try:
-        stored = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
-        order = [F.col("file"), F.col("row")]
+        # Spark numbers its part files; past 99,999 of them their names no longer sort.
+        part = F.expr("try_cast(regexp_extract(_metadata.file_name, 'part-([0-9]+)', 1) AS BIGINT)")
+        stored = docs.select("doc_id", "text", part.alias("part"), F.col("_metadata.file_name").alias("file"),
+                             F.col("_metadata.row_index").alias("row"))
+        order = [F.col("part"), F.col("file"), F.col("row")]
     except AnalysisException:  # not read from files: no stored order
         stored, order = docs, None
     path = scratch_path(spark, "tokens")
