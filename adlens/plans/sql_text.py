@@ -92,6 +92,10 @@ PRIMARY_ID_SQL = "COALESCE(" + ", ".join(
 LINKING_IDS_SQL = "list_filter([" + ", ".join(
     f"CASE WHEN {nonblank_sql(c)} THEN '{p}' || {c} END" for c, p in ID_LINKING) + "], lambda x: x IS NOT NULL)"
 
+# The event's time; DuckDB's cast refuses dates that do not exist.
+EVENT_TIME_SQL = (r"CASE WHEN regexp_full_match(translate(requestdate, '/', '-'), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') "
+                  "THEN TRY_CAST(translate(requestdate, '/', '-') AS TIMESTAMP) END")
+
 APP_DICT_LOAD0 = rf"""
 SELECT f[5] AS appid, max(f[2]) AS appname
 FROM (SELECT string_split(line, chr(9)) AS f FROM app_dict_lines WHERE load_id = 0)
