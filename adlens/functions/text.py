@@ -58,15 +58,20 @@ def num_or_zero(c: Column | str) -> Column:
 # log fields) is built with one call per column instead of one per node.
 
 
-def parse_int_sql(expr: str) -> str:
-    """SQL for text to a 32-bit int the way the JDK parses it, else 0.
+def parse_int_or_null_sql(expr: str) -> str:
+    """SQL for text to a 32-bit int the way the JDK parses it, else NULL.
 
     Accepts an optional sign and decimal digits only (full-width digits count
     as digits); padding, a decimal point or a value outside the int range
-    gives 0.
+    gives NULL.
     """
     t = f"translate({expr}, '{_FULL_WIDTH_DIGITS}', '{_ASCII_DIGITS}')"
-    return f"coalesce(CASE WHEN {t} rlike r'{_INT_TEXT}' THEN try_cast({t} AS INT) END, 0)"
+    return f"CASE WHEN {t} rlike r'{_INT_TEXT}' THEN try_cast({t} AS INT) END"
+
+
+def parse_int_sql(expr: str) -> str:
+    """SQL for text to a 32-bit int the way the JDK parses it, else 0."""
+    return f"coalesce({parse_int_or_null_sql(expr)}, 0)"
 
 
 def parse_double_or_null_sql(expr: str) -> str:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.config import checkpoint_dir
@@ -116,3 +116,27 @@ def component_members(vertices: DataFrame, edges: DataFrame, max_rounds: int = M
     labelled = vertices.join(labels, "id")
     members = F.sort_array(F.collect_list(F.struct(*vertices.columns)))
     return labelled.groupBy("component").agg(members.alias("members"))
+
+
+def core_numbers(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """``(id, neighbours, core)`` of every vertex that has a neighbour.
+
+    ``core`` is the greatest k for which the vertex belongs to a set in which
+    everyone has k neighbours. Each vertex starts with its number of neighbours
+    and takes, round by round, the greatest h for which h neighbours have at
+    least h (Lu et al., Nature Communications 2016). A hub's neighbours are
+    counted by value, so no neighbourhood is ever collected.
+    """
+    checkpoint_dir(edges.sparkSession)
+    one_way = _oriented(edges)
+    links = one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
+    cores = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("neighbours")).withColumn("core", F.col("neighbours")).checkpoint()
+    at_least = Window.partitionBy("src").orderBy(F.desc("core"))
+    for _ in range(max_rounds):
+        counts = links.join(cores.select(F.col("id").alias("dst"), "core"), "dst").groupBy("src", "core").agg(F.count(F.lit(1)).alias("n"))
+        lower = counts.select("src", F.least("core", F.sum("n").over(at_least)).alias("h")).groupBy(F.col("src").alias("id")).agg(F.max("h").alias("h"))
+        new = cores.join(lower, "id").select("id", "neighbours", F.least("h", "core").alias("core"), (F.col("h") < F.col("core")).alias("changed")).checkpoint()
+        cores = new.drop("changed")
+        if new.where("changed").isEmpty():
+            return cores
+    raise ComponentsDidNotConverge(f"core numbers did not settle in {max_rounds} rounds")

@@ -103,6 +103,16 @@ def report_app(resolved: DataFrame, rules: str = "core") -> DataFrame:
     return kpi_report(resolved, ["app"], rules)
 
 
+def report_day(log: DataFrame, first: str | None = None, last: str | None = None) -> DataFrame:
+    """KPIs per ``event_day``, from ``first`` to ``last``; events without a day form a group where neither is given.
+
+    On a log that is stored by day, only the days asked for are read.
+    """
+    for kept in [F.col("event_day") >= F.lit(first).cast("date")] * bool(first) + [F.col("event_day") <= F.lit(last).cast("date")] * bool(last):
+        log = log.where(kept)
+    return kpi_report(log, [F.col("event_day")])
+
+
 def filter_province(log: DataFrame, province: str = "云南省") -> DataFrame:
     """Rows whose province equals ``province`` exactly; pushed down to the Parquet scan."""
     return log.where(F.col("provincename") == F.lit(province))

@@ -215,3 +215,20 @@ FROM geo_replies g LEFT JOIN (
   FROM (SELECT DISTINCT body FROM geo_replies WHERE json_valid(body) AND json_type(body) = 'OBJECT')
 ) a ON g.body = a.body
 """
+
+
+def events_near_points(spark: SparkSession, tables_dir: str, radius: float = 1000.0) -> DataFrame:
+    """Events and users within ``radius`` metres of each given place."""
+    return G.events_near_points(read_table(spark, tables_dir, "geo_points"), read_ad_events(spark, tables_dir), radius)
+
+
+# Every place against every event, by the haversine formula.
+EVENTS_NEAR_POINTS_SQL = f"""
+WITH p AS (SELECT DISTINCT point, lon, lat FROM ({_POINT_PARTS}) WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90),
+     e AS (SELECT COALESCE({jdk_double_sql('longing')}, 0.0) AS x, COALESCE({jdk_double_sql('lat')}, 0.0) AS y, {PRIMARY_ID_SQL} AS user_id FROM ad_events),
+     n AS (SELECT p.point, e.user_id FROM p JOIN e ON x BETWEEN 73 AND 135 AND y BETWEEN 3 AND 54
+           AND 2 * 6371000 * asin(least(1, sqrt(sin(radians(y - p.lat) / 2) ** 2 + cos(radians(y)) * cos(radians(p.lat)) * sin(radians(x - p.lon) / 2) ** 2))) <= 1000)
+SELECT p.point, (SELECT count(*) FROM n WHERE n.point = p.point) AS events,
+       (SELECT count(DISTINCT user_id) FROM n WHERE n.point = p.point) AS users
+FROM p
+"""

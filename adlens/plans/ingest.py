@@ -10,7 +10,7 @@ from adlens.config import scratch_path
 from adlens.operators.reports import count_by_location
 from adlens.sources import sinks
 from adlens.schema import LOG_FIELDS
-from adlens.sources.log_text import parse_log, split_log, write_log
+from adlens.sources.log_text import dropped_lines, number_losses, parse_log, split_log, write_log
 from adlens.sources.tables import read_table
 
 
@@ -33,6 +33,13 @@ def ingest_log(spark: SparkSession, tables_dir: str, out_path: str | None = None
     return spark.read.parquet(path)
 
 
+def ingest_losses(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Per number column, the fields that ingest turned into 0. Dropped lines are stored at ``quarantine_path``."""
+    lines = read_table(spark, tables_dir, "log_lines")
+    dropped_lines(lines, "line").write.parquet(quarantine_path or scratch_path(spark, "dropped-lines"))
+    return number_losses(lines, "line")
+
+
 def location_counts_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the raw lines, then write events per province and city as JSON lines.
 

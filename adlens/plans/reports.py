@@ -7,6 +7,7 @@ Each job takes ``(spark, tables_dir)`` and returns a lazy DataFrame. The
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from adlens.functions.labels import device_type_label, os_label
 from adlens.operators import reports as R
 from adlens.operators.joins import resolve_app_for_report
 from adlens.plans.sql_text import (
-    APP_DICT_LOAD0, CORE_MONEY, KPI_CONDITIONS, MERGED_APP_DICT, SQL_IMPRESSIONS, WIN, count_sql, kpi_report_sql,
+    APP_DICT_LOAD0, CORE_MONEY, EVENT_TIME_SQL, KPI_CONDITIONS, MERGED_APP_DICT, SQL_IMPRESSIONS, WIN, count_sql, kpi_report_sql,
     kpi_select_sql, money_sql, text_key,
 )
 from adlens.sources import sinks
 from adlens.sources.dictionaries import merge_app_dict_loads, parse_app_dict, write_dict_snapshot
+from adlens.sources.log_text import write_log_by_day
 from adlens.sources.tables import read_ad_events, read_table
 
 
@@ -141,10 +143,12 @@ GROUP BY 1, 2
 
 def report_location_sql(spark: SparkSession, tables_dir: str, province: str = "云南省",
                         table: str | None = None) -> DataFrame:
-    """Stage the nine SQL-report columns as a catalog table if absent, then report one province from it."""
-    log = read_ad_events(spark, tables_dir)
-    name = table or _stage_name(spark, tables_dir)
-    staged = sinks.stage_log(log, name, refresh=False)
+    """Stage the nine SQL-report columns as a catalog table of this run's own, then report one province from it.
+
+    A ``table`` that is named is replaced, so no run reports what another has staged.
+    """
+    name = table or f"adlens_stage_{uuid.uuid4().hex[:12]}"
+    staged = sinks.stage_log(read_ad_events(spark, tables_dir), name, refresh=True)
     return R.report_location_sql(staged, province)
 
 
@@ -165,6 +169,17 @@ GROUP BY 1, 2
 """
 
 
+def report_day(spark: SparkSession, tables_dir: str, first: str | None = None, last: str | None = None,
+               path: str | None = None) -> DataFrame:
+    """Store the log by event day at ``path``, then report the KPIs per day from ``first`` to ``last`` (``yyyy-MM-dd``)."""
+    path = path or scratch_path(spark, "log-by-day")
+    write_log_by_day(read_ad_events(spark, tables_dir), path)
+    return R.report_day(spark.read.parquet(path), first, last)
+
+
+REPORT_DAY_SQL = kpi_report_sql({"event_day": f"CAST({EVENT_TIME_SQL} AS DATE)"})
+
+
 def stage_log_table(spark: SparkSession, tables_dir: str, refresh: bool = False,
                     table: str | None = None) -> DataFrame:
     """The staging table after the job: created when absent, replaced only on ``refresh``."""
