@@ -10,7 +10,6 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adlens.config import scratch_path
 from adlens.functions.labels import device_type_label, os_label
