@@ -123,10 +123,10 @@ def business_area_tags(cells: DataFrame, cache: DataFrame, key: str) -> DataFram
 
 
 def _valid_pois(replies: DataFrame) -> DataFrame:
-    v = replies_src.reply_variant("body")
-    staged = replies.select(v.alias("__v"))
-    vv = F.col("__v")
-    return staged.where(replies_src.valid_reply(vv)).select(F.explode(replies_src.poi_structs(vv)).alias("poi"))
+    # One expression, not a filter and a projection: Spark would parse the body for each.
+    v = F.col("__v")
+    pois = F.when(replies_src.valid_reply(v), replies_src.poi_structs(v))
+    return replies.select(replies_src.reply_variant("body").alias("__v")).select(F.explode(pois).alias("poi"))
 
 
 def poi_count_by_area(replies: DataFrame) -> DataFrame:

@@ -7,9 +7,12 @@ its smallest vertex. Each step is one ``groupBy().agg(min)`` plus one join, so
 a hub vertex of huge degree is reduced by partial aggregation and its join
 partition is split by adaptive skew handling; no neighbourhood is ever
 collected into one row. It needs O(log^2 n) rounds where label propagation
-needs as many rounds as the graph's diameter. Every round is checkpointed to
-the shared checkpoint folder, which cuts the lineage and lets a lost executor
-be recovered from the last round instead of from the input.
+needs as many rounds as the graph's diameter. Both steps of a round are
+checkpointed to the shared checkpoint folder, which cuts the lineage and lets a
+lost executor be recovered from the last step instead of from the input.
+
+Text IDs are numbered in their own order first. The rounds then shuffle and hash
+integers, and the smallest number of a component is that of its smallest ID.
 """
 
 from __future__ import annotations
@@ -72,13 +75,28 @@ def star_edges(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     checkpoint_dir(edges.sparkSession)
     current = _oriented(edges)
     for rounds in range(1, max_rounds + 1):
-        current = small_star(large_star(current)).checkpoint()
+        current = small_star(large_star(current).checkpoint()).checkpoint()
         if is_star_forest(current):
             log.info("connected components converged after %d rounds", rounds)
             return current
     raise ComponentsDidNotConverge(f"connected components did not converge in {max_rounds} rounds")
 
 
+def _ends(edges: DataFrame) -> DataFrame:
+    """Column ``id``: every vertex of ``edges``, once or more."""
+    ends = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+    return ends.where(F.col("id").isNotNull())
+
+
+def _star_edges_of_texts(edges: DataFrame, max_rounds: int) -> DataFrame:
+    """``star_edges`` for text IDs, run on their numbers."""
+    names = _ends(edges).distinct().orderBy("id").select("id", F.monotonically_increasing_id().alias("n")).checkpoint()
+    src, dst = names.toDF("src", "a"), names.toDF("dst", "b")
+    numbered = edges.where("src <> dst").join(src, "src").join(dst, "dst").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    stars = star_edges(numbered.checkpoint(), max_rounds).toDF("a", "b")
+    return stars.join(src, "a").join(dst, "b").select("src", "dst")
+
+
 def connected_components(vertices: DataFrame | None, edges: DataFrame, max_rounds: int = MAX_ROUNDS,
                          store_input: bool = True) -> DataFrame:
     """``(id, component)`` for every vertex and edge endpoint; component = smallest ID reachable.
@@ -94,14 +112,12 @@ def connected_components(vertices: DataFrame | None, edges: DataFrame, max_round
     distinct_edges = edges.select("src", "dst").distinct()
     if store_input:
         distinct_edges = distinct_edges.checkpoint()
-    stars = star_edges(distinct_edges, max_rounds)
-    labels = stars.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionByName(
-        stars.select(F.col("dst").alias("id"), F.col("dst").alias("component"))).distinct()
-    ends = distinct_edges.select(F.col("src").alias("id")).unionByName(distinct_edges.select(F.col("dst").alias("id")))
-    everyone = ends if vertices is None else vertices.select("id").unionByName(ends)
-    everyone = everyone.where(F.col("id").isNotNull()).distinct()
-    joined = everyone.join(labels, "id", "left")
-    return joined.select("id", F.coalesce(F.col("component"), F.col("id")).alias("component"))
+    find = _star_edges_of_texts if dict(edges.dtypes)["src"] == "string" else star_edges
+    labels = find(distinct_edges, max_rounds).toDF("id", "component")
+    ends = _ends(distinct_edges)
+    everyone = ends if vertices is None else vertices.select("id").where("id IS NOT NULL").unionByName(ends)
+    # A component's smallest vertex has no label of its own.
+    return everyone.distinct().join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def component_members(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS,

@@ -50,14 +50,14 @@ def lookup_business_areas(cells: DataFrame, cache: DataFrame) -> DataFrame:
 def geo_cache_misses(cells: DataFrame, cache: DataFrame) -> DataFrame:
     """Cells of ``cells`` the cache lacks, each with its smallest (lon_deg, lat_deg).
 
-    Cells are reduced to one row each before the anti join, so a hot cell
-    costs one partial-aggregate row per task. A cached empty list is a hit.
+    Events are hashed down to one row per cell and longitude; only those that the
+    cache lacks are then compared as pairs. A cached empty list is a hit.
     ``cells`` should hold only rows with a cell (see ``in_box_cells``).
     """
-    first = F.min(F.struct(F.col("lon_deg"), F.col("lat_deg"))).alias("p")
-    per_cell = cells.groupBy("geohash").agg(first)
-    misses = per_cell.join(cache.select("geohash"), "geohash", "left_anti")
-    return misses.select("geohash", F.col("p.lon_deg").alias("lon_deg"), F.col("p.lat_deg").alias("lat_deg"))
+    places = cells.groupBy("geohash", "lon_deg").agg(F.min("lat_deg").alias("lat_deg"))
+    missing = places.join(cache.select("geohash"), "geohash", "left_anti")
+    first = F.min(F.struct("lon_deg", "lat_deg")).alias("p")
+    return missing.groupBy("geohash").agg(first).select("geohash", "p.lon_deg", "p.lat_deg")
 
 
 def attach_component(payload: DataFrame, components: DataFrame, key: str = "id") -> DataFrame:

@@ -29,13 +29,14 @@ def reply_variant(body: Column | str = "body") -> Column:
     """The reply body as VARIANT, or NULL when it is not one valid JSON value.
 
     The parser ignores what follows a first value. The body is therefore parsed
-    as the only item of an array and as a member of an object, which trailing
-    text cannot both survive. An object that repeats a key is not valid.
+    as the first of two items, before a hash of itself: text that ends the array
+    early, or adds items to it, keeps the hash from standing second. An object
+    that repeats a key is not valid.
     """
     text = F.col(body) if isinstance(body, str) else body
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    alone = (F.size(F.try_variant_get(items, "$", _ARRAY)) == 1) & member.isNotNull()
+    mark = F.xxhash64(text)
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = (F.size(F.try_variant_get(items, "$", _ARRAY)) == 2) & (F.try_variant_get(items, "$[1]", "bigint") == mark)
     return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
 
 

@@ -180,3 +180,15 @@ def test_reply_text_files(spark, tmp_path):
     by_area = {r["businessarea"]: r["ct"] for r in G.poi_count_by_area(replies).collect()}
     assert by_area == {"north": 1}
     assert [r["areas"] for r in R.extract_business_areas(replies).collect()] == [["north", "harbour"], [], ["market"]]
+
+
+def test_only_one_whole_json_value_is_a_reply(spark):
+    bodies = ['{"a":1}', ' {"a":1}\n', "1, 2", "1] x", '{"a":1} x', "", "  ", "1,", "1],[2", '{"a":1}}', '{"a":1,"a":2}', None]
+    got = _replies(spark, bodies).select(R.reply_variant("body").cast("string").alias("v")).collect()
+    assert [r.v for r in got] == ['{"a":1}', '{"a":1}'] + [None] * 10
+
+
+def test_cache_miss_names_the_smallest_place_of_its_cell(spark):
+    cells = spark.createDataFrame([("a", 2.0, 1.0), ("a", 1.0, 9.0), ("a", 1.0, 8.0), ("b", 1.0, 1.0)], "geohash string, lon_deg double, lat_deg double")
+    cache = spark.createDataFrame([("b", [])], "geohash string, areas array<string>")
+    assert [tuple(r) for r in geo_cache_misses(cells, cache).collect()] == [("a", 1.0, 8.0)]

@@ -117,3 +117,9 @@ EDGE_LISTS = st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), max_siz
 def test_random_graphs_match_union_find(spark, edges, extra_vertices):
     got = _labels(spark, extra_vertices, edges)
     assert got == _union_find(extra_vertices, edges)
+
+
+def test_text_ids_are_labelled_by_the_smallest_text(spark):
+    edges = [("b", "é"), ("é", "10"), ("9", "Z"), ("9", "9"), ("lone", "lone"), ("b", None), ("10", "b"), ("10", "b")]
+    got = _labels(spark, ["x", None, "b"], edges, "string")
+    assert got == {"b": "10", "é": "10", "10": "10", "9": "9", "Z": "9", "lone": "lone", "x": "x"}
