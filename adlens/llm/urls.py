@@ -3,6 +3,10 @@
 Host names run words together. A unigram model of page text splits them at the
 most likely places (Viterbi), and a multinomial naive Bayes model scores host
 and path words. It learns from the URLs that the rules decide.
+
+Each distinct host label is split once, with the counts of the words inside it.
+Each distinct host and path is scored once, from its words' weights. Counts and
+weights are joined, whatever their number.
 """
 
 from __future__ import annotations
@@ -10,19 +14,18 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm.batches import stored
 from adlens.sources.tables import read_table
 
 #: Host with path prefix, and what it decides; the longest that fits wins.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: The most frequent words of page text that the splitter knows, and URL words that the classifier knows.
-LEXICON = 100_000
-FEATURES = 100_000
+#: The longest word looked for in a host: no part of a host name between dots may be longer.
+LONGEST = 63
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -40,19 +43,16 @@ def parsed(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
 
 
 class Splitter:
-    """Splits a name into the words that make it most likely."""
+    """Splits a name into the words that make it most likely; ``total`` counts all words, also those left out of ``counts``."""
 
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) + 1
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        total = (sum(counts.values()) if total is None else total) + 1
         self.cost = {w: math.log(total / n) for w, n in counts.items()}
         self.longest = max(map(len, counts), default=1)
         #: An unknown letter costs more than any known word.
         self.unknown = math.log(total) + 5
-        self.seen: dict[str, list[str]] = {}
 
     def split(self, name: str) -> list[str]:
-        if name in self.seen:
-            return self.seen[name]
         best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             options = ((best[at][0] + self.cost[name[at:end]], at) for at in range(max(0, end - self.longest), end) if name[at:end] in self.cost)
@@ -61,73 +61,71 @@ class Splitter:
         while end:
             words.append(name[best[end][1]:end])
             end = best[end][1]
-        if len(self.seen) >= 100_000:
-            self.seen.clear()
-        self.seen[name] = words[::-1]
-        return self.seen[name]
-
-
-def url_words(splitter: Splitter, host: str, path: str) -> list[str]:
-    """Words of the host, marked as such, and of the path; a number counts by its length."""
-    names = [w for label in re.findall(r"[^.\-_]+", host) for w in splitter.split(label)]
-    return [f"host:{w}" for w in names] + [re.sub(r"^\d+$", lambda m: f"{len(m[0])} digits", w) for w in re.findall(r"[^/.\-_+%]+", path.lower())]
-
+        return words[::-1]
 
-class Bayes(NamedTuple):
-    """Log odds of block against allow: before any word, and of each word."""
 
-    prior: float
-    words: dict[str, float]
-
-    def blocks(self, words: list[str]) -> float:
-        return self.prior + sum(self.words.get(w, 0.0) for w in words)
-
-
-def train_splitter(pages: DataFrame, size: int = LEXICON) -> Splitter:
-    """Count the words of all page texts (tags left out) and keep the ``size`` most frequent ones."""
+def page_words(pages: DataFrame) -> DataFrame:
+    """``(word, n)``: how often each word occurs in all page texts, tags left out."""
     text = F.regexp_replace(F.coalesce("html", F.lit("")), r"<[^>]*>", " ")
     words = pages.select(F.explode(F.split(F.lower(text), r"[^\p{L}\p{N}]+")).alias("word")).where("word <> ''")
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "word").limit(size)
-    return Splitter({r.word: r.n for r in counts.collect()})
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
 
+def split_labels(labels: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(label, words)`` for distinct non-empty texts ``label``, by the ``(word, n)`` of ``counts``."""
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # Labels that share a hash only see each other's words, which they do not contain.
+    begun = labels.select("label", F.explode(F.expr("sequence(1, length(label))")).alias("at")).selectExpr(
+        "xxhash64(label) AS hash", f"substr(label, at, {LONGEST}) AS rest")
+    inside = begun.select("hash", "rest", F.explode(F.expr("sequence(1, length(rest))")).alias("size")).selectExpr("hash", "left(rest, size) AS word")
+    known = inside.distinct().join(counts, "word").groupBy("hash").agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("known"))
 
-def train_bayes(urls: DataFrame, splitter: Splitter, size: int = FEATURES) -> Bayes:
-    """Count words of all URLs that a rule decides. With one verdict among them, or none, words say nothing."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(w, d) for h, p, d in zip(*(batch.column(c).to_pylist() for c in ("host", "path", "decided"))) for w in ["", *url_words(splitter, h, p)]]
-            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in rows], pa.string()), pa.array([d for _, d in rows], pa.string())], names=["word", "decided"])
+            words = [Splitter(dict(k or ()), total).split(x) for x, k in zip(batch["label"].to_pylist(), batch["known"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["label"], pa.array(words, pa.list_(pa.string()))], names=["label", "words"])
 
-    words = urls.where("decided is not null").select("host", "path", "decided").mapInArrow(run, "word string, decided string")
-    counts = words.groupBy("word").agg(F.count_if(F.col("decided") == "block").alias("block"), F.count_if(F.col("decided") == "allow").alias("allow"))
-    rows = {r.word: (r.block, r.allow) for r in counts.orderBy(F.col("word") != "", F.desc(F.col("block") + F.col("allow")), "word").limit(size + 1).collect()}
-    block, allow = rows.pop("", (0, 0))  # one empty word for each URL
-    if not block or not allow:
-        return Bayes(1.0 if block else -1.0, {})
-    all_block, all_allow = (sum(x[k] for x in rows.values()) + len(rows) for k in (0, 1))
-    return Bayes(math.log(block / allow), {w: math.log((b + 1) / all_block * all_allow / (a + 1)) for w, (b, a) in rows.items()})
+    return labels.withColumn("hash", F.xxhash64("label")).join(known, "hash", "left").select("label", "known").mapInArrow(run, "label string, words array<string>")
+
+
+def url_words(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(part, name, word, block, allow)``: each word of each distinct host and path, as often as it stands there.
+
+    ``block`` and ``allow`` count the URLs with that host or path that a rule
+    decides so. A number in a path counts by its length.
+    """
+    decided = [F.count_if(F.coalesce(F.col("decided") == d, F.lit(False))).alias(d) for d in ("block", "allow")]
+    hosts, paths = (urls.groupBy(F.col(part).alias("name")).agg(*decided) for part in ("host", "path"))
+    labels = hosts.select("*", F.explode(F.expr(r"regexp_extract_all(name, '[^._-]+', 0)")).alias("label"))
+    split = split_labels(labels.select("label").distinct(), counts)
+    in_hosts = labels.join(split, "label").select(F.lit("host").alias("part"), "name", F.explode("words").alias("word"), "block", "allow")
+    in_paths = paths.select(F.lit("path").alias("part"), "name", F.explode(F.expr(r"regexp_extract_all(lower(name), '[^/._+%-]+', 0)")).alias("word"), "block", "allow")
+    number = F.concat(F.length("word").cast("string"), F.lit(" digits"))
+    return in_hosts.unionByName(in_paths.withColumn("word", F.when(F.col("word").rlike(r"^\p{Nd}+$"), number).otherwise(F.col("word"))))
 
 
 def judged(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """``(page_id, host, path, rule, verdict, block_odds)`` of each row of ``pages`` (``page_id``, ``url``, ``html``).
 
     ``verdict`` is the rule's, or else ``block`` where the model's log odds are
-    above 0. A NULL or malformed URL has no words and gets the more common verdict.
+    above 0. A NULL or malformed URL has no words and gets the more common
+    verdict. So does every URL where the rules decide none, or all alike.
     """
     urls = parsed(pages, rules)
-    splitter = train_splitter(pages)
-    model = train_bayes(urls, splitter)
-    spark = pages.sparkSession
-    both = spark.sparkContext.broadcast((splitter, model))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, model = both.value
-        for batch in batches:
-            odds = [model.blocks(url_words(splitter, h, p)) for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())]
-            yield batch.append_column("block_odds", pa.array(odds, pa.float64()))
-
-    kind = dict(urls.dtypes)["page_id"]
-    scored = urls.mapInArrow(run, f"page_id {kind}, host string, path string, rule string, decided string, block_odds double")
+    block, allow = urls.agg(*(F.count_if(F.coalesce(F.col("decided") == d, F.lit(False))) for d in ("block", "allow"))).first()
+    if block and allow:
+        words = stored(url_words(urls, stored(page_words(pages), "page-words")), "url-words")
+        seen = words.groupBy("part", "word").agg(F.sum("block").alias("b"), F.sum("allow").alias("a")).where("a + b > 0")
+        all_block, all_allow = seen.agg(*(F.coalesce(F.sum(c), F.lit(0)) + F.count(F.lit(1)) for c in ("b", "a"))).first()
+        weights = seen.select("part", "word", F.log((F.col("b") + 1) / (F.col("a") + 1) * (all_allow / max(all_block, 1))).alias("weight"))
+        odds = words.join(weights, ["part", "word"]).groupBy("part", "name").agg(F.sum("weight").alias("odds"))
+        for part in ("host", "path"):
+            urls = urls.join(odds.where(F.col("part") == part).select(F.col("name").alias(part), F.col("odds").alias(f"{part}_odds")), part, "left")
+        # Rounded, as sums of the same weights in another order differ in their last digits.
+        odds = F.round(math.log(block / allow) + F.coalesce("host_odds", F.lit(0.0)) + F.coalesce("path_odds", F.lit(0.0)), 9)
+    else:
+        odds = F.lit(1.0 if block else -1.0)
+    scored = urls.withColumn("block_odds", odds)
     verdict = F.coalesce("decided", F.when(F.col("block_odds") > 0, "block").otherwise("allow"))
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "block_odds")
 

@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+from collections import Counter
 from itertools import combinations
 
 from adlens.llm.urls import Splitter, judged, parsed
@@ -40,3 +42,23 @@ def test_words_of_decided_urls_decide_the_rest(spark):
     verdicts = {r.page_id: r.verdict for r in got}
     assert len(got) == len(pages) and (verdicts[900], verdicts[901]) == ("allow", "block")
     assert judged(docs.limit(0)).collect() == []
+
+
+def test_odds_match_a_count_in_python(spark):
+    rng = random.Random(8)
+    words = ["garden", "gar", "den", "é", "a", "poker", "pok", "er", "rare"]
+    pages = [(k, f"http://{''.join(rng.choices(words, k=2))}-{rng.choice(words)}.{rng.choice(['com', 'org', 'net'])}{rng.choice(['/fr/', '/de/', '/', ''])}{rng.choice(['X', '12', 'x+y%'])}",
+              " ".join(rng.choices(words, k=9))) for k in range(150)]
+    pages += [(200, None, None), (201, "http://" + "poker" * 400 + ".net/", "<b>Unique</b>"), (202, "http://unique.net/X", None), (202, "http://unique.net/X", None)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    splitter = Splitter(Counter(w for *_, html in pages for w in re.sub("<[^>]*>", " ", html or "").lower().split()))
+    urls = {r.page_id: r for r in parsed(frame).collect()}
+    of = {k: [("host", w) for label in re.findall(r"[^._-]+", r.host) for w in splitter.split(label)]
+          + [("path", f"{len(w)} digits" if w.isdigit() else w) for w in re.findall(r"[^/._+%-]+", r.path.lower())] for k, r in urls.items()}
+    seen = {d: Counter(w for k, *_ in pages if urls[k].decided == d for w in of[k]) for d in ("block", "allow")}
+    n = {d: sum(urls[k].decided == d for k, *_ in pages) for d in seen}
+    known = set(seen["block"]) | set(seen["allow"])
+    total = {d: sum(c.values()) + len(known) for d, c in seen.items()}
+    chance = lambda w, d: (seen[d][w] + 1) / total[d]
+    expected = sorted((k, round(math.log(n["block"] / n["allow"]) + sum(math.log(chance(w, "block") / chance(w, "allow")) for w in of[k] if w in known), 6)) for k, *_ in pages)
+    assert sorted((r.page_id, round(r.block_odds, 6)) for r in judged(frame).collect()) == expected
