@@ -28,8 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.config import scratch_path
-from adlens.llm.batches import slices, utf8
-from adlens.llm.ngram_join import word_hashes
+from adlens.llm.batches import slices, utf8, word_hashes
 from adlens.llm.subwords import encoder as encoder_of
 from adlens.llm.subwords import tokenizer_json
 from adlens.sources.tables import read_table
@@ -287,7 +286,7 @@ def count_words(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for part in slices(batches, "text"):
-            held.append(word_hashes(utf8(part.column("text")))[0])
+            held.append(word_hashes([t.lower() for t in utf8(part.column("text"))])[0])
             size += len(held[-1])
             if size > 2_000_000:
                 yield summed(held)
@@ -346,7 +345,7 @@ def language_scores(documents: DataFrame, training: Column, tokenizer: str | Non
         definition, common, times = sent.value
         encoder, logs = encoder_of(definition), np.log10(times + 0.5)
         for part in slices(batches, "text"):
-            hashes, bounds = word_hashes(utf8(part.column("text")))
+            hashes, bounds = word_hashes([t.lower() for t in utf8(part.column("text"))])
             hashes = hashes.view(np.int64)
             at = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))
             found = common[at] == hashes if len(common) else np.zeros(len(hashes), bool)
