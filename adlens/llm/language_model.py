@@ -46,8 +46,10 @@ SINGLES, CLASSES = 48, 128
 BINS = 64
 #: How many sightings the share without regard to the class before counts for.
 PRIOR = 20
-#: Words whose counts every task holds.
+#: At most so many words have counts that every task holds.
 COMMON_WORDS = 1 << 18
+#: Ids that are counted at once.
+HELD = 1 << 20
 
 
 class Net(NamedTuple):
@@ -61,8 +63,6 @@ class Net(NamedTuple):
     hidden: np.ndarray
     hidden_shift: np.ndarray
     out: np.ndarray
-    out_hidden: np.ndarray
-    out_shift: np.ndarray
     classes: np.ndarray
     share: np.ndarray
 
@@ -78,13 +78,22 @@ def _after(ids: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
     return ids[1:] * groups + group[ids[:-1]]
 
 
-def _counter(keys: Callable[[np.ndarray], np.ndarray], length: int) -> Callable[[Iterator[np.ndarray]], np.ndarray]:
-    """Counts how often each number below ``length`` is among the keys of joined ids."""
-    def run(parts: Iterator[np.ndarray]) -> np.ndarray:
-        total = np.zeros(length)
+#: Places in an array, each once, and what to add there.
+Part = tuple[np.ndarray, np.ndarray]
+
+
+def _counter(keys: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[np.ndarray]], Iterator[Part]]:
+    """Counts how often each number is among the keys of joined ids."""
+    def run(parts: Iterator[np.ndarray]) -> Iterator[Part]:
+        held, size = [], 0
         for ids in parts:
-            total += np.bincount(keys(ids), minlength=length)
-        return total
+            held.append(keys(ids))
+            size += len(ids)
+            if size > HELD:
+                yield np.unique(np.concatenate(held), return_counts=True)
+                held, size = [], 0
+        if held:
+            yield np.unique(np.concatenate(held), return_counts=True)
 
     return run
 
@@ -136,11 +145,15 @@ def _attention(net: Net, windows: np.ndarray, first: int) -> tuple:
     looks /= looks.sum(-1, keepdims=True)
     h = (x[:, first:] + looks @ v).reshape(-1, SIZE)
     u = np.maximum(h @ net.hidden + net.hidden_shift, 0)
-    return x, q, k, v, looks, h, u, np.exp(np.clip(h @ net.out + u @ net.out_hidden + net.out_shift, -60, 60))
+    made = np.concatenate([h, u, np.ones((len(h), 1), np.float32)], 1)
+    odds = made @ net.out
+    np.clip(odds, -60, 60, out=odds)
+    return x, q, k, v, looks, made, np.exp(odds, out=odds)
 
 
+#: ``out`` weighs the attended vector, the hidden layer and a constant.
 _SHAPES = {"features": (SIZE, SIZE), "class": (CLASSES, SIZE), "place": (WINDOW, SIZE), "query": (SIZE, SIZE), "key": (SIZE, SIZE), "value": (SIZE, SIZE),
-           "hidden": (SIZE, HIDDEN), "hidden_shift": (HIDDEN,), "out": (SIZE, CLASSES), "out_hidden": (HIDDEN, CLASSES), "out_shift": (CLASSES,)}
+           "hidden": (SIZE, HIDDEN), "hidden_shift": (HIDDEN,), "out": (SIZE + HIDDEN + 1, CLASSES)}
 _ENDS = np.cumsum([int(np.prod(shape)) for shape in _SHAPES.values()])
 
 
@@ -159,14 +172,14 @@ def _slopes(w: dict[str, np.ndarray], windows: np.ndarray, features: np.ndarray,
     seen, targets = windows[:, :-1].ravel(), classes[windows[:, 1:].ravel()]
     own, kinds = features[seen], classes[seen]
     n = _net(w, own, kinds, classes, own)
-    x, q, k, v, looks, h, u, error = _attention(n, np.arange(len(seen)).reshape(-1, WINDOW), 0)
+    x, q, k, v, looks, made, error = _attention(n, np.arange(len(seen)).reshape(-1, WINDOW), 0)
     error /= error.sum(1, keepdims=True)
     error[np.arange(len(targets)), targets] -= 1
     error /= len(targets)
-    g = {"out": h.T @ error, "out_hidden": u.T @ error, "out_shift": error.sum(0)}
-    du = (error @ n.out_hidden.T) * (u > 0)
-    dh = error @ n.out.T + du @ n.hidden.T
-    g |= {"hidden": h.T @ du, "hidden_shift": du.sum(0)}
+    back = error @ n.out.T
+    du = back[:, SIZE:-1] * (made[:, SIZE:-1] > 0)
+    dh = back[:, :SIZE] + du @ n.hidden.T
+    g = {"out": made.T @ error, "hidden": made[:, :SIZE].T @ du, "hidden_shift": du.sum(0)}
     dh = dh.reshape(x.shape)
     dv, dl = looks.transpose(0, 2, 1) @ dh, dh @ v.transpose(0, 2, 1)
     dl = looks * (dl - (looks * dl).sum(-1, keepdims=True)) / np.float32(SIZE**0.5)
@@ -201,22 +214,22 @@ def _learned(sums: Callable[..., np.ndarray], size: int, steps: int) -> Net:
     """Train on ids below ``size``, the last of which opens and closes each text.
 
     ``sums(run, length, tasks)`` applies ``run`` to the joined ids of each part
-    of the corpus, of at most ``tasks`` parts, and adds up the arrays of
-    ``length`` numbers that it returns.
+    of the corpus, of at most ``tasks`` parts, and adds up all that it returns
+    in an array of ``length`` numbers.
     """
-    count = sums(_counter(lambda ids: ids[1:], size), size)
+    count = sums(_counter(lambda ids: ids[1:]), size)
     bin_of = _bins(count)
     # Reversed, the id after comes before.
-    sides = [sums(_counter(lambda ids, way=way: _after(ids[::way], bin_of, BINS), size * BINS), size * BINS).reshape(size, BINS) for way in (1, -1)]
+    sides = [sums(_counter(lambda ids, way=way: _after(ids[::way], bin_of, BINS)), size * BINS).reshape(size, BINS) for way in (1, -1)]
     features, classes = _classes(count, np.concatenate(sides, 1))
     del sides
-    share = _shares(count, classes, sums(_counter(lambda ids: _after(ids, classes, CLASSES), size * CLASSES), size * CLASSES).reshape(size, CLASSES))
+    share = _shares(count, classes, sums(_counter(lambda ids: _after(ids, classes, CLASSES)), size * CLASSES).reshape(size, CLASSES))
 
     rng = np.random.default_rng(0)
     known = np.bincount(classes, count, CLASSES) + 1.0
-    scale = {"place": 0.3, "out": 0.1, "out_hidden": 0.1, "hidden_shift": 0, "out_shift": 0}
+    scale = {"place": 0.3, "out": 0.1, "hidden_shift": 0}
     first = {name: rng.normal(size=shape) / shape[0] ** 0.5 * scale.get(name, 1) for name, shape in _SHAPES.items()}
-    first["out_shift"] = np.log(known / known.sum())
+    first["out"][-1] = np.log(known / known.sum())
     # Weights, the running means of their slopes and of the squares, and the steps taken.
     state = np.zeros(3 * _ENDS[-1] + 1)
     state[:_ENDS[-1]] = np.concatenate([x.ravel() for x in first.values()])
@@ -224,8 +237,8 @@ def _learned(sums: Callable[..., np.ndarray], size: int, steps: int) -> Net:
     tasks = max(1, batches // max(1, steps))
     rounds, times = ROUNDS if tasks > 1 else 1, -(-steps // batches) if batches else 0
 
-    def improve(turn: int, state: np.ndarray) -> Callable[[Iterator[np.ndarray]], np.ndarray]:
-        def run(parts: Iterator[np.ndarray]) -> np.ndarray:
+    def improve(turn: int, state: np.ndarray) -> Callable[[Iterator[np.ndarray]], Iterator[Part]]:
+        def run(parts: Iterator[np.ndarray]) -> Iterator[Part]:
             w, mean, spread = state[:-1].astype(np.float32).reshape(3, -1)
             step, done, rng, read = state[-1], 0, np.random.default_rng(turn), 0
             for windows in _windows(parts, size - 1, steps * BATCH):
@@ -240,7 +253,7 @@ def _learned(sums: Callable[..., np.ndarray], size: int, steps: int) -> Net:
                         mean = 0.9 * mean + 0.1 * slope
                         spread = 0.99 * spread + 0.01 * slope**2
                         w = w - np.float32(0.01 * min(1, 2 * (1 - progress)) / (1 - 0.9**step)) * mean / (np.sqrt(spread / np.float32(1 - 0.99**step)) + np.float32(1e-8))
-            return read * np.concatenate([w, mean, spread, [step, 1]])
+            yield np.arange(len(state) + 1), read * np.concatenate([w, mean, spread, [step, 1]])
 
         return run
 
@@ -253,7 +266,14 @@ def _learned(sums: Callable[..., np.ndarray], size: int, steps: int) -> Net:
 def fit(texts: list[np.ndarray], size: int, steps: int = STEPS) -> Net:
     """Train on id sequences below ``size`` held in memory; ``size`` itself opens and closes each."""
     ids = _joined(texts, size)
-    return _learned(lambda run, length, tasks=1: run(iter([ids])), size + 1, steps)
+
+    def sums(run: Callable[[Iterator[np.ndarray]], Iterator[Part]], length: int, tasks: int = 1) -> np.ndarray:
+        total = np.zeros(length)
+        for places, values in run(iter([ids])):
+            total[places] += values
+        return total
+
+    return _learned(sums, size + 1, steps)
 
 
 def score(net: Net, texts: list[np.ndarray]) -> np.ndarray:
@@ -301,18 +321,27 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def common_words(counts: DataFrame, limit: int | None = None) -> DataFrame:
+    """The most frequent words of ``(word, n)``: all that occur at least 2^k times, for the least k that leaves no more than ``limit``."""
+    bits, left, least = F.length(F.bin("n")), COMMON_WORDS if limit is None else limit, 64
+    for size, words in sorted(counts.groupBy(bits).count().collect(), reverse=True):
+        left -= words
+        if left < 0:
+            break
+        least = size
+    return counts.where(bits >= least)
+
+
 def train(encoded: DataFrame, size: int, kind: np.dtype) -> Net:
     """Fit the attention model on all rows of column ``ids``: binary sequences of type ``kind``, of ids below ``size``."""
-    def sums(run: Callable[[Iterator[np.ndarray]], np.ndarray], length: int, tasks: int | None = None) -> np.ndarray:
+    def sums(run: Callable[[Iterator[np.ndarray]], Iterator[Part]], length: int, tasks: int | None = None) -> np.ndarray:
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = run(_joined([np.frombuffer(x, kind) for x in part.column("ids").to_pylist()], size) for part in slices(batches, "ids"))
-            found = np.flatnonzero(total)
-            for at in range(0, len(found), 1 << 16):
-                some = found[at:at + (1 << 16)]
-                yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["place", "value"])
+            encoder_of.cache_clear()  # a worker that has encoded texts gives that memory back
+            for places, values in run(_joined([np.frombuffer(x, kind) for x in part.column("ids").to_pylist()], size) for part in slices(batches, "ids")):
+                yield pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(values, pa.float64())], names=["place", "value"])
 
         rows = encoded.select("ids")
-        rows = (rows.coalesce(tasks) if tasks else rows).mapInArrow(task, "place long, value double")
+        rows = (rows.coalesce(tasks) if tasks else rows).mapInArrow(task, "place int, value double")
         found = rows.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
         total = np.zeros(length)
         total[found["place"].to_numpy()] = found["value"].to_numpy()
@@ -337,7 +366,7 @@ def language_scores(documents: DataFrame, training: Column, tokenizer: str | Non
     ends = learned.count()
     words, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     words, total = words + (ends > 0), total + ends
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas().sort_values("word")
+    common = common_words(counts).toPandas().sort_values("word")
     definition = tokenizer_json(tokenizer)
     sent = spark.sparkContext.broadcast((definition, common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
 

@@ -73,3 +73,35 @@ def test_learns_from_a_long_document(spark, monkeypatch):
     docs = spark.createDataFrame([(0, " ".join(words * 1000)), (1, " ".join(words * 20)), (2, " ".join(mixed))], "doc_id long, text string")
     got = {r.doc_id: r.score for r in language_scores(docs, F.col("doc_id") == 0).collect()}
     assert got[1] > got[2] + 50
+
+
+def test_slopes_match_small_steps():
+    """Every kind of weight, against the loss written as a plain loop over places."""
+    rng = np.random.default_rng(4)
+    size, w = 40, rng.normal(size=language_model._ENDS[-1]).astype(np.float32) * np.float32(0.3)
+    features, classes = rng.normal(size=(size, language_model.SIZE)).astype(np.float32), rng.integers(0, 9, size)
+    windows = rng.integers(0, size, (2, language_model.WINDOW + 1))
+
+    def loss(flat):
+        p, total = language_model._named(flat.astype(float)), 0
+        for ids in windows:
+            x = [features[i] @ p["features"] + p["class"][classes[i]] + p["place"][k] for k, i in enumerate(ids[:-1])]
+            for k in range(len(x)):
+                looks = [math.exp(x[k] @ p["query"] @ (y @ p["key"]) / language_model.SIZE**0.5) for y in x[:k + 1]]
+                h = x[k] + sum(a * (y @ p["value"]) for a, y in zip(looks, x)) / sum(looks)
+                odds = np.exp(np.concatenate([h, np.maximum(h @ p["hidden"] + p["hidden_shift"], 0), [1]]) @ p["out"])
+                total -= math.log(odds[classes[ids[k + 1]]] / odds.sum())
+        return total / windows[:, 1:].size
+
+    slopes, begin = language_model._slopes(language_model._named(w), windows, features, classes), 0
+    for end in language_model._ENDS:
+        at = begin + np.abs(slopes[begin:end]).argmax()
+        step = np.zeros(len(w))
+        step[at] = 1e-4
+        assert np.isclose((loss(w + step) - loss(w - step)) / 2e-4, slopes[at], rtol=0.01, atol=1e-5)
+        begin = end
+
+
+def test_common_words_are_bounded(spark):
+    counts = spark.createDataFrame([(k, n) for k, n in enumerate([9, 8, 7, 4, 4, 1, 1])], "word long, n long")
+    assert [language_model.common_words(counts, limit).count() for limit in (0, 1, 2, 4, 5, 6, 7)] == [0, 0, 2, 2, 5, 5, 7]
