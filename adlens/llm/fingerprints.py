@@ -89,15 +89,16 @@ def with_edited(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     and the last quarter is dropped. Of several rows with the next ``doc_id``,
     the opening that sorts last is taken.
     """
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    sizes = docs.where("doc_id is not null").groupBy("doc_id").agg(F.expr("max(char_length(text) div 4)").alias("quarter"))
+    docs = documents.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("full"))
+    sizes = docs.where("id is not null").groupBy(F.col("id").alias("doc_id")).agg(F.expr("max(char_length(full) div 4)").alias("quarter"))
     order = following(sizes)
-    wanted = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before"), "quarter")
-    openings = docs.join(wanted, "doc_id").select("before", F.expr("left(text, int(quarter))").alias("opening"))
-    openings = openings.groupBy(F.col("before").alias("doc_id")).agg(F.max("opening").alias("opening"))
-    edited = F.expr("concat(left(text, int(char_length(text) - char_length(text) div 4)), "
-                    "left(coalesce(opening, ''), int(char_length(text) div 4)))")
-    return docs.join(openings, "doc_id", "left").select("doc_id", "text", edited.alias("edited")), order
+    wanted = order.select(F.col("next_id").alias("id"), F.col("doc_id").alias("before"), "quarter")
+    # Two left joins on the same key read the texts in the same way, so Spark shuffles them once for both.
+    openings = docs.join(wanted, "id", "left").select(F.coalesce("before", "id").alias("id"), F.expr("left(full, int(quarter))").alias("opening"))
+    openings = openings.groupBy("id").agg(F.max("opening").alias("opening"))
+    edited = F.expr("concat(left(full, int(char_length(full) - char_length(full) div 4)), "
+                    "left(coalesce(opening, ''), int(char_length(full) div 4)))")
+    return docs.join(openings, "id", "left").select(F.col("id").alias("doc_id"), F.col("full").alias("text"), edited.alias("edited")), order
 
 
 def fingerprint_robustness(documents: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ import random
 
 import pytest
 
-from adlens.llm.fingerprints import fingerprint_robustness, near_counts, near_fingerprints
+from adlens.config import scratch_path
+from adlens.llm.fingerprints import fingerprint_robustness, near_counts, near_fingerprints, with_edited
 
 
 def test_edits_take_the_next_document_s_opening(spark):
@@ -67,3 +68,18 @@ def test_edited_texts_are_near(spark):
         rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(edited))]
     near = [r.n_near for r in near_counts(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()]
     assert len(near) == 100 and max(near) == 1 and sum(near) >= 90
+
+
+def test_texts_are_shuffled_once_for_their_edits(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "e f g h"), (2, "i j k l"), (None, "m n o p")], "doc_id long, text string")
+    docs.write.parquet(path := scratch_path(spark, "texts"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows, _ = with_edited(spark.read.parquet(path))
+        got = sorted((r.text, r.edited) for r in rows.collect())
+        plan = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [("a b c d", "a b c i"), ("e f g h", "e f g a"), ("i j k l", "i j k a"), ("m n o p", "m n o ")]
+    assert "ReusedExchange" in plan
