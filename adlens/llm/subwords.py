@@ -14,6 +14,8 @@ import numpy as np
 CACHE = 400_000
 #: New pieces that go to the library in one string; a call costs more than a piece does.
 JOINED = 500
+#: Characters that are split into pieces at once; a piece takes many times its length in memory.
+SPLIT = 1 << 20
 
 
 def tokenizer_json(path: str | None) -> str:
@@ -58,13 +60,30 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian integers of type ``kind``."""
+        ids, start, size = [], 0, 0
+        for k, text in enumerate(texts):
+            if size and size + len(text) > SPLIT:
+                ids += self._encode_split(texts[start:k])
+                start, size = k, 0
+            size += len(text)
+        return ids + self._encode_split(texts[start:])
+
+    def _encode_split(self, texts: list[str]) -> list[bytes]:
         known, split = self.known, [None if self.whole.search(t) else t.split(" ") for t in texts]
         # Without a space before it, a text's first piece has ids of its own.
-        firsts = iter(self._encode([t if s is None else s[0] for t, s in zip(texts, split)]))
-        new = list(set().union(*(s[1:] for s in split if s)).difference(known))
+        firsts = self._encode([t if s is None else s.pop(0) for t, s in zip(texts, split)])
+
+        def rest(pieces: list[str] | None) -> bytes | None:
+            try:
+                return b"".join(map(known.__getitem__, pieces or ()))
+            except KeyError:
+                return None
+
+        rests = [rest(s) for s in split]
+        new = list(set().union(*(s for s, r in zip(split, rests) if r is None)).difference(known))
         if new:
             known.update(zip(new, self._encode_pieces(new)))
-        ids = [next(firsts) if s is None else next(firsts) + b"".join(map(known.__getitem__, s[1:])) for s in split]
+        ids = [first + (rest(s) if r is None else r) for first, r, s in zip(firsts, rests, split)]
         for piece in new[max(0, CACHE - len(known) + len(new)):]:
             del known[piece]
         return ids

@@ -1,6 +1,7 @@
 """Token files: an exact round trip."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -28,6 +29,20 @@ def test_remembered_pieces_give_the_library_s_ids(plain):
         assert [np.frombuffer(x, encoder.kind).tolist() for x in encoder.encode(texts)] == [plain(t) for t in texts]
 
 
+def test_encoding_many_texts_takes_little_memory():
+    encoder = Encoder(tokenizer_json(None))
+    text = "some words stand here again and again " * 1000
+    alone = encoder.encode([text])
+    tracemalloc.start()
+    try:
+        got = encoder.encode([text] * 200)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert got == alone * 200
+    assert peak < 10 * 200 * len(text)
+
+
 def test_files_hold_every_document_in_order(spark, plain):
     rows = [(5 * k % 101, t) for k, t in enumerate(TEXTS)] + [(0, "repeated"), (0, "repeated"), (None, "no id")]
     docs = spark.createDataFrame([(*r, 3) for r in rows], "doc_id long, text string, start int").repartition(3)
