@@ -38,7 +38,9 @@ def best_fill(counts: dict[int, int], room: int) -> dict[int, int]:
     Bit s of a step's set tells whether the lengths up to that step can sum to s.
     """
     sums, steps = 1, []
-    for length in sorted((n for n in counts if n <= room), reverse=True):
+    for length in sorted(counts, reverse=True):
+        if length > room:
+            continue
         steps.append((length, sums))
         more = sums
         for _ in range(min(counts[length], room // length)):
@@ -67,7 +69,8 @@ def pack(sizes: list[int], length: int) -> list[list[tuple[int, int, int]]]:
         sequences += [[(k, at, at + length)] for at in range(0, whole, length)]
         if size > whole:
             rests.setdefault(size - whole, []).append((k, whole, size))
-    counts = {n: len(x) for n, x in rests.items()}
+    # Longest first, which best_fill then sorts in next to no time.
+    counts = {n: len(rests[n]) for n in sorted(rests, reverse=True)}
 
     def take(n: int) -> tuple[int, int, int]:
         counts[n] -= 1

@@ -16,6 +16,8 @@ CACHE = 400_000
 JOINED = 500
 #: Characters that are split into pieces at once; a piece takes many times its length in memory.
 SPLIT = 1 << 20
+#: All white space; none lies beyond U+3000.
+BLANKS = re.findall(r"\s", "".join(map(chr, range(0x3001))))
 
 
 def tokenizer_json(path: str | None) -> str:
@@ -42,8 +44,9 @@ class Encoder:
         self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for name, k in self.tokenizer.get_vocab(with_added_tokens=False).items():
             self.sizes[k] = len(name)
-        added = [re.escape(token["content"]) for token in json.loads(definition).get("added_tokens") or []]
-        self.whole = re.compile("|".join([r"\s ", *added]))
+        added = [token["content"] for token in json.loads(definition).get("added_tokens") or []]
+        #: What a text must not hold to be cut. Plain searches for each take less time than one pattern for all.
+        self.whole = [*(blank + " " for blank in BLANKS), *added]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -69,7 +72,7 @@ class Encoder:
         return ids + self._encode_split(texts[start:])
 
     def _encode_split(self, texts: list[str]) -> list[bytes]:
-        known, split = self.known, [None if self.whole.search(t) else t.split(" ") for t in texts]
+        known, split = self.known, [None if any(mark in t for mark in self.whole) else t.split(" ") for t in texts]
         # Without a space before it, a text's first piece has ids of its own.
         firsts = self._encode([t if s is None else s.pop(0) for t, s in zip(texts, split)])
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from adlens.llm import packing
+from adlens.llm import packing, subwords
 
 TEXTS = [(1, "One short line."), (2, None), (3, ""), (4, "word " * 5000), (None, "no id"), (5, "One short line."),
          (5, "One short line."), (6, "<|endoftext|> spelt out"), (7, "tab\t then  blanks \n\n end ")]
@@ -65,3 +65,11 @@ def test_pieces_join_to_the_librarys_ids(spark):
 
 def test_empty_table(spark):
     assert packing.packed(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_with_any_blank_before_a_space_have_the_librarys_ids():
+    encoder = subwords.Encoder(subwords.tokenizer_json(None))
+    blanks = [chr(c) for c in range(0x110000) if chr(c).isspace()]
+    texts = [f"one{a} two{b}three  four" for a in blanks for b in ("", " ", "\n")] + [f"one{a} two" for a in blanks] + ["a b<|endoftext|> c"]
+    want = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, encoder.kind).tolist() for x in encoder.encode(texts)] == [e.ids for e in want]
