@@ -4,15 +4,18 @@ Two documents link when their sets of distinct n-grams have a Jaccard
 similarity of at least ``percent`` / 100. The join works on distinct sets, so
 exact copies link without being compared:
 
-1. Every n-gram gets a rarity level from a count over the whole corpus. A set
-   sorted rarest first must share one of its first ``n - ceil(t * n) + 1``
+1. A set can only link if other sets hold at least ``ceil(t * n)`` of its n-grams.
+   The n-grams of many sets travel in packs of short hashes to find out, and
+   most sets of an ordinary corpus drop out here.
+2. Every n-gram gets a rarity level from a count over the sets that are left. A
+   set sorted rarest first must share one of its first ``n - ceil(t * n) + 1``
    n-grams with every set it links to, so only those prefix n-grams are
    shuffled.
-2. In each group of sets with a common prefix n-gram, every set is compared
+3. In each group of sets with a common prefix n-gram, every set is compared
    with one leader: first the smallest set, which is most like a shared core,
    then others picked by a hash, while groups are large. That is linear in the
    group. Sets that are already in the leader's component are not compared again.
-3. Pairs that share a prefix n-gram and are in different components even then
+4. Pairs that share a prefix n-gram and are in different components even then
    are all compared, so no link that matters is lost.
 
 A pair passes length, positional and suffix filters first and is verified once:
@@ -25,6 +28,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +39,8 @@ from adlens.sources.tables import read_table
 
 WORDS = 5
 PERCENT = 75
+#: N-grams that one task packs together, and those of the corpus that meet in one bucket.
+PACK, BUCKET = 1 << 19, 1 << 20
 #: Counters of the n-gram frequency sketch; its size does not depend on the corpus.
 SKETCH = 1 << 18
 #: Cells of a set's summary for the suffix filter.
@@ -103,6 +110,94 @@ def _profiles(words: int):
     return run, "doc_id long, text_hash long, n long, set_id long, summary binary"
 
 
+def _packed(words: int, percent: int, buckets: int):
+    """Texts to packs of n-grams, one for each bucket, after a row (``bucket`` below 0) about the pack's sets.
+
+    That row holds the sets' ids, and how many of each set's n-grams must still
+    be found in other packs. In the others, ``at`` is the number of the set that
+    holds an n-gram, or the number of sets where several do.
+    """
+    def rows(pack: int, sets: list[np.ndarray]) -> pa.RecordBatch:
+        sizes = np.array([len(s) for s in sets])
+        grams, at = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(grams)
+        grams, at = grams[order], at[order]
+        fresh = np.append(True, grams[1:] != grams[:-1])
+        alone = fresh & np.append(fresh[1:], True)
+        left = -(-percent * sizes // 100) - np.bincount(at[~alone], minlength=len(sets))
+        at = np.where(alone, at, len(sets)).astype(np.min_scalar_type(len(sets)))[fresh]
+        grams = grams[fresh]
+        bucket = (grams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        cuts, short = list(zip(starts.tolist(), [*starts[1:].tolist(), len(grams)])), grams.astype("<u4")
+        ids = np.array([_set_id(s) for s in sets], "<i8")
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(cuts) + 1, pack)), pa.array(np.append(-1 - pack, bucket[starts].astype(np.int64))),
+             pa.array([ids.tobytes(), *(short[a:b].tobytes() for a, b in cuts)], pa.binary()),
+             pa.array([left.astype("<i8").tobytes(), *(at[a:b].tobytes() for a, b in cuts)], pa.binary())],
+            names=["pack", "bucket", "grams", "at"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack, sets, size, seen = TaskContext.get().partitionId() << 32, [], 0, set()
+        for part in slices(batches, "text"):
+            for grams in shingle_sets(utf8(part.column("text")), words):
+                if len(grams) and (own := _set_id(grams)) not in seen:
+                    seen.add(own)
+                    sets.append(grams)
+                    size += len(grams)
+            if size >= PACK:
+                yield rows(pack, sets)
+                pack, sets, size = pack + 1, [], 0
+        if sets:
+            yield rows(pack, sets)
+
+    return run, "pack long, bucket long, grams binary, at binary"
+
+
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packs in order of their buckets to the numbers of the sets whose n-grams another pack holds too."""
+    def replies(bucket: int, packs: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+        grams = np.frombuffer(b"".join(g for _, g, _ in packs), "<u4")
+        order = np.argsort(grams, kind="stable")
+        same = grams[order][1:] == grams[order][:-1]
+        twice = np.zeros(len(grams), bool)
+        twice[order[1:][same]] = twice[order[:-1][same]] = True
+        found, start = [], 0
+        for _, g, at in packs:
+            n = len(g) // 4
+            found.append(np.frombuffer(at, f"<u{len(at) // n}")[twice[start:start + n]].astype("<u4").tobytes())
+            start += n
+        return pa.RecordBatch.from_arrays(
+            [pa.array([p for p, _, _ in packs], pa.int64()), pa.array([bucket] * len(packs), pa.int64()),
+             pa.array([None] * len(packs), pa.binary()), pa.array(found, pa.binary())], names=["pack", "bucket", "grams", "at"])
+
+    now, packs = None, []
+    for batch in batches:
+        about = pc.less(batch.column("bucket"), 0)
+        yield batch.filter(about)
+        for pack, bucket, grams, at in zip(*(c.to_pylist() for c in batch.filter(pc.invert(about)).columns)):
+            if bucket != now and packs:
+                yield replies(now, packs)
+                packs = []
+            now = bucket
+            packs.append((pack, grams, at))
+    if packs:
+        yield replies(now, packs)
+
+
+def _linkable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each pack's row about its sets, then all replies to it, to the ids of the sets that may link."""
+    ids, left = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        for grams, at in zip(batch.column("grams").to_pylist(), batch.column("at").to_pylist()):
+            if grams is None:
+                left -= np.bincount(np.frombuffer(at, "<u4"), minlength=len(ids) + 1)[:-1]
+            else:
+                yield pa.RecordBatch.from_arrays([pa.array(ids[left <= 0])], names=["set_id"])
+                ids, left = np.frombuffer(grams, "<i8"), np.frombuffer(at, "<i8").copy()
+    yield pa.RecordBatch.from_arrays([pa.array(ids[left <= 0])], names=["set_id"])
+
+
 def _sketch(words: int):
     """Texts to how many n-grams fall on each counter, once for each partition."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,16 +317,34 @@ def _close_pairs(sets: DataFrame, pairs: DataFrame, known: DataFrame | None, per
     return stored(pairs.select("a", "b", "summary_a", "summary_b").mapInArrow(*_suffix_filter(percent)), "pairs")
 
 
-def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+def _candidates(docs: DataFrame, profiles: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(set_id, text)`` of the sets that hold enough n-grams of other sets to link with any."""
+    total = profiles.agg(F.sum("n").alias("n")).first()["n"] or 0
+    packs = docs.select("text").mapInArrow(*_packed(words, percent, 1 + total // BUCKET))
+    replies = packs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeated, packs.schema)
+    found = replies.repartition("pack").sortWithinPartitions("pack", "bucket").mapInArrow(_linkable, "set_id long").distinct()
+    # Stored, so that Spark knows its size when it plans the join with the texts.
+    found = stored(found.join(sets, "set_id").select("set_id", "first.*"), "linkable")
+    same = docs["text_hash"].eqNullSafe(found["text_hash"]) & docs["doc_id"].eqNullSafe(found["doc_id"])
+    return stored(docs.join(found, same).select("set_id", "text"), "candidates")
+
+
+def _merged(shared: DataFrame) -> DataFrame:
+    """The groups ``(gram, set_id, at)`` with one for all n-grams that the same sets share.
+
+    ``at`` is a set's first place among them, so the positional filter stays safe.
+    """
+    same = F.bit_xor(F.xxhash64("set_id")).over(Window.partitionBy("gram"))
+    return shared.select(same.alias("gram"), "set_id", "at").groupBy("gram", "set_id").agg(F.min("at").alias("at"))
+
+
+def _linked(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of sets that are similar enough."""
     parts = pairs.groupBy("a").agg(F.expr(f"1 + count(*) div {MEMBERS}").alias("parts"))
     guests = pairs.join(parts, "a").select(F.col("b").alias("set_id"), "a", F.pmod(F.xxhash64("b"), "parts").alias("part"))
     hosts = parts.select(F.col("a").alias("set_id"), "a", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"))
     visits = guests.unionByName(hosts).groupBy("set_id").agg(F.collect_list(F.struct("a", "part")).alias("visits"))
-    # Stored, so that Spark knows its size when it plans the join with the texts.
-    visits = stored(visits.join(sets.select("set_id", "first"), "set_id").select("set_id", "first.*", "visits"), "visits")
-    same = docs["text_hash"].eqNullSafe(visits["text_hash"]) & docs["doc_id"].eqNullSafe(visits["doc_id"])
-    pieces = docs.join(visits, same).select("set_id", "visits", "text").mapInArrow(*_travelling(words))
+    pieces = texts.join(visits, "set_id").select("set_id", "visits", "text").mapInArrow(*_travelling(words))
     pieces = pieces.repartition("a", "part").sortWithinPartitions("a", "part", "guest", "b", "piece")
     return stored(pieces.mapInArrow(*_verify(percent)), "links")
 
@@ -240,30 +353,31 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """``(doc_id, text_hash, n, group)`` of each row; ``group`` is NULL where a text has no words."""
     spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    profiles = stored(docs.mapInArrow(*_profiles(words)), "ngram-profiles")
+    sets = profiles.where("set_id is not null").groupBy("set_id").agg(
+        F.min(F.struct("text_hash", "doc_id")).alias("first"), F.first("summary").alias("summary"))
+    texts = _candidates(docs, profiles, sets, words, percent)
     counts = np.zeros(SKETCH, np.int64)
-    found = docs.select("text").mapInArrow(*_sketch(words)).groupBy("bucket").agg(F.sum("rows").alias("rows")).toPandas()
+    found = texts.select("text").mapInArrow(*_sketch(words)).groupBy("bucket").agg(F.sum("rows").alias("rows")).toPandas()
     counts[found["bucket"]] = found["rows"]
     # So many parts keep the group of the most frequent n-gram small.
     split = F.lit(1 + int(_own_rows(counts).max()) // GROUP_ROWS)
     counts = spark.sparkContext.broadcast(counts)
-    profiles = stored(docs.mapInArrow(*_profiles(words)), "ngram-profiles")
-    sets = profiles.where("set_id is not null").groupBy("set_id").agg(
-        F.min(F.struct("text_hash", "doc_id")).alias("first"), F.first("summary").alias("summary"))
 
     def with_leader(rows: DataFrame, *order) -> DataFrame:
         first = Window.partitionBy("gram", "part").orderBy(*order, "set_id")
         return rows.withColumns({f"{c}2": F.first(c).over(first) for c in rows.columns if c not in ("gram", "part")})
 
     size = F.shiftright("at", 32)
-    prefixes = docs.select("text").mapInArrow(*_prefixes(words, percent, counts))
+    prefixes = texts.select("text").mapInArrow(*_prefixes(words, percent, counts))
     led = stored(with_leader(prefixes, size).where("set_id <> set_id2 or part > 0"), "prefixes")
     # The leaders of a split n-gram's parts meet in one more group.
     heads = led.where("part > 0 and set_id = set_id2").withColumn("part", F.lit(0).cast("long")).select(*prefixes.columns).distinct()
     pairs = led.where("set_id <> set_id2").unionByName(with_leader(heads, size).where("set_id <> set_id2"))
     side = pairs.select("gram", F.col("set_id2").alias("set_id"), F.col("at2").alias("at"))
-    shared = pairs.select(*side.columns).unionByName(side).distinct()
+    shared = stored(_merged(pairs.select(*side.columns).unionByName(side).distinct()), "shared")
     known = _close_pairs(sets, pairs, None, percent)
-    links = _linked(docs, sets, known, words, percent)
+    links = _linked(texts, known, words, percent)
     for turn in range(1, LEADERS + 1):
         labels = stored(connected_components(None, links.toDF("src", "dst")), "labels").withColumnRenamed("id", "set_id")
         labelled = shared.join(labels, "set_id", "left").select(*side.columns, F.coalesce("component", "set_id").alias("label"))
@@ -280,7 +394,7 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
             led = shared.withColumn("part", F.pmod(F.xxhash64("set_id", F.lit(-turn)), split))
             pairs = with_leader(led, F.xxhash64("set_id", F.lit(turn))).where("label <> label2")
         new = _close_pairs(sets, pairs, known, percent)
-        known, links = known.unionByName(new), links.unionByName(_linked(docs, sets, new, words, percent))
+        known, links = known.unionByName(new), links.unionByName(_linked(texts, new, words, percent))
         if turn == LEADERS or left["pairs"] <= PAIRS_A_ROW * left["rows"]:
             labels = connected_components(None, links.toDF("src", "dst")).withColumnRenamed("id", "set_id")
             break

@@ -75,3 +75,23 @@ def test_split_groups_and_many_leaders_find_the_same(spark, monkeypatch):
     rows = list(enumerate(made_up_texts(3), 100))
     got = linked_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, got)) == brute(rows)
+
+
+def test_only_sets_that_may_link_are_compared(spark, monkeypatch):
+    """A phrase that many texts hold makes no candidates; enough common n-grams do, in one pack or several."""
+    phrase = " ".join(f"p{k}" for k in range(12))
+    apart = [" ".join(f"t{i}w{k}" for k in range(40)) + " " + phrase for i in range(20)]
+    close = [" ".join(f"c{k}" for k in range(n)) for n in (60, 56)]
+    rows = spark.createDataFrame(list(enumerate([close[0], *apart, close[1]])), "doc_id long, text string").repartition(3, "doc_id")
+    seen = []
+    real = ngram_join._candidates
+    monkeypatch.setattr(ngram_join, "_candidates", lambda *a: seen.append(real(*a)) or seen[-1])
+    groups = {r.doc_id: r.component_id for r in linked_groups(rows).collect()}
+    assert groups == {k: k for k in range(21)} | {21: 0}
+    assert sorted(r.text for r in seen[0].collect()) == sorted(close)
+
+
+def test_ngrams_of_the_same_sets_are_one_group(spark):
+    rows = [(1, 7, 5), (1, 8, 3), (2, 7, 4), (2, 8, 6), (3, 7, 1), (3, 9, 1)]
+    merged = ngram_join._merged(spark.createDataFrame(rows, "gram long, set_id long, at long")).collect()
+    assert sorted((r.set_id, r["at"]) for r in merged) == [(7, 1), (7, 4), (8, 3), (9, 1)]
