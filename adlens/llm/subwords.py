@@ -9,6 +9,8 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Pieces whose ids a worker process remembers from task to task. Frequent ones come first and so stay.
 CACHE = 400_000
@@ -71,25 +73,31 @@ class Encoder:
             size += len(text)
         return ids + self._encode_split(texts[start:])
 
+    def _cuttable(self, text: str) -> bool:
+        # One character is found many times faster than two, and most marks' first ones are rare.
+        return not any(mark[0] in text and mark in text for mark in self.whole)
+
     def _encode_split(self, texts: list[str]) -> list[bytes]:
-        known, split = self.known, [None if any(mark in t for mark in self.whole) else t.split(" ") for t in texts]
         # Without a space before it, a text's first piece has ids of its own.
-        firsts = self._encode([t if s is None else s.pop(0) for t, s in zip(texts, split)])
-
-        def rest(pieces: list[str] | None) -> bytes | None:
-            try:
-                return b"".join(map(known.__getitem__, pieces or ()))
-            except KeyError:
-                return None
-
-        rests = [rest(s) for s in split]
-        new = list(set().union(*(s for s, r in zip(split, rests) if r is None)).difference(known))
+        cuts = [t.partition(" ") if self._cuttable(t) else (t, "", "") for t in texts]
+        firsts = self._encode([first for first, _, _ in cuts])
+        pieces = pc.split_pattern(pa.array([rest if space else None for _, space, rest in cuts], pa.large_string()), " ")
+        # Each different piece is looked up once, however often it occurs.
+        places = pieces.flatten().dictionary_encode()
+        different = places.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
+        ids = list(map(self.known.get, different))
+        new = [piece for piece, found in zip(different, ids) if found is None]
         if new:
-            known.update(zip(new, self._encode_pieces(new)))
-        ids = [first + (rest(s) if r is None else r) for first, r, s in zip(firsts, rests, split)]
-        for piece in new[max(0, CACHE - len(known) + len(new)):]:
-            del known[piece]
-        return ids
+            encoded = self._encode_pieces(new)
+            self.known.update(zip(new[:max(0, CACHE - len(self.known))], encoded))
+            following = iter(encoded)
+            ids = [next(following) if found is None else found for found in ids]
+        joined = pa.array(ids, pa.large_binary()).take(places.indices)
+        counts = pc.fill_null(pc.list_value_length(pieces), 0).to_numpy(zero_copy_only=False)
+        sizes = np.append(0, np.cumsum(pc.binary_length(joined).to_numpy(zero_copy_only=False)))
+        ends = sizes[np.append(0, np.cumsum(counts))].tolist()
+        data = joined.buffers()[2].to_pybytes() if len(joined) else b""
+        return [first + data[a:b] for first, a, b in zip(firsts, ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)

@@ -29,6 +29,26 @@ def test_remembered_pieces_give_the_library_s_ids(plain):
         assert [np.frombuffer(x, encoder.kind).tolist() for x in encoder.encode(texts)] == [plain(t) for t in texts]
 
 
+def test_a_repeated_piece_is_looked_up_once(plain):
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *args):
+            self.lookups += 1
+            return super().get(*args)
+
+        def __getitem__(self, key):
+            self.lookups += 1
+            return super().__getitem__(key)
+
+    encoder = Encoder(tokenizer_json(None))
+    encoder.known = Counted()
+    text = "over and over again " * 500 + "end"
+    for _ in range(2):
+        assert np.frombuffer(encoder.encode([text] * 3)[2], encoder.kind).tolist() == plain(text)
+    assert encoder.known.lookups <= 2 * 5
+
+
 def test_encoding_many_texts_takes_little_memory():
     encoder = Encoder(tokenizer_json(None))
     text = "some words stand here again and again " * 1000
