@@ -54,6 +54,9 @@ PAIRS_A_ROW = 30
 #: N-grams of a set that travel in one row, and sets that one task compares with another.
 PIECE, MEMBERS = 1024, 50_000
 
+#: 64-bit words of the filter that tells which texts a join may need; its size does not depend on the corpus.
+FILTER = 1 << 18
+
 #: Odd factors, one for each word of an n-gram.
 _FACTORS = np.random.default_rng(7).integers(0, 2**64, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -317,16 +320,34 @@ def _close_pairs(sets: DataFrame, pairs: DataFrame, known: DataFrame | None, per
     return stored(pairs.select("a", "b", "summary_a", "summary_b").mapInArrow(*_suffix_filter(percent)), "pairs")
 
 
-def _candidates(docs: DataFrame, profiles: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(set_id, text)`` of the sets that hold enough n-grams of other sets to link with any."""
+def _flagged(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` with ``maybe``: false only where no row of ``wanted`` has the same ``text_hash``.
+
+    Joins with a small part of the texts then need not shuffle all of them.
+    """
+    word = F.shiftright("text_hash", 6).bitwiseAND(FILTER - 1).alias("word")
+    bits = wanted.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(text_hash & 63)))").alias("bits"))
+    found = rows.select("*", word).join(F.broadcast(bits), "word", "left")
+    return found.withColumn("maybe", F.expr("coalesce(bit_get(bits, int(text_hash & 63)) = 1, false)")).drop("word", "bits")
+
+
+def _linkable_sets(docs: DataFrame, profiles: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(set_id, summary, text_hash, doc_id)`` of the sets that hold enough n-grams of other sets to link with any."""
+    sets = profiles.where("set_id is not null").groupBy("set_id").agg(
+        F.min(F.struct("text_hash", "doc_id")).alias("first"), F.first("summary").alias("summary"))
     total = profiles.agg(F.sum("n").alias("n")).first()["n"] or 0
     packs = docs.select("text").mapInArrow(*_packed(words, percent, 1 + total // BUCKET))
     replies = packs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeated, packs.schema)
     found = replies.repartition("pack").sortWithinPartitions("pack", "bucket").mapInArrow(_linkable, "set_id long").distinct()
-    # Stored, so that Spark knows its size when it plans the join with the texts.
-    found = stored(found.join(sets, "set_id").select("set_id", "first.*"), "linkable")
-    same = docs["text_hash"].eqNullSafe(found["text_hash"]) & docs["doc_id"].eqNullSafe(found["doc_id"])
-    return stored(docs.join(found, same).select("set_id", "text"), "candidates")
+    # Stored, so that Spark knows its size when it plans the joins with it.
+    return stored(found.join(sets, "set_id").select("set_id", "summary", "first.*"), "linkable")
+
+
+def _candidates(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(set_id, text)`` of the sets."""
+    near, first = _flagged(docs, sets).where("maybe"), sets.drop("summary")
+    same = near["text_hash"].eqNullSafe(first["text_hash"]) & near["doc_id"].eqNullSafe(first["doc_id"])
+    return stored(near.join(first, same).select("set_id", "text"), "candidates")
 
 
 def _merged(shared: DataFrame) -> DataFrame:
@@ -354,9 +375,8 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
     spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     profiles = stored(docs.mapInArrow(*_profiles(words)), "ngram-profiles")
-    sets = profiles.where("set_id is not null").groupBy("set_id").agg(
-        F.min(F.struct("text_hash", "doc_id")).alias("first"), F.first("summary").alias("summary"))
-    texts = _candidates(docs, profiles, sets, words, percent)
+    sets = _linkable_sets(docs, profiles, words, percent)
+    texts = _candidates(docs, sets)
     counts = np.zeros(SKETCH, np.int64)
     found = texts.select("text").mapInArrow(*_sketch(words)).groupBy("bucket").agg(F.sum("rows").alias("rows")).toPandas()
     counts[found["bucket"]] = found["rows"]
@@ -434,7 +454,9 @@ def without_near_duplicates(documents: DataFrame, words: int = WORDS, percent: i
     # What becomes of a row that does not simply stay.
     fates = rows.join(first, "group", "left").withColumn("dropped", F.coalesce(F.col("first") != key, F.lit(False))).where("dropped or n > 1")
     fates = stored(fates.select(F.struct("doc_id", "text_hash").alias("key"), "dropped"), "not-kept")
-    row = documents.select(F.struct("*").alias("row"), F.struct(F.col("doc_id").cast("long").alias("doc_id"),
-                                                               F.xxhash64("text").alias("text_hash")).alias("key"))
-    once = row.join(fates.where("not dropped"), "key", "left_semi").dropDuplicates(["key"])
-    return row.join(fates, "key", "left_anti").unionByName(once).select("row.*")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    row = documents.select(F.struct("*").alias("row"), F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash).alias("key"), text_hash)
+    row = _flagged(row, fates.select("key.text_hash"))
+    near = row.where("maybe")
+    once = near.join(fates.where("not dropped"), "key", "left_semi").dropDuplicates(["key"])
+    return row.where("not maybe").unionByName(near.join(fates, "key", "left_anti")).unionByName(once).select("row.*")

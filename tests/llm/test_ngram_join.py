@@ -95,3 +95,10 @@ def test_ngrams_of_the_same_sets_are_one_group(spark):
     rows = [(1, 7, 5), (1, 8, 3), (2, 7, 4), (2, 8, 6), (3, 7, 1), (3, 9, 1)]
     merged = ngram_join._merged(spark.createDataFrame(rows, "gram long, set_id long, at long")).collect()
     assert sorted((r.set_id, r["at"]) for r in merged) == [(7, 1), (7, 4), (8, 3), (9, 1)]
+
+
+def test_texts_that_a_join_does_not_need_are_told_apart(spark):
+    rows = spark.range(2000).selectExpr("id", "xxhash64(id) AS text_hash")
+    flagged = ngram_join._flagged(rows, rows.where("id % 100 = 0").select("text_hash")).collect()
+    assert len(flagged) == 2000 and all(r.maybe for r in flagged if r.id % 100 == 0)
+    assert sum(r.maybe for r in flagged) < 30
