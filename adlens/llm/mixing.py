@@ -80,9 +80,10 @@ def _placed(documents: DataFrame, weights: dict[str | None, float] | None, block
     before = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).withColumn(
         "before", F.sum("n").over(Window.partitionBy("none", "name").orderBy("bucket")) - F.col("n")).drop("n")
     place = F.row_number().over(Window.partitionBy(*key).orderBy("hash", "row.doc_id")) - 1 + F.col("before")
-    rows = rows.join(before, key).withColumn("place", place).join(sources, ["none", "name"])
+    # Both tables are bounded, so they go to the texts and not the texts to them.
+    rows = rows.join(before, key).withColumn("place", place).join(F.broadcast(sources), ["none", "name"])
     played = F.expr(f"sequence(place div {block_rows}, turns - 1, blocks)")
-    rows = rows.select("row", "place", "number", F.posexplode(played).alias("epoch", "turn")).join(plan, ["number", "turn"])
+    rows = rows.select("row", "place", "number", F.posexplode(played).alias("epoch", "turn")).join(F.broadcast(plan), ["number", "turn"])
     return rows.select("row", F.expr(f"slot * {block_rows} + place % {block_rows}").alias("position"), F.col("epoch").cast("long").alias("epoch"))
 
 

@@ -51,3 +51,15 @@ def test_odd_tables(spark):
     assert sum(r.mix_epoch == 0 for r in got) == 4
     with pytest.raises(ValueError):
         mixed(spark.createDataFrame([(1, "a")], schema), {"b": 1.0})
+
+
+def test_large_mixtures_shuffle_the_texts_twice(spark):
+    """By source and bucket, and into their final order; looking up the schedule moves no text."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        docs = spark.createDataFrame([(k, "ab"[k % 3 == 0], "x") for k in range(50)], "doc_id long, source string, text string")
+        plan = in_mixed_order(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == 1 and "hashpartitioning(number" not in plan
